@@ -7,6 +7,7 @@ valid and keeps the last value, as device firmware sometimes repeats 'state'.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,15 +52,20 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir`` (or set with setCheckpointDir).
 
     Jobs write their tables, outboxes and stream checkpoints below it, so every executor sees
-    them and they survive the loss of any one machine.
+    them and they survive the loss of any one machine.  Only a single-machine (local master)
+    session without the setting gets a private folder of its own.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs need a shared folder for their output"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: jobs need a shared folder for their output"
+            )
+        # A single-machine session has no cluster folder; give it a private one.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="homewire-"))
+        base = spark.sparkContext.getCheckpointDir()
     return base
 
 
