@@ -41,15 +41,23 @@ def unicode_trim(text: Column) -> Column:
 def strict_json(text: Column) -> Column:
     """Parse text holding exactly one JSON value (RFC 8259) into a VARIANT, else NULL.
 
-    Spark's parser stops after the first complete value and ignores what follows, so the text is
-    parsed inside two wrappers, an array and an object.  Trailing text cannot complete both: a
-    stray ']' closes only the array and a stray '}' only the object, and a ',' continues them with
-    incompatible grammars.  The document is taken from the array wrapper, so a JSON ``null`` stays
-    a non-NULL variant.  Empty or blank text gives an empty array and is rejected.
+    Spark's parser stops after the first complete value and ignores what follows, so the text
+    is parsed inside an array wrapper ``[text]`` and must give exactly one element.  The wrapper
+    can still be closed early by a stray ']' in the text (``V] junk``); only texts containing
+    ']' are therefore parsed a second time inside an object wrapper ``{"v":text}``, which such
+    a ']' cannot close.  No trailing text completes both wrappers.  The document is element 0
+    of the array, so a JSON ``null`` stays a non-NULL variant; empty or blank text gives an
+    empty array and is rejected.
     """
     as_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    first = F.try_variant_get(as_array, "$[0]", "variant")
+    second = F.try_variant_get(as_array, "$[1]", "variant")
     as_member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    return F.when(as_member.isNotNull(), F.try_variant_get(as_array, "$[0]", "variant"))
+    return (
+        F.when(first.isNull() | second.isNotNull(), F.lit(None))
+        .when(text.contains("]") & as_member.isNull(), F.lit(None))
+        .otherwise(first)
+    )
 
 
 def top_level_string(doc: Column, key: str) -> Column:
