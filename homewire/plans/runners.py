@@ -24,7 +24,7 @@ from homewire.operators import traffic as X
 from homewire.operators.dedup import one_per_seq
 from homewire.operators.routing import subscription_filter, subscription_match_counts as _match_counts, topic_fanout as _fanout
 from homewire.plans import jobs
-from homewire.session import configure, new_output_dir
+from homewire.session import configure, materialize, new_output_dir
 from homewire.sources import tables as S
 from homewire.streaming import jobs as stream
 
@@ -424,3 +424,32 @@ def event_counts_watermarked_stream(spark: SparkSession, data_dir: str) -> DataF
         spark, S.table_path(data_dir, "mqtt_messages"), out, ckpt
     ).awaitTermination()
     return spark.read.parquet(out)
+
+
+# Learned reports.
+
+def offline_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from homewire.operators import models as M
+
+    configure(spark)
+    return M.offline_risk(_unique_events(spark, data_dir), _readings(spark, data_dir))
+
+
+def device_kind_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    from homewire.operators import models as M
+
+    return M.device_kinds(_unique_docs(spark, data_dir), S.records_in(spark, data_dir))
+
+
+def reading_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from homewire.operators import models as M
+
+    configure(spark)
+    records = S.records_in(spark, data_dir)
+    named = records.select(F.col("id").alias("device"), M.kind_from_name(F.col("name")).alias("kind")).where(
+        F.col("kind").isNotNull()
+    )
+    predicted = M.device_kinds(_unique_docs(spark, data_dir), records).select("device", "kind")
+    kinds = materialize(named.unionByName(predicted))
+    days = _messages(spark, data_dir).select(F.to_date("ts").alias("day")).where(F.col("day").isNotNull())
+    return M.reading_anomalies(_readings(spark, data_dir), kinds, M.training_cutoff(days))

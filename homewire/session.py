@@ -82,3 +82,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     turn into a broadcast from measured sizes.
     """
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used for small derived tables (one row per device, or per device and day) that iterative
+    training reads many times: each pass then reads the written table instead of recomputing
+    the decode of the whole log, and a lost executor cannot force a recomputation either.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
