@@ -3,9 +3,12 @@
 Rows that share a seq are one captured message stored more than once and are equal in every
 column, so keeping any one of them is exact.  Broker redeliveries carry a new seq and are kept.
 
-Deduplication shuffles on seq, which is unique per message and so never skewed.  Callers
-narrow rows to the columns they need (often after decoding) before collapsing, so the shuffle
-moves only those columns.
+Because copies are equal in every column, collapsing is a ``distinct`` over the row: a hash
+aggregate with no aggregate buffer, where grouping by seq alone would need a sort-based
+aggregate to carry the other (string and binary) columns.  The shuffle is hash-partitioned on
+the whole row, which seq makes unique per message, so it is never skewed.  Callers narrow rows
+to the columns they need (often after decoding) before collapsing, so the shuffle moves only
+those columns.
 """
 
 from __future__ import annotations
@@ -13,9 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def one_per_seq(df: DataFrame, *also: str) -> DataFrame:
-    """Keep one row per seq (or per seq and the extra key columns, for exploded rows)."""
-    return df.dropDuplicates(["seq", *also])
+def one_per_seq(df: DataFrame) -> DataFrame:
+    """Keep one row per captured message.  Rows must be equal whenever their seq (and, for
+    rows exploded from one message, their position key) is equal."""
+    return df.distinct()
 
 
 def message_dedup(messages: DataFrame) -> DataFrame:

@@ -38,9 +38,15 @@ def list_devices(devices: DataFrame) -> DataFrame:
 
 
 def latest_counted(counted: DataFrame) -> DataFrame:
-    """Per device, the explicit state of its highest-seq report and that seq."""
-    return counted.groupBy("device").agg(
-        F.max_by("state", "seq").alias("new_status"), F.max("seq").alias("new_seq")
+    """Per device, the explicit state of its highest-seq report and that seq.
+
+    The state is aggregated as a boolean so the aggregate buffer is fixed-width and Spark can
+    use a hash aggregate instead of sorting every report."""
+    latest_on = F.max_by(F.col("state") == "ON", "seq")
+    return counted.groupBy("device").agg(latest_on.alias("_on"), F.max("seq").alias("new_seq")).select(
+        "device",
+        F.when(F.col("_on"), F.lit("ON")).otherwise(F.lit("OFF")).alias("new_status"),
+        "new_seq",
     )
 
 

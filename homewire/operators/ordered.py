@@ -8,9 +8,9 @@ ranges, and the window runs per (key, bucket):
 
 1. Within a bucket, the previous row (or the last non-NULL value) comes from a window whose
    groups hold at most the rows of one order range, whatever the key.
-2. Each (key, bucket) contributes its last row to a small table through a partial
-   aggregate; a window over that table, ordered by bucket, gives each bucket the value
-   carried in from the buckets before it (any number of empty buckets back).
+2. The last row of each (key, bucket) goes to a small table of one row per non-empty
+   bucket; a window over that table, ordered by bucket, gives each bucket the value carried
+   in from the buckets before it (any number of empty buckets back).
 3. A join on (key, bucket) fills the first row of every bucket from the carried value.
 
 The bucket width comes from cheap min/max/count statistics of the order column so that a
@@ -43,7 +43,9 @@ def bucket_width(df: DataFrame, order_col: str | Column, target_rows: int = DEFA
     return max(1, math.ceil(span * target_rows / row.n))
 
 
-def _prepare(df: DataFrame, order: Sequence[Column], width: int, descending: bool) -> tuple[DataFrame, list[str]]:
+def _prepare(df: DataFrame, keys: Sequence[str], order: Sequence[Column], width: int, descending: bool) -> tuple[DataFrame, list[str]]:
+    # Keys and the bucketed order column must be non-NULL.  Stating that as a filter also
+    # lets both uses of the windowed rows below share one plan, so Spark reuses its shuffle.
     names = []
     out = df
     for i, o in enumerate(order):
@@ -51,11 +53,31 @@ def _prepare(df: DataFrame, order: Sequence[Column], width: int, descending: boo
         out = out.withColumn(name, -o if descending else o)
         names.append(name)
     out = out.withColumn("_bkt", F.floor(F.col(names[0]) / F.lit(width)).cast("long"))
-    return out, names
+    cond = F.col("_bkt").isNotNull()
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    return out.where(cond), names
 
 
 def _finish(df: DataFrame, names: list[str]) -> DataFrame:
-    return df.drop(*names, "_bkt", "_in", "_carry", "_tail")
+    return df.drop(*names, "_bkt", "_in", "_carry", "_tail", "_last", "_inc")
+
+
+def _carried(inner: DataFrame, keys: Sequence[str], tail: Column, combine: str) -> DataFrame:
+    """Join each row with the value carried in from earlier buckets of its key.
+
+    The last row of every (key, bucket) gives that bucket's tail; a window over the tails,
+    one row per non-empty bucket, combines those of all earlier buckets."""
+    parts = [*keys, "_bkt"]
+    tails = inner.where(F.col("_last")).select(*parts, tail.alias("_tail"))
+    tw = Window.partitionBy(*keys).orderBy("_bkt")
+    if combine == "previous":
+        carry = F.lag("_tail").over(tw)
+    elif combine == "last":
+        carry = F.last("_tail", ignorenulls=True).over(tw.rowsBetween(Window.unboundedPreceding, -1))
+    else:
+        carry = F.max("_tail").over(tw.rowsBetween(Window.unboundedPreceding, -1))
+    return inner.join(tails.select(*parts, carry.alias("_carry")), on=parts, how="left")
 
 
 def previous_values(
@@ -70,16 +92,12 @@ def previous_values(
     """Add ``prefix + c`` for each of ``cols``: the value in the row just before, within the
     same ``keys``, by ``order`` (a list of numeric columns whose combination is unique within
     a key; the first one is bucketed).  Also adds ``prefix + 'exists'``.  With
-    ``descending`` the neighbour is the next row instead."""
-    d, names = _prepare(df, order, width, descending)
+    ``descending`` the neighbour is the next row instead.  Keys must not be NULL."""
+    d, names = _prepare(df, keys, order, width, descending)
     packed = F.struct(*[F.col(c).alias(c) for c in cols])
-    parts = [*keys, "_bkt"]
-    w = Window.partitionBy(*parts).orderBy(*names)
-    inner = d.withColumn("_in", F.lag(packed).over(w))
-    tails = d.groupBy(*parts).agg(F.max_by(packed, F.struct(*names)).alias("_tail"))
-    tw = Window.partitionBy(*keys).orderBy("_bkt")
-    carry = tails.select(*parts, F.lag("_tail").over(tw).alias("_carry"))
-    joined = inner.join(carry, on=parts, how="left")
+    w = Window.partitionBy(*keys, "_bkt").orderBy(*names)
+    inner = d.withColumn("_in", F.lag(packed).over(w)).withColumn("_last", F.lead(F.lit(1)).over(w).isNull())
+    joined = _carried(inner, keys, packed, "previous")
     prev = F.coalesce(F.col("_in"), F.col("_carry"))
     out = joined
     for c in cols:
@@ -98,17 +116,14 @@ def fill_forward(
     descending: bool = False,
 ) -> DataFrame:
     """Add ``out_col``: the last non-NULL value of ``col`` at or before each row within
-    ``keys`` by ``order`` (or at or after, with ``descending``)."""
-    d, names = _prepare(df, order, width, descending)
-    parts = [*keys, "_bkt"]
-    w = Window.partitionBy(*parts).orderBy(*names).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inner = d.withColumn("_in", F.last(F.col(col), ignorenulls=True).over(w))
-    tails = d.groupBy(*parts).agg(
-        F.max_by(F.col(col), F.when(F.col(col).isNotNull(), F.struct(*names))).alias("_tail")
+    ``keys`` by ``order`` (or at or after, with ``descending``).  Keys must not be NULL."""
+    d, names = _prepare(df, keys, order, width, descending)
+    w = Window.partitionBy(*keys, "_bkt").orderBy(*names)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inner = d.withColumn("_in", F.last(F.col(col), ignorenulls=True).over(upto)).withColumn(
+        "_last", F.lead(F.lit(1)).over(w).isNull()
     )
-    tw = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
-    carry = tails.select(*parts, F.last("_tail", ignorenulls=True).over(tw).alias("_carry"))
-    joined = inner.join(carry, on=parts, how="left")
+    joined = _carried(inner, keys, F.col("_in"), "last")
     out = joined.withColumn(out_col, F.coalesce(F.col("_in"), F.col("_carry")))
     return _finish(out, names)
 
@@ -122,15 +137,15 @@ def running_max_before(
     width: int,
 ) -> DataFrame:
     """Add ``out_col``: the largest ``col`` among rows strictly before each row (NULL for the
-    first), within ``keys`` by ``order``."""
-    d, names = _prepare(df, order, width, False)
-    parts = [*keys, "_bkt"]
-    w = Window.partitionBy(*parts).orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
-    inner = d.withColumn("_in", F.max(F.col(col)).over(w))
-    tails = d.groupBy(*parts).agg(F.max(F.col(col)).alias("_tail"))
-    tw = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
-    carry = tails.select(*parts, F.max("_tail").over(tw).alias("_carry"))
-    joined = inner.join(carry, on=parts, how="left")
+    first), within ``keys`` by ``order``.  Keys must not be NULL."""
+    d, names = _prepare(df, keys, order, width, False)
+    w = Window.partitionBy(*keys, "_bkt").orderBy(*names)
+    inner = (
+        d.withColumn("_in", F.max(F.col(col)).over(w.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("_inc", F.max(F.col(col)).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .withColumn("_last", F.lead(F.lit(1)).over(w).isNull())
+    )
+    joined = _carried(inner, keys, F.col("_inc"), "max")
     out = joined.withColumn(out_col, F.greatest(F.col("_in"), F.col("_carry")))
     return _finish(out, names)
 

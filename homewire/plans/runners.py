@@ -70,7 +70,7 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     # Readings are extracted per row first and collapsed on (seq, field) afterwards, so the
     # shuffle moves small typed readings rather than documents.
     r = R.state_readings(D.state_documents(_messages(spark, data_dir)))
-    return one_per_seq(r, "field")
+    return one_per_seq(r)
 
 
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +166,8 @@ def commands_per_device_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def command_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.command_confirmation(S.requests_in(spark, data_dir), _unique_counted(spark, data_dir))
+    counted = materialize(_unique_counted(spark, data_dir), "counted_events")
+    return C.command_confirmation(S.requests_in(spark, data_dir), counted)
 
 
 # Device table.
@@ -233,20 +234,24 @@ def latest_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.state_transitions(_unique_counted(spark, data_dir), _width(spark, data_dir))
+    counted = materialize(_unique_counted(spark, data_dir), "counted_events")
+    return H.state_transitions(counted, _width(spark, data_dir))
 
 
 def on_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     w = _width(spark, data_dir)
-    return H.on_intervals(H.state_transitions(_unique_counted(spark, data_dir), w), w)
+    counted = materialize(_unique_counted(spark, data_dir), "counted_events")
+    return H.on_intervals(materialize(H.state_transitions(counted, w), "state_transitions"), w)
 
 
 def availability_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.availability_runs(_unique_avail(spark, data_dir), _width(spark, data_dir))
+    avail = materialize(_unique_avail(spark, data_dir), "availability_events")
+    return H.availability_runs(avail, _width(spark, data_dir))
 
 
 def repeated_state_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.repeated_state_reports(_unique_states(spark, data_dir), _width(spark, data_dir))
+    states = materialize(_unique_states(spark, data_dir).select("seq", "device", "raw"), "state_events")
+    return H.repeated_state_reports(states, _width(spark, data_dir))
 
 
 def availability_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,7 +259,7 @@ def availability_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bridge_state_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    values = one_per_seq(H.bridge_state_values(_messages(spark, data_dir)))
+    values = materialize(one_per_seq(H.bridge_state_values(_messages(spark, data_dir))), "bridge_states")
     return H.bridge_state_runs(values, _width(spark, data_dir))
 
 
@@ -272,7 +277,7 @@ def state_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_states(spark: SparkSession, data_dir: str) -> DataFrame:
     c = R.channel_states(D.state_documents(_messages(spark, data_dir)))
-    return one_per_seq(c, "channel")
+    return one_per_seq(c)
 
 
 def payload_key_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,7 +300,7 @@ def reading_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def energy_daily_use(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
-    r = _readings(spark, data_dir)
+    r = materialize(_readings(spark, data_dir).where(F.col("field") == "energy"), "energy_readings")
     w = O.bucket_width(_messages(spark, data_dir).select(F.unix_micros("ts").alias("t")), "t")
     return R.energy_daily_use(r, w)
 
@@ -311,11 +316,12 @@ def reading_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 # Traffic and feed health.
 
 def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.redelivered_messages(one_per_seq(_messages(spark, data_dir)), _width(spark, data_dir))
+    digests = materialize(X.payload_digests(_messages(spark, data_dir)), "payload_digests")
+    return X.redelivered_messages(digests, _width(spark, data_dir))
 
 
 def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = one_per_seq(_messages(spark, data_dir).select("seq", "ts", "topic"))
+    m = materialize(one_per_seq(_messages(spark, data_dir).select("seq", "ts", "topic")), "arrivals")
     return X.late_messages(m, _width(spark, data_dir))
 
 

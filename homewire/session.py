@@ -84,12 +84,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
-
-    Used for small derived tables (one row per device, or per device and day) that iterative
-    training reads many times: each pass then reads the written table instead of recomputing
-    the decode of the whole log, and a lost executor cannot force a recomputation either.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet below the shared folder and continue from the written table.
+
+    Used where a narrow derived table (decoded events of one kind, one row per device and
+    day, ...) is read more than once: each later pass reads the written rows instead of
+    decoding the whole log again, the write runs the plan once (unlike an RDD checkpoint,
+    which computes it a second time to save it), and a lost executor cannot force a
+    recomputation from the raw log.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_output_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -158,7 +158,7 @@ def test_redelivered_and_late(spark, folder, width, unique_rows):
             origin[r["topic"]] = r["seq"]
         last[r["topic"]] = r
     m = one_per_seq(S.messages_in(spark, folder))
-    got = {tuple(x) for x in X.redelivered_messages(m, width).collect()}
+    got = {tuple(x) for x in X.redelivered_messages(X.payload_digests(m), width).collect()}
     assert got == want_re
     want_late, high = set(), None
     for r in unique_rows:
@@ -214,7 +214,7 @@ def test_energy_daily_use(spark, folder, decoded):
                 kwh[(dev, ts.date())] += max(v - rs[i - 1][2], 0.0)
                 steps[(dev, ts.date())] += 1
     want = {(k[0], k[1], round(kwh[k], 6), n[k]) for k in steps}
-    readings = one_per_seq(R.state_readings(D.state_documents(S.messages_in(spark, folder))), "field")
+    readings = one_per_seq(R.state_readings(D.state_documents(S.messages_in(spark, folder))))
     got = {(r.device, r.day, round(r.kwh, 6), r.n_readings) for r in R.energy_daily_use(readings, 60_000_000).collect()}
     assert got == want
 
