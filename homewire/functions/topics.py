@@ -32,6 +32,22 @@ def level(parts: Column, index: int) -> Column:
     return F.get(parts, index)
 
 
+def first_level(topic: Column) -> Column:
+    """The first level of a topic (the whole topic when it has one level)."""
+    return F.substring_index(topic, "/", 1)
+
+
+def gateway_levels(topic: Column) -> tuple[Column, Column, Column]:
+    """(device, has_sub, sub) of a topic under the gateway prefix, without splitting it into
+    an array: device is the second level, has_sub tells whether a third level exists and sub
+    is that third level.  Only meaningful when the topic starts with 'zigbee2mqtt/'."""
+    rest = F.substring(topic, len(GATEWAY_PREFIX) + 2, 1 << 30)
+    slash = F.instr(rest, "/")
+    device = F.when(slash == 0, rest).otherwise(F.substring(rest, F.lit(1), slash - 1))
+    sub = F.substring_index(F.substring(rest, slash + 1, F.lit(1 << 30)), "/", 1)
+    return device, slash > 0, sub
+
+
 def is_valid_filter(pattern: str) -> bool:
     """A filter is valid when '#' is only the whole last level and '+' only a whole level."""
     parts = pattern.split("/")

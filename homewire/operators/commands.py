@@ -9,6 +9,7 @@ from homewire.functions import payload as P
 from homewire.functions import topics as T
 from homewire.operators import ordered as O
 from homewire.operators.dedup import one_per_seq
+from homewire.session import bounded_broadcast
 
 # Commands are published at least once (QoS 1) and never retained by the broker.
 COMMAND_QOS = 1
@@ -60,11 +61,16 @@ def toggle_bursts(requests: DataFrame, gap_seconds: float = 10.0, width: int | N
     ).select("seq", "device", F.col("prev_seq").alias("prev_seq"), secs.cast("double").alias("seconds"))
 
 
-def unroutable_commands(requests: DataFrame, devices: DataFrame) -> DataFrame:
+def unroutable_commands(requests: DataFrame, devices: DataFrame, max_broadcast_rows: int = 5_000_000) -> DataFrame:
     """Requests whose command topic would not reach the named device, with the first problem:
-    empty_name, slash_in_name, padded_name or unregistered."""
+    empty_name, slash_in_name, padded_name or unregistered.
+
+    The registry ids are broadcast when their count allows, so requests to one busy device
+    are not gathered into one join task."""
     r = distinct_requests(requests).select("seq", "device")
-    ids = devices.select(F.col("id").alias("device"), F.lit(True).alias("_registered"))
+    ids = bounded_broadcast(
+        devices.select(F.col("id").alias("device"), F.lit(True).alias("_registered")), max_broadcast_rows
+    )
     j = r.join(ids, on="device", how="left")
     d = F.col("device")
     problem = (

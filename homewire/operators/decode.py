@@ -28,20 +28,16 @@ INVALID_UTF8 = "invalid_utf8"
 EVENT_COLUMNS = ["seq", "ts", "topic", "kind", "device", "is_on", "raw", "online"]
 
 
-def _route_kind(parts: Column) -> Column:
-    third = T.level(parts, 2)
-    return F.when(third.isNull(), F.lit(STATE)).when(third == T.AVAILABILITY_LEVEL, F.lit(AVAILABILITY))
+def _route(topic: Column) -> tuple[Column, Column, Column]:
+    """(under_gateway, device, kind) of a topic; kind is NULL when the topic routes nowhere.
 
-
-def _routable(topic: Column, parts: Column) -> Column:
-    # The startswith test is implied by the level checks; it is stated so that the Parquet scan
-    # can skip foreign traffic using its statistics.
-    return (
-        topic.startswith(T.GATEWAY_PREFIX + "/")
-        & (F.size(parts) >= 2)
-        & (T.level(parts, 0) == T.GATEWAY_PREFIX)
-        & (T.level(parts, 1) != T.BRIDGE_DEVICE)
-    )
+    Uses substring and instr on the topic instead of splitting it, so routing allocates no
+    arrays.  The startswith test also reaches the Parquet scan as a pushed filter."""
+    device, has_sub, sub = T.gateway_levels(topic)
+    under = topic.startswith(T.GATEWAY_PREFIX + "/")
+    kind = F.when(~has_sub, F.lit(STATE)).when(sub == T.AVAILABILITY_LEVEL, F.lit(AVAILABILITY))
+    routed = F.when(under & (device != T.BRIDGE_DEVICE), kind)
+    return under, device, routed
 
 
 def topic_route(messages: DataFrame) -> DataFrame:
@@ -50,11 +46,11 @@ def topic_route(messages: DataFrame) -> DataFrame:
     kind is 'state' for ``zigbee2mqtt/<device>`` and 'availability' when the third level is
     exactly 'availability' (later levels are not read).  The payload is not examined.
     """
-    parts = T.levels(F.col("topic"))
+    under, device, kind = _route(F.col("topic"))
     return (
-        messages.where(_routable(F.col("topic"), parts) & _route_kind(parts).isNotNull())
-        .withColumn("device", T.level(parts, 1))
-        .withColumn("kind", _route_kind(parts))
+        messages.where(under & kind.isNotNull())
+        .withColumn("device", device)
+        .withColumn("kind", kind)
     )
 
 
@@ -69,29 +65,33 @@ def annotate(messages: DataFrame, routed_only: bool = False) -> DataFrame:
     filter the Parquet scan can partly apply.
     """
     topic = F.col("topic")
-    parts = T.levels(topic)
-    kind = F.when(_routable(topic, parts), _route_kind(parts))
+    under, device, kind = _route(topic)
     base = messages
     if routed_only:
-        base = base.where(kind.isNotNull())
-    base = base.withColumn("device", F.when(kind.isNotNull(), T.level(parts, 1))).withColumn(
-        "kind", kind
-    )
+        base = base.where(under & kind.isNotNull())
+    base = base.withColumn("device", F.when(kind.isNotNull(), device)).withColumn("kind", kind)
     text = P.utf8_text(F.col("payload"))
     doc = F.when(F.col("kind") == STATE, P.strict_json(text))
     parsed = base.select(
         "*",
         F.inline(F.array(F.struct(text.alias("text"), doc.alias("doc")))),
     )
-    outcome = (
-        F.when(F.size(parts) < 2, F.lit(SHORT_TOPIC))
-        .when(T.level(parts, 0) != T.GATEWAY_PREFIX, F.lit(FOREIGN_PREFIX))
-        .when(T.level(parts, 1) == T.BRIDGE_DEVICE, F.lit(BRIDGE))
-        .when(F.col("kind").isNull(), F.lit(UNSUPPORTED_SUBTOPIC))
-        .when((F.col("kind") == STATE) & F.col("doc").isNull(), F.lit(INVALID_JSON))
-        .when((F.col("kind") == AVAILABILITY) & F.col("text").isNull(), F.lit(INVALID_UTF8))
-        .otherwise(F.col("kind"))
-    )
+    if routed_only:
+        outcome = (
+            F.when((F.col("kind") == STATE) & F.col("doc").isNull(), F.lit(INVALID_JSON))
+            .when((F.col("kind") == AVAILABILITY) & F.col("text").isNull(), F.lit(INVALID_UTF8))
+            .otherwise(F.col("kind"))
+        )
+    else:
+        outcome = (
+            F.when(F.instr(topic, "/") == 0, F.lit(SHORT_TOPIC))
+            .when(T.first_level(topic) != T.GATEWAY_PREFIX, F.lit(FOREIGN_PREFIX))
+            .when(device == T.BRIDGE_DEVICE, F.lit(BRIDGE))
+            .when(F.col("kind").isNull(), F.lit(UNSUPPORTED_SUBTOPIC))
+            .when((F.col("kind") == STATE) & F.col("doc").isNull(), F.lit(INVALID_JSON))
+            .when((F.col("kind") == AVAILABILITY) & F.col("text").isNull(), F.lit(INVALID_UTF8))
+            .otherwise(F.col("kind"))
+        )
     return parsed.withColumn("outcome", outcome).withColumn("n_bytes", P.byte_count(F.col("payload")))
 
 
@@ -99,7 +99,10 @@ def documents(messages: DataFrame) -> DataFrame:
     """Decoded events keeping the state document as VARIANT (column doc) and the availability
     text (column online), for operators that look inside documents."""
     a = annotate(messages, routed_only=True)
-    return a.where(F.col("outcome").isin(STATE, AVAILABILITY)).select(
+    ok = ((F.col("kind") == STATE) & F.col("doc").isNotNull()) | (
+        (F.col("kind") == AVAILABILITY) & F.col("text").isNotNull()
+    )
+    return a.where(ok).select(
         "seq",
         "ts",
         "topic",

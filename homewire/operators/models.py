@@ -130,24 +130,34 @@ def kind_from_name(name: Column) -> Column:
     return out
 
 
+# A token every state report carries once, so token counts also give the report count.
+REPORT_TOKEN = "\u0000report"
+
+
 def key_profiles(docs: DataFrame, dims: int = 256) -> DataFrame:
     """Per device: a dense vector of how often each hashed token (top-level key, and key with
     its JSON kind) appears per state report, plus the report count.
 
-    Tokens are counted with a partial aggregate per (device, token); the per-device list that
-    builds the vector holds one entry per distinct token of the device, not per message.
+    ``docs`` are state documents (seq, device, doc), replays included: tokens are collapsed
+    per (seq, token) and then counted with a partial aggregate per (device, token); the
+    per-device list that builds the vector holds one entry per distinct token of the device,
+    not per message.
     """
-    m = docs.select("seq", "device", F.explode(P.object_members(F.col("doc"))).alias("key", "value"))
+    m = docs.select("seq", "device", F.explode_outer(P.object_members(F.col("doc"))).alias("key", "value"))
+    member_tokens = F.when(
+        F.col("key").isNotNull(),
+        F.array(F.col("key"), F.concat(F.col("key"), F.lit(":"), P.json_kind(F.col("value")))),
+    ).otherwise(F.array().cast("array<string>"))
     tokens = m.select(
-        "device",
-        F.explode(F.array(F.col("key"), F.concat(F.col("key"), F.lit(":"), P.json_kind(F.col("value"))))).alias("token"),
-    )
-    n = docs.groupBy("device").agg(F.count("*").alias("n_reports"))
-    counts = tokens.groupBy("device", F.pmod(F.xxhash64("token"), F.lit(dims)).cast("int").alias("slot")).agg(
-        F.count("*").alias("c")
-    )
-    per = counts.groupBy("device").agg(F.map_from_entries(F.collect_list(F.struct("slot", "c"))).alias("m"))
-    dense = per.join(n, on="device").select(
+        "seq", "device", F.explode(F.array_union(F.array(F.lit(REPORT_TOKEN)), member_tokens)).alias("token")
+    ).distinct()
+    counts = tokens.groupBy("device", "token").agg(F.count("*").alias("c"))
+    n = counts.where(F.col("token") == REPORT_TOKEN).select("device", F.col("c").alias("n_reports"))
+    slots = counts.where(F.col("token") != REPORT_TOKEN).groupBy(
+        "device", F.pmod(F.xxhash64("token"), F.lit(dims)).cast("int").alias("slot")
+    ).agg(F.sum("c").alias("c"))
+    per = slots.groupBy("device").agg(F.map_from_entries(F.collect_list(F.struct("slot", "c"))).alias("m"))
+    dense = n.join(per, on="device", how="left").select(
         "device",
         "n_reports",
         F.transform(
@@ -162,7 +172,7 @@ def device_kinds(docs: DataFrame, records: DataFrame, dims: int = 256, seed: int
     """Predicted kind of every unregistered reporting device, with the model's confidence,
     its report count and the classifier's accuracy on held-out registered devices.
 
-    ``docs`` are state documents (seq, device, doc) with replays collapsed; ``records`` the
+    ``docs`` are state documents (seq, device, doc), replays included; ``records`` the
     raw registry (any record, valid or not, tells whether a device is registered).
     """
     profiles = materialize(key_profiles(docs, dims))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from homewire.functions import payload as P
 from homewire.operators import ordered as O
+from homewire.operators.dedup import one_per_seq
+from homewire.session import bounded_broadcast
 
 
 def members(docs: DataFrame) -> DataFrame:
@@ -42,10 +44,17 @@ def channel_states(docs: DataFrame) -> DataFrame:
     ).where(F.col("value").isNotNull())
 
 
-def payload_key_catalog(docs: DataFrame) -> DataFrame:
-    """Per top-level key and JSON value kind: number of state reports and of devices."""
+def member_kinds(docs: DataFrame) -> DataFrame:
+    """seq, device, key and JSON kind of every top-level member of each state document, one
+    row per (seq, key): replays are collapsed on these narrow rows, not on documents."""
     m = members(docs.select("seq", "device", "doc"))
-    return m.groupBy("key", P.json_kind(F.col("value")).alias("value_type")).agg(
+    return one_per_seq(m.select("seq", "device", "key", P.json_kind(F.col("value")).alias("value_type")))
+
+
+def payload_key_catalog(kinds: DataFrame) -> DataFrame:
+    """Per top-level key and JSON value kind: number of state reports and of devices.
+    ``kinds`` comes from ``member_kinds``."""
+    return kinds.groupBy("key", "value_type").agg(
         F.count("*").alias("n_events"), F.count_distinct("device").alias("n_devices")
     )
 
@@ -76,13 +85,17 @@ def hourly_reading_rollup(readings: DataFrame) -> DataFrame:
     )
 
 
-def reading_outliers(readings: DataFrame, stats: DataFrame, k: float = 4.0) -> DataFrame:
+def reading_outliers(readings: DataFrame, stats: DataFrame, k: float = 4.0, max_broadcast_rows: int = 2_000_000) -> DataFrame:
     """Readings more than ``k`` sample standard deviations from their device and field mean,
-    for (device, field) pairs with at least 10 readings and a positive spread."""
+    for (device, field) pairs with at least 10 readings and a positive spread.
+
+    The statistics hold one row per (device, field); they are broadcast when their row count
+    allows, so the readings of a busy device are never gathered into one join task.  A larger
+    table joins through a shuffle, where adaptive execution splits skewed partitions."""
     s = stats.where((F.col("n") >= 10) & (F.col("stddev_value") > 0)).select(
         "device", "field", "mean_value", "stddev_value"
     )
-    j = readings.join(s, on=["device", "field"], how="inner")
+    j = readings.join(bounded_broadcast(s, max_broadcast_rows), on=["device", "field"], how="inner")
     z = (F.col("value") - F.col("mean_value")) / F.col("stddev_value")
     return j.where(F.abs(F.col("value") - F.col("mean_value")) > F.lit(k) * F.col("stddev_value")).select(
         "seq", "device", "field", "value", z.alias("z")

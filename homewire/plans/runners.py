@@ -59,13 +59,6 @@ def _unique_counted(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_per_seq(D.counted_events(_messages(spark, data_dir)))
 
 
-def _unique_docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Keep one document per seq: collapse on seq with the document as JSON text, then parse
-    # again (VARIANT values cannot be grouped on).
-    d = D.state_documents(_messages(spark, data_dir)).select("seq", "ts", "device", F.to_json("doc").alias("_j"))
-    return one_per_seq(d).select("seq", "ts", "device", F.parse_json("_j").alias("doc"))
-
-
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     # Readings are extracted per row first and collapsed on (seq, field) afterwards, so the
     # shuffle moves small typed readings rather than documents.
@@ -281,7 +274,7 @@ def channel_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_key_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.payload_key_catalog(_unique_docs(spark, data_dir))
+    return R.payload_key_catalog(R.member_kinds(D.state_documents(_messages(spark, data_dir))))
 
 
 def device_reading_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,7 +287,7 @@ def hourly_reading_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reading_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = _readings(spark, data_dir)
+    r = materialize(_readings(spark, data_dir), "readings")
     return R.reading_outliers(r, R.device_reading_stats(r))
 
 
@@ -444,7 +437,7 @@ def offline_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_kind_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     from homewire.operators import models as M
 
-    return M.device_kinds(_unique_docs(spark, data_dir), S.records_in(spark, data_dir))
+    return M.device_kinds(D.state_documents(_messages(spark, data_dir)), S.records_in(spark, data_dir))
 
 
 def reading_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -455,7 +448,7 @@ def reading_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     named = records.select(F.col("id").alias("device"), M.kind_from_name(F.col("name")).alias("kind")).where(
         F.col("kind").isNotNull()
     )
-    predicted = M.device_kinds(_unique_docs(spark, data_dir), records).select("device", "kind")
+    predicted = M.device_kinds(D.state_documents(_messages(spark, data_dir)), records).select("device", "kind")
     kinds = materialize(named.unionByName(predicted))
     days = _messages(spark, data_dir).select(F.to_date("ts").alias("day")).where(F.col("day").isNotNull())
     return M.reading_anomalies(_readings(spark, data_dir), kinds, M.training_cutoff(days))
