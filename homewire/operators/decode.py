@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homewire.functions import payload as P
+from homewire.functions.columns import with_once
 from homewire.functions import topics as T
 
 STATE = "state"
@@ -59,9 +60,8 @@ def annotate(messages: DataFrame, routed_only: bool = False) -> DataFrame:
 
     Adds device, kind (route kind or NULL), text (payload as UTF-8 or NULL), doc (the state
     document as VARIANT, NULL unless a valid state report), outcome ('state', 'availability' or
-    the reject reason) and n_bytes.  The payload is parsed exactly once per row: the parsed
-    values come out of one generator, which keeps Catalyst from copying the parse into filters
-    placed above it.  ``routed_only`` first keeps only rows that route to a device event, a
+    the reject reason) and n_bytes.  The payload is parsed exactly once per row
+    (``with_once``), even though filters above test the parsed values.  ``routed_only`` first keeps only rows that route to a device event, a
     filter the Parquet scan can partly apply.
     """
     topic = F.col("topic")
@@ -72,10 +72,7 @@ def annotate(messages: DataFrame, routed_only: bool = False) -> DataFrame:
     base = base.withColumn("device", F.when(kind.isNotNull(), device)).withColumn("kind", kind)
     text = P.utf8_text(F.col("payload"))
     doc = F.when(F.col("kind") == STATE, P.strict_json(text))
-    parsed = base.select(
-        "*",
-        F.inline(F.array(F.struct(text.alias("text"), doc.alias("doc")))),
-    )
+    parsed = with_once(base, text=text, doc=doc)
     if routed_only:
         outcome = (
             F.when((F.col("kind") == STATE) & F.col("doc").isNull(), F.lit(INVALID_JSON))
@@ -163,10 +160,8 @@ def state_documents(messages: DataFrame) -> DataFrame:
 def counted_events(messages: DataFrame) -> DataFrame:
     """State reports whose top-level 'state' is exactly the string "ON" or "OFF": seq, ts,
     device, state.  Only these may change a device's stored switch status."""
-    d = state_documents(messages)
-    return d.select("seq", "ts", "device", P.explicit_switch_state(F.col("doc")).alias("state")).where(
-        F.col("state").isNotNull()
-    )
+    d = with_once(state_documents(messages), state=P.explicit_switch_state(F.col("doc")))
+    return d.where(F.col("state").isNotNull()).select("seq", "ts", "device", "state")
 
 
 def decode_rejects(messages: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homewire.functions import payload as P
+from homewire.functions.columns import with_once
 from homewire.operators import ordered as O
 from homewire.operators.dedup import one_per_seq
 from homewire.session import bounded_broadcast
@@ -27,21 +28,20 @@ def state_readings(docs: DataFrame) -> DataFrame:
     """One reading per state document and top-level key holding a JSON number:
     seq, ts, device, field, value (DOUBLE).  Booleans, strings and nested values are skipped."""
     m = members(docs.select("seq", "ts", "device", "doc"))
-    return m.select("seq", "ts", "device", F.col("key").alias("field"), P.number_value(F.col("value")).alias("value")).where(
-        F.col("value").isNotNull()
-    )
+    typed = with_once(m.select("seq", "ts", "device", F.col("key").alias("field"), F.col("value").alias("_v")),
+                      value=P.number_value(F.col("_v")))
+    return typed.where(F.col("value").isNotNull()).select("seq", "ts", "device", "field", "value")
 
 
 def channel_states(docs: DataFrame) -> DataFrame:
     """Per-channel switch states: one row per top-level 'state_<channel>' key with a string
     value (channel may be empty)."""
     m = members(docs.select("seq", "device", "doc")).where(F.col("key").startswith("state_"))
-    return m.select(
-        "seq",
-        "device",
-        F.substring(F.col("key"), 7, 1 << 30).alias("channel"),
-        F.when(F.schema_of_variant("value") == "STRING", F.try_variant_get("value", "$", "string")).alias("value"),
-    ).where(F.col("value").isNotNull())
+    typed = with_once(m.select("seq", "device", "key", F.col("value").alias("_v")),
+                      text=F.when(F.schema_of_variant("_v") == "STRING", F.try_variant_get("_v", "$", "string")))
+    return typed.where(F.col("text").isNotNull()).select(
+        "seq", "device", F.substring(F.col("key"), 7, 1 << 30).alias("channel"), F.col("text").alias("value")
+    )
 
 
 def member_kinds(docs: DataFrame) -> DataFrame:
