@@ -164,6 +164,15 @@ def counted_events(messages: DataFrame) -> DataFrame:
     return d.where(F.col("state").isNotNull()).select("seq", "ts", "device", "state")
 
 
+def counted_from_events(events: DataFrame) -> DataFrame:
+    """Counted reports (seq, ts, device, state) from an already decoded event table, such as
+    the output of the event stream: state events whose raw document has a top-level 'state'
+    of exactly "ON" or "OFF"."""
+    s = events.where(F.col("kind") == STATE)
+    d = with_once(s, state=P.explicit_switch_state(F.try_parse_json(F.col("raw"))))
+    return d.where(F.col("state").isNotNull()).select("seq", "ts", "device", "state")
+
+
 def decode_rejects(messages: DataFrame) -> DataFrame:
     """Every message that yields no event, with the first rule that rejected it and its size."""
     a = annotate(messages)

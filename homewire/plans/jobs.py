@@ -33,16 +33,20 @@ def decode_message_log(spark: SparkSession, messages_path: str, out_dir: str, pa
     return spark.read.schema(schemas.EVENTS).parquet(out_dir)
 
 
-def command_outbox(spark: SparkSession, requests_path: str, out_dir: str) -> DataFrame:
-    """Requests -> one command per request seq -> outbox folder.
+def write_outbox(commands: DataFrame, out_dir: str) -> DataFrame:
+    """Write commands to an outbox folder for an outside sender and return it read back.
 
     All commands of a topic go to one file in ascending seq, so a sender can publish each
-    topic's file in order.
+    topic's file in order.  The folder is replaced, so a rerun does not send twice.
     """
+    C.outbox_layout(commands).write.mode("overwrite").parquet(out_dir)
+    return commands.sparkSession.read.schema(schemas.COMMANDS).parquet(out_dir)
+
+
+def command_outbox(spark: SparkSession, requests_path: str, out_dir: str) -> DataFrame:
+    """Requests -> one command per request seq -> outbox folder."""
     requests = S.command_requests(spark, requests_path)
-    cmds = C.encode_commands(one_per_seq(requests))
-    C.outbox_layout(cmds).write.mode("overwrite").parquet(out_dir)
-    return spark.read.schema(schemas.COMMANDS).parquet(out_dir)
+    return write_outbox(C.encode_commands(one_per_seq(requests)), out_dir)
 
 
 def write_device_table(spark: SparkSession, records_path: str, out_dir: str) -> DataFrame:

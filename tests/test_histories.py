@@ -235,3 +235,10 @@ def test_toggle_bursts_with_wide_gap(spark, folder):
     got = {(r.seq, r.device, r.prev_seq, round(r.seconds, 6))
            for r in C.toggle_bursts(S.requests_in(spark, folder), gap_seconds=3600, width=w).collect()}
     assert got == want and want
+
+
+def test_counted_from_event_table(spark, folder):
+    m = S.messages_in(spark, folder)
+    direct = {tuple(r) for r in D.counted_events(m).collect()}
+    via_table = {tuple(r) for r in D.counted_from_events(D.decode_events(m)).collect()}
+    assert direct == via_table
