@@ -124,6 +124,13 @@ def _event_projection(df: DataFrame) -> DataFrame:
     )
 
 
+def events_with_state(messages: DataFrame) -> DataFrame:
+    """Decoded events (seq, ts, kind, device, online) plus state: the explicit 'ON'/'OFF' of a
+    counted state report, NULL for other events.  One decode serves reports that need both."""
+    d = documents(messages)
+    return d.select("seq", "ts", "kind", "device", "online", P.explicit_switch_state(F.col("doc")).alias("state"))
+
+
 def decode_events(messages: DataFrame) -> DataFrame:
     """One typed event per decodable message: kind 'state' carries is_on and raw (the document
     as compact JSON), kind 'availability' carries online (the trimmed text)."""

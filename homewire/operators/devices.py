@@ -130,20 +130,21 @@ def new_devices_daily(devices: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def device_snapshot(devices: DataFrame, events: DataFrame, counted: DataFrame) -> DataFrame:
+def device_snapshot(devices: DataFrame, events: DataFrame) -> DataFrame:
     """One row per valid registered device or reporting device: registry name, current switch
     status, newest availability text and the seq and ts of its newest event.
 
-    ``events`` are decoded events with replays collapsed; ``counted`` the explicit ON/OFF
-    reports among them.
+    ``events`` are decoded events with replays collapsed, with a ``state`` column holding the
+    explicit 'ON'/'OFF' of counted state reports (NULL otherwise).  Everything per device comes
+    from one partial aggregate over them.
     """
     per_device = events.groupBy("device").agg(
         F.max_by(F.struct("seq", "ts"), "seq").alias("_last"),
         F.max_by("online", F.when(F.col("kind") == "availability", F.col("seq"))).alias("online"),
-    )
-    latest = latest_counted(counted)
+        F.max_by(F.col("state") == "ON", F.when(F.col("state").isNotNull(), F.col("seq"))).alias("_on"),
+    ).withColumn("new_status", F.when(F.col("_on"), F.lit("ON")).when(~F.col("_on"), F.lit("OFF")))
     reg = devices.select(F.col("id").alias("device"), "name", F.col("status").alias("_reg_status"), F.lit(True).alias("registered"))
-    j = reg.join(per_device, on="device", how="full_outer").join(latest, on="device", how="left")
+    j = reg.join(per_device, on="device", how="full_outer")
     return j.select(
         "device",
         F.coalesce("registered", F.lit(False)).alias("registered"),

@@ -200,9 +200,8 @@ def registry_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = _unique_events(spark, data_dir)
-    counted = _unique_counted(spark, data_dir)
-    return V.device_snapshot(_devices(spark, data_dir), events, counted)
+    events = one_per_seq(D.events_with_state(_messages(spark, data_dir)))
+    return V.device_snapshot(_devices(spark, data_dir), events)
 
 
 def silent_devices(spark: SparkSession, data_dir: str) -> DataFrame:

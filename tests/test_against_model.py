@@ -91,3 +91,31 @@ def test_state_readings(spark, folder, rows):
                 if isinstance(v, (int, float)) and not isinstance(v, bool):
                     want[(r["seq"], k, float(v))] += 1
     assert got == want
+
+
+def test_event_log(spark, folder, rows):
+    from homewire.operators.audit import event_log
+
+    got = Counter()
+    docs = []
+    for r in event_log(subscription_filter(S.messages_in(spark, folder))).collect():
+        if r.line.startswith("RAW JSON: "):
+            docs.append((r.seq, json.loads(r.line[len("RAW JSON: "):])))
+        else:
+            got[(r.seq, r.line_no, r.line)] += 1
+    want = Counter()
+    want_docs = {}
+    for r in rows:
+        if not any(model.topic_matches(p, r["topic"]) for p in DEFAULT_PATTERNS):
+            continue
+        want[(r["seq"], 0, f"RAW {r['topic']} ({len(r['payload'])} bytes)")] += 1
+        outcome, device, is_on, doc, online = model.decode(r)
+        if outcome == "state":
+            want[(r["seq"], 2, f"Device {device} state: {'true' if is_on else 'false'}")] += 1
+            want_docs[r["seq"]] = doc
+        elif outcome == "availability":
+            want[(r["seq"], 1, f"Device {device} is {online}")] += 1
+    assert got == want
+    assert len(docs) == sum(1 for r in rows if r["seq"] in want_docs)
+    for seq, doc in docs:
+        assert model.same_json(doc, want_docs[seq])
