@@ -70,9 +70,8 @@ def annotate(messages: DataFrame, routed_only: bool = False) -> DataFrame:
     if routed_only:
         base = base.where(under & kind.isNotNull())
     base = base.withColumn("device", F.when(kind.isNotNull(), device)).withColumn("kind", kind)
-    text = P.utf8_text(F.col("payload"))
-    doc = F.when(F.col("kind") == STATE, P.strict_json(text))
-    parsed = with_once(base, text=text, doc=doc)
+    with_text = with_once(base, text=P.utf8_text(F.col("payload")))
+    parsed = with_once(with_text, doc=F.when(F.col("kind") == STATE, P.strict_json(F.col("text"))))
     if routed_only:
         outcome = (
             F.when((F.col("kind") == STATE) & F.col("doc").isNull(), F.lit(INVALID_JSON))
