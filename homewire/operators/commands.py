@@ -139,3 +139,25 @@ def command_confirmation(
         ((reply["t"] - F.col("_t")) / F.lit(1e6)).cast("double").alias("reply_seconds"),
         F.coalesce(reply["state"] == F.col("requested"), F.lit(False)).alias("confirmed"),
     )
+
+
+def command_reply_stats(confirmations: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per device: how reliably its commands are executed.
+
+    From ``command_confirmation`` rows: commands sent, confirmed (the device reported the
+    requested state in time), contradicted (it reported the other state) and unanswered, and
+    the median and 95th percentile of the reply delay of confirmed commands (approximate,
+    rank error at most n / accuracy).  A partial aggregate per device."""
+    confirmed = F.col("confirmed")
+    delay = F.when(confirmed, F.col("reply_seconds"))
+    q = F.percentile_approx(delay, [0.5, 0.95], accuracy)
+    return confirmations.groupBy("device").agg(
+        F.count("*").alias("n_commands"),
+        F.count_if(confirmed).alias("n_confirmed"),
+        F.count_if(F.col("reply_seq").isNotNull() & ~confirmed).alias("n_contradicted"),
+        F.count_if(F.col("reply_seq").isNull()).alias("n_unanswered"),
+        q.alias("_q"),
+    ).select(
+        "device", "n_commands", "n_confirmed", "n_contradicted", "n_unanswered",
+        F.col("_q")[0].alias("p50_reply_seconds"), F.col("_q")[1].alias("p95_reply_seconds"),
+    )

@@ -163,6 +163,10 @@ def command_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.command_confirmation(S.requests_in(spark, data_dir), counted)
 
 
+def command_reply_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.command_reply_stats(command_confirmation(spark, data_dir))
+
+
 # Device table.
 
 def device_table(spark: SparkSession, data_dir: str) -> DataFrame:

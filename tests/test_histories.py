@@ -242,3 +242,24 @@ def test_counted_from_event_table(spark, folder):
     direct = {tuple(r) for r in D.counted_events(m).collect()}
     via_table = {tuple(r) for r in D.counted_from_events(D.decode_events(m)).collect()}
     assert direct == via_table
+
+
+def test_command_reply_stats(spark, folder):
+    conf = C.command_confirmation(S.requests_in(spark, folder), _ucounted(spark, folder))
+    rows = conf.collect()
+    by = defaultdict(list)
+    for r in rows:
+        by[r.device].append(r)
+    got = {r.device: r for r in C.command_reply_stats(conf).collect()}
+    assert set(got) == set(by)
+    for d, rs in by.items():
+        g = got[d]
+        assert g.n_commands == len(rs)
+        assert g.n_confirmed == sum(r.confirmed for r in rs)
+        assert g.n_contradicted == sum(r.reply_seq is not None and not r.confirmed for r in rs)
+        assert g.n_unanswered == sum(r.reply_seq is None for r in rs)
+        delays = sorted(r.reply_seconds for r in rs if r.confirmed)
+        if delays:
+            assert g.p50_reply_seconds in delays and g.p95_reply_seconds in delays
+        else:
+            assert g.p50_reply_seconds is None
