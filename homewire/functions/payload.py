@@ -68,11 +68,6 @@ def top_level_string(doc: Column, key: str) -> Column:
     )
 
 
-def state_string(doc: Column) -> Column:
-    """The top-level 'state' of an object document when it is a JSON string, else NULL."""
-    return top_level_string(doc, "state")
-
-
 def switch_flag(doc: Column) -> Column:
     """True only when the top-level 'state' is the string "ON"; false otherwise, never NULL."""
     return F.try_variant_get(doc, "$.state", "string").eqNullSafe("ON")

@@ -26,9 +26,6 @@ UNSUPPORTED_SUBTOPIC = "unsupported_subtopic"
 INVALID_JSON = "invalid_json"
 INVALID_UTF8 = "invalid_utf8"
 
-EVENT_COLUMNS = ["seq", "ts", "topic", "kind", "device", "is_on", "raw", "online"]
-
-
 def _route(topic: Column) -> tuple[Column, Column, Column]:
     """(under_gateway, device, kind) of a topic; kind is NULL when the topic routes nowhere.
 
