@@ -105,10 +105,12 @@ def test_command_stream_equals_outbox(spark, odd_dir, split_odd, tmp_path):
 
 
 def test_counts_and_status_streams_equal_batch(spark, odd_dir, split_odd, tmp_path):
-    folder, parts = split_odd["mqtt_messages"]
-    _arrive(folder, parts, 3)
+    folder = str(tmp_path / "arrivals")
+    parts = split_odd["mqtt_messages"][1]
     store, ckpt = str(tmp_path / "counts"), str(tmp_path / "cc")
-    J.event_counts_stream(spark, folder, store, ckpt, max_files_per_trigger=1).awaitTermination()
+    for upto in (1, 3):
+        _arrive(folder, parts, upto)
+        J.event_counts_stream(spark, folder, store, ckpt, max_files_per_trigger=1).awaitTermination()
     messages = S.messages_in(spark, odd_dir)
     events = one_per_seq(D.decode_events(subscription_filter(messages))).where(F.col("ts").isNotNull())
     want = events.groupBy("device", "kind", F.window("ts", "5 minutes").start.alias("window_start")).agg(
