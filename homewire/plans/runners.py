@@ -405,18 +405,17 @@ def command_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
-    out, ckpt = _stream_dirs(spark, "device_status_stream")
-    stream.device_status_stream(
-        spark, _devices(spark, data_dir), S.table_path(data_dir, "mqtt_messages"), out, ckpt
-    ).awaitTermination()
-    return stream.read_store(spark, out)
+    base = new_output_dir(spark, "device_status_stream")
+    updates, ckpt = os.path.join(base, "updates"), os.path.join(base, "checkpoint")
+    stream.device_status_stream(spark, S.table_path(data_dir, "mqtt_messages"), updates, ckpt).awaitTermination()
+    return stream.device_status_table(spark, _devices(spark, data_dir), updates, os.path.join(base, "table"))
 
 
 def event_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     out, ckpt = _stream_dirs(spark, "event_counts_stream")
     stream.event_counts_stream(spark, S.table_path(data_dir, "mqtt_messages"), out, ckpt).awaitTermination()
-    return stream.read_store(spark, out)
+    return stream.read_event_counts(spark, out)
 
 
 def event_counts_watermarked_stream(spark: SparkSession, data_dir: str) -> DataFrame:

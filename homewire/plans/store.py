@@ -50,3 +50,9 @@ def commit(df: DataFrame, root: str, n: int) -> str:
     path = version_path(root, n)
     df.write.mode("overwrite").parquet(path)
     return path
+
+
+def has_files(spark: SparkSession, root: str) -> bool:
+    """Whether ``root`` exists and holds anything."""
+    fs, p, _ = _fs(spark, root)
+    return fs.exists(p) and len(fs.listStatus(p)) > 0

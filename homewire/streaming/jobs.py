@@ -3,7 +3,9 @@
 Every job reads its source folder as a file stream with the declared schema, keeps its
 progress (and any state) in a checkpoint folder, and writes with exactly-once semantics:
 either Spark's file sink, whose commit log ignores a replayed batch, or a ``foreachBatch``
-writer that replaces the output of its own batch id.  Stopping a job and starting it again on
+writer that replaces the output of its own batch id.  Aggregating jobs run in update mode
+and append only the keys a batch changed to an update log, so a micro-batch costs what it
+changed, not the size of the table.  Stopping a job and starting it again on
 the same checkpoint therefore loses nothing and repeats nothing.
 
 Replays of a seq are dropped with streaming deduplication.  Its state holds one key per seq
@@ -96,64 +98,84 @@ def read_outbox(spark: SparkSession, outbox: str) -> DataFrame:
     return spark.read.parquet(outbox).select(*schemas.COMMANDS.fieldNames())
 
 
+def _update_log(root: str):
+    """A foreachBatch writer that appends a micro-batch's changed rows to ``root/batch=<id>``.
+
+    Each batch writes only the keys it changed, so a batch costs O(changes) rather than a
+    rewrite of the whole table; a replayed batch overwrites its own folder."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch={batch_id}")
+
+    return write
+
+
+def read_updates(spark: SparkSession, root: str, schema: str, keys: list[str], order: str) -> DataFrame:
+    """The newest row per key in an update log written by ``_update_log``: the one with the
+    largest ``order`` value.  A partial aggregate per key; empty when nothing was written."""
+    full = f"{schema}, batch bigint"
+    if not store.has_files(spark, root):
+        return spark.createDataFrame([], schema)
+    u = spark.read.schema(full).parquet(root)
+    values = [c.split()[0] for c in schema.split(",") if c.split()[0] not in keys]
+    latest = u.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(order)).alias("_l"))
+    return latest.select(*keys, *[F.col("_l")[v].alias(v) for v in values])
+
+
+STATUS_UPDATES = "device string, seq bigint, state string"
+
+
 def device_status_stream(
-    spark: SparkSession, devices: DataFrame, source: str, store_root: str, checkpoint: str,
+    spark: SparkSession, source: str, updates: str, checkpoint: str,
     available_now: bool = True, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Maintain each device's latest explicit status as messages arrive.
 
     A streaming aggregate keeps, per device, the explicit ON/OFF report with the highest seq
-    (state on the checkpoint); each micro-batch merges the devices it changed into the stored
-    device table as a new version.  A late report with a lower seq never wins, because the
-    aggregate and the merge both compare seq.
+    (state on the checkpoint), so a late report with a lower seq never wins.  Each micro-batch
+    appends the devices it changed to the update log ``updates``; ``device_status_table``
+    applies the log to the registry.
     """
-    if not store.versions(spark, store_root):
-        store.commit(V.initial_status(devices), store_root, 0)
     msgs = _reader(spark, schemas.MESSAGES, source, max_files_per_trigger)
     latest = D.counted_events(msgs).groupBy("device").agg(F.max(F.struct("seq", "state")).alias("_l"))
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        stored = spark.read.schema(schemas.DEVICE_STATUS).parquet(store.version_path(store_root, batch_id))
-        counted = batch.select("device", F.col("_l.seq").alias("seq"), F.col("_l.state").alias("state"))
-        store.commit(V.merge_status(stored, counted), store_root, batch_id + 1)
-
-    w = latest.writeStream.outputMode("update").foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
+    rows = latest.select("device", F.col("_l.seq").alias("seq"), F.col("_l.state").alias("state"))
+    w = rows.writeStream.outputMode("update").foreachBatch(_update_log(updates)).option("checkpointLocation", checkpoint)
     return _start(w, available_now)
 
 
-def read_store(spark: SparkSession, store_root: str) -> DataFrame:
-    """The newest committed version of a stored table."""
-    vs = store.versions(spark, store_root)
-    return spark.read.parquet(store.version_path(store_root, vs[-1]))
+def device_status_table(spark: SparkSession, devices: DataFrame, updates: str, out_dir: str) -> DataFrame:
+    """Write the device table brought up to date by a status update log, and read it back."""
+    latest = read_updates(spark, updates, STATUS_UPDATES, ["device"], "seq")
+    table = V.merge_status(V.initial_status(devices), latest)
+    table.write.mode("overwrite").parquet(out_dir)
+    return spark.read.schema(schemas.DEVICE_STATUS).parquet(out_dir)
 
 
 COUNT_SCHEMA = "device string, kind string, window_start timestamp, n_events bigint, n_on bigint"
+COUNT_KEYS = ["device", "kind", "window_start"]
 
 
 def event_counts_stream(
-    spark: SparkSession, source: str, store_root: str, checkpoint: str,
+    spark: SparkSession, source: str, updates: str, checkpoint: str,
     available_now: bool = True, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Count decoded events per device, kind and five-minute window of publish time.
 
-    No watermark: late events update their window whenever they arrive.  Each micro-batch
-    merges the windows it changed into the stored count table as a new version.
+    No watermark: late events update their window whenever they arrive.  The aggregate runs
+    in update mode, so each micro-batch emits the new totals of the windows it changed and
+    appends them to the update log ``updates``; ``read_event_counts`` gives the current table.
     """
-    if not store.versions(spark, store_root):
-        store.commit(spark.createDataFrame([], COUNT_SCHEMA), store_root, 0)
     events = decoded_stream(spark, source, max_files_per_trigger).where(F.col("ts").isNotNull())
     counts = events.groupBy(
         "device", "kind", F.window("ts", "5 minutes").start.alias("window_start")
     ).agg(F.count("*").alias("n_events"), F.count_if(F.col("is_on")).alias("n_on"))
-    keys = ["device", "kind", "window_start"]
+    w = counts.writeStream.outputMode("update").foreachBatch(_update_log(updates)).option("checkpointLocation", checkpoint)
+    return _start(w, available_now)
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        stored = spark.read.schema(COUNT_SCHEMA).parquet(store.version_path(store_root, batch_id))
-        kept = stored.join(batch.select(*keys), on=keys, how="left_anti")
-        store.commit(kept.unionByName(batch.select(*stored.columns)), store_root, batch_id + 1)
 
-    w = counts.writeStream.outputMode("update").foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
-    return _start(w, available_now)
+def read_event_counts(spark: SparkSession, updates: str) -> DataFrame:
+    """Current counts per device, kind and window: each key's totals from its newest batch."""
+    return read_updates(spark, updates, COUNT_SCHEMA, COUNT_KEYS, "batch")
 
 
 def event_counts_watermarked_stream(

@@ -37,17 +37,18 @@ def test_restart_scenario(spark, tmp_path):
         dict(seq=3, ts=None, topic="zigbee2mqtt/b", payload=b'{"state":"ON"}'),
     ])
     J.event_stream(spark, src, out, ckpt).awaitTermination()
-    J.device_status_stream(spark, devices, src, store, sckpt).awaitTermination()
+    J.device_status_stream(spark, src, store, sckpt).awaitTermination()
     _write(src, "f2.parquet", [
         dict(seq=1, ts=None, topic="zigbee2mqtt/a", payload=b'{"state":"OFF"}'),
         dict(seq=4, ts=None, topic="zigbee2mqtt/b", payload=b'{"state":"OFF"}'),
         dict(seq=5, ts=None, topic="zigbee2mqtt/a", payload=b'{"temperature":21}'),
     ])
     J.event_stream(spark, src, out, ckpt).awaitTermination()
-    J.device_status_stream(spark, devices, src, store, sckpt).awaitTermination()
+    J.device_status_stream(spark, src, store, sckpt).awaitTermination()
     events = spark.read.schema(schemas.EVENTS).parquet(out)
     assert sorted(r.seq for r in events.collect()) == [1, 2, 3, 4, 5]
-    status = {r.id: (r.status, r.last_seq) for r in J.read_store(spark, store).collect()}
+    table = J.device_status_table(spark, devices, store, str(tmp_path / "table"))
+    status = {r.id: (r.status, r.last_seq) for r in table.collect()}
     assert status == {"a": ("ON", 2), "b": ("OFF", 4)}
 
 
@@ -116,10 +117,11 @@ def test_counts_and_status_streams_equal_batch(spark, odd_dir, split_odd, tmp_pa
     want = events.groupBy("device", "kind", F.window("ts", "5 minutes").start.alias("window_start")).agg(
         F.count("*").alias("n_events"), F.count_if("is_on").alias("n_on"))
     cols = ["device", "kind", "window_start", "n_events", "n_on"]
-    assert _rows(J.read_store(spark, store), cols) == _rows(want, cols)
+    assert _rows(J.read_event_counts(spark, store), cols) == _rows(want, cols)
     devices = V.device_table(S.records_in(spark, odd_dir))
     sstore, sckpt = str(tmp_path / "status"), str(tmp_path / "sc")
-    J.device_status_stream(spark, devices, folder, sstore, sckpt, max_files_per_trigger=1).awaitTermination()
+    J.device_status_stream(spark, folder, sstore, sckpt, max_files_per_trigger=1).awaitTermination()
     want_status = V.device_status(devices, D.counted_events(messages))
     scols = ["id", "name", "status", "last_seq"]
-    assert _rows(J.read_store(spark, sstore), scols) == _rows(want_status, scols)
+    table = J.device_status_table(spark, devices, sstore, str(tmp_path / "table"))
+    assert _rows(table, scols) == _rows(want_status, scols)
