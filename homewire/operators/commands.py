@@ -50,10 +50,10 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return valid_requests(one_per_seq(requests))
 
 
-def toggle_bursts(requests: DataFrame, gap_seconds: float = 10.0, width: int | None = None) -> DataFrame:
+def toggle_bursts(requests: DataFrame, gap_seconds: float = 10.0, width: O.Bucketing | None = None) -> DataFrame:
     """Requests that reverse the previous request of the same device within ``gap_seconds``."""
     r = distinct_requests(requests).select("seq", "ts", "device", "is_on")
-    w = width or O.bucket_width(requests, "seq")
+    w = width or O.buckets(requests, "seq")
     p = O.previous_values(r, ["device"], [F.col("seq")], ["seq", "ts", "is_on"], w)
     secs = (F.unix_micros("ts") - F.unix_micros("prev_ts")) / F.lit(1e6)
     return p.where(
@@ -93,7 +93,7 @@ def commands_per_device_day(requests: DataFrame) -> DataFrame:
 
 
 def command_confirmation(
-    requests: DataFrame, counted: DataFrame, window_seconds: float = 60.0, width: int | None = None
+    requests: DataFrame, counted: DataFrame, window_seconds: float = 60.0, width: O.Bucketing | None = None
 ) -> DataFrame:
     """For each command, the first explicit ON/OFF report of its device published within
     ``window_seconds`` after the request, and whether it confirms the requested state.
@@ -124,7 +124,7 @@ def command_confirmation(
             F.struct(F.unix_micros("ts").alias("t"), F.col("seq").alias("seq"), F.col("state").alias("state")).alias("_ev"),
         )
     )
-    w = width or O.bucket_width(both, "_t")
+    w = width or O.buckets(both, "_t")
     filled = O.fill_forward(
         both, ["device"], [F.col("_t"), F.col("_rank"), F.col("seq")], "_ev", "_next", w, descending=True
     ).where(F.col("_rank") == 0)

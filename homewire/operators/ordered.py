@@ -13,22 +13,54 @@ ranges, and the window runs per (key, bucket):
    in from the buckets before it (any number of empty buckets back).
 3. A join on (key, bucket) fills the first row of every bucket from the carried value.
 
-The bucket width comes from cheap min/max/count statistics of the order column so that a
-bucket holds about ``target_rows`` rows of all keys together; the result does not depend on
-the width, which tests exercise by using tiny widths.
+Buckets are equal-depth: split points are approximate quantiles of the order column, so a
+bucket holds about ``target_rows`` rows of all keys together even when a burst packs a large
+share of all rows into a narrow range of seq values.  The result does not depend on the
+bucketing, which tests exercise with tiny and fixed-width buckets.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_TARGET_ROWS = 1 << 20
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """Equal-depth buckets of an order column: strictly increasing split points."""
+
+    splits: tuple[float, ...]
+
+
+# How an order column is cut: equal-depth Buckets, or a fixed width of the column's values.
+Bucketing = "int | Buckets"
+
+
+def buckets(df: DataFrame, order_col: str | Column, target_rows: int = DEFAULT_TARGET_ROWS) -> Buckets:
+    """Split points giving about ``target_rows`` rows per bucket, from approximate quantiles.
+
+    Pass the narrowest DataFrame whose order column covers the rows (typically the message
+    scan's seq column).  One aggregation pass builds a mergeable quantile sketch; only the
+    split points, one per bucket, reach the driver.
+    """
+    c = F.col(order_col) if isinstance(order_col, str) else order_col
+    d = df.select(c.cast("double").alias("_q")).where(F.col("_q").isNotNull())
+    n = d.count()
+    k = math.ceil(n / target_rows) if n else 0
+    if k <= 1:
+        return Buckets(())
+    probs = [i / k for i in range(1, k)]
+    points = d.approxQuantile("_q", probs, min(0.01, 0.25 / k))
+    return Buckets(tuple(sorted(set(points))))
+
+
 def bucket_width(df: DataFrame, order_col: str | Column, target_rows: int = DEFAULT_TARGET_ROWS) -> int:
     """Order-range width that gives about ``target_rows`` rows per bucket.
 
@@ -43,16 +75,30 @@ def bucket_width(df: DataFrame, order_col: str | Column, target_rows: int = DEFA
     return max(1, math.ceil(span * target_rows / row.n))
 
 
-def _prepare(df: DataFrame, keys: Sequence[str], order: Sequence[Column], width: int, descending: bool) -> tuple[DataFrame, list[str]]:
-    # Keys and the bucketed order column must be non-NULL.  Stating that as a filter also
-    # lets both uses of the windowed rows below share one plan, so Spark reuses its shuffle.
+def _prepare(df: DataFrame, keys: Sequence[str], order: Sequence[Column], width: Bucketing, descending: bool) -> tuple[DataFrame, list[str]]:
+    # ``width`` is either Buckets (equal-depth split points) or a fixed width of the first
+    # order column.  Keys and the bucket must be non-NULL; stating that as a filter also lets
+    # both uses of the windowed rows share one plan.
     names = []
     out = df
     for i, o in enumerate(order):
         name = f"_o{i}"
         out = out.withColumn(name, -o if descending else o)
         names.append(name)
-    out = out.withColumn("_bkt", F.floor(F.col(names[0]) / F.lit(width)).cast("long"))
+    first = order[0]
+    if isinstance(width, Buckets):
+        if width.splits:
+            splits = [-math.inf, *width.splits, math.inf]
+            out = Bucketizer(splits=splits, inputCol="_bkt_in", outputCol="_bkt_d").transform(
+                out.withColumn("_bkt_in", first.cast("double"))
+            )
+            out = out.withColumn("_bkt", F.col("_bkt_d").cast("long")).drop("_bkt_in", "_bkt_d")
+        else:
+            out = out.withColumn("_bkt", F.when(first.isNotNull(), F.lit(0)).cast("long"))
+    else:
+        out = out.withColumn("_bkt", F.floor(first / F.lit(width)).cast("long"))
+    if descending:
+        out = out.withColumn("_bkt", -F.col("_bkt"))
     cond = F.col("_bkt").isNotNull()
     for k in keys:
         cond = cond & F.col(k).isNotNull()
@@ -85,7 +131,7 @@ def previous_values(
     keys: Sequence[str],
     order: Sequence[Column],
     cols: Sequence[str],
-    width: int,
+    width: Bucketing,
     prefix: str = "prev_",
     descending: bool = False,
 ) -> DataFrame:
@@ -112,7 +158,7 @@ def fill_forward(
     order: Sequence[Column],
     col: str,
     out_col: str,
-    width: int,
+    width: Bucketing,
     descending: bool = False,
 ) -> DataFrame:
     """Add ``out_col``: the last non-NULL value of ``col`` at or before each row within
@@ -134,7 +180,7 @@ def running_max_before(
     order: Sequence[Column],
     col: str,
     out_col: str,
-    width: int,
+    width: Bucketing,
 ) -> DataFrame:
     """Add ``out_col``: the largest ``col`` among rows strictly before each row (NULL for the
     first), within ``keys`` by ``order``.  Keys must not be NULL."""
@@ -155,7 +201,7 @@ def runs(
     keys: Sequence[str],
     order_col: str,
     value_col: str,
-    width: int,
+    width: Bucketing,
 ) -> DataFrame:
     """Group maximal consecutive rows (by ``order_col`` within ``keys``) with equal
     ``value_col`` (NULL-safe) into runs.

@@ -102,12 +102,12 @@ def reading_outliers(readings: DataFrame, stats: DataFrame, k: float = 4.0, max_
     )
 
 
-def energy_daily_use(readings: DataFrame, width: int) -> DataFrame:
+def energy_daily_use(readings: DataFrame, width: O.Bucketing) -> DataFrame:
     """Daily use per metering device from its cumulative 'energy' counter.
 
     Readings of a device are ordered by ts then seq; each step adds max(next - previous, 0) to
-    the UTC day of the later reading (a drop is a counter reset).  ``width`` is the bucket
-    width in microseconds of publish time.
+    the UTC day of the later reading (a drop is a counter reset).  ``width`` buckets publish
+    time in microseconds (``ordered.buckets`` over ``unix_micros(ts)``).
     """
     e = readings.where((F.col("field") == "energy") & F.col("ts").isNotNull()).select("device", "seq", "ts", "value")
     p = O.previous_values(e, ["device"], [F.unix_micros("ts"), F.col("seq")], ["value"], width)

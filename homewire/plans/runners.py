@@ -34,9 +34,9 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.messages_in(spark, data_dir)
 
 
-def _width(spark: SparkSession, data_dir: str) -> int:
-    """Bucket width of seq for ordered reports, from the message scan's seq column."""
-    return O.bucket_width(_messages(spark, data_dir).select("seq"), "seq")
+def _width(spark: SparkSession, data_dir: str) -> O.Buckets:
+    """Equal-depth buckets of seq for ordered reports, from the message scan's seq column."""
+    return O.buckets(_messages(spark, data_dir).select("seq"), "seq")
 
 
 def _devices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,7 +297,7 @@ def reading_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def energy_daily_use(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     r = materialize(_readings(spark, data_dir).where(F.col("field") == "energy"), "energy_readings")
-    w = O.bucket_width(_messages(spark, data_dir).select(F.unix_micros("ts").alias("t")), "t")
+    w = O.buckets(_messages(spark, data_dir).select(F.unix_micros("ts").alias("t")), "t")
     return R.energy_daily_use(r, w)
 
 

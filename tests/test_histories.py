@@ -38,7 +38,7 @@ def folder(odd_dir):
 
 @pytest.fixture(scope="module")
 def width(spark, folder):
-    return O.bucket_width(S.messages_in(spark, folder), "seq", target_rows=50)
+    return O.buckets(S.messages_in(spark, folder), "seq", target_rows=50)
 
 
 @pytest.fixture(scope="module")
@@ -231,7 +231,7 @@ def test_toggle_bursts_with_wide_gap(spark, folder):
             if secs <= 3600:
                 want.add((q["seq"], q["device"], p["seq"], round(secs, 6)))
         prev[q["device"]] = q
-    w = O.bucket_width(S.requests_in(spark, folder), "seq", target_rows=20)
+    w = O.buckets(S.requests_in(spark, folder), "seq", target_rows=20)
     got = {(r.seq, r.device, r.prev_seq, round(r.seconds, 6))
            for r in C.toggle_bursts(S.requests_in(spark, folder), gap_seconds=3600, width=w).collect()}
     assert got == want and want

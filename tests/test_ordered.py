@@ -63,3 +63,22 @@ def test_runs_match_scan(spark, data, width):
             want.append((*r, runs[i + 1][1] if i + 1 < len(runs) else None))
     got = O.runs(df, ["k"], "s", "v", width).select("k", "start", "v", "n_rows", "end").collect()
     assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+
+
+def test_equal_depth_buckets_split_a_dense_burst(spark):
+    # A third of the rows arrive in a burst of consecutive seq values; the rest are spread
+    # out.  Fixed-width buckets would put the whole burst in one bucket.
+    spread = [(("k%d" % (i % 3)), i * 1_000_000) for i in range(600)]
+    burst = [("hot", 300_000_000 + i) for i in range(300)]
+    df = spark.createDataFrame(spread + burst, "k string, s long")
+    b = O.buckets(df, "s", target_rows=50)
+    sizes = [r["count"] for r in O._prepare(df, ["k"], [F.col("s")], b, False)[0].groupBy("_bkt").count().collect()]
+    assert max(sizes) <= 100
+    fixed = O.bucket_width(df, "s", target_rows=50)
+    fixed_sizes = [r["count"] for r in O._prepare(df, ["k"], [F.col("s")], fixed, False)[0].groupBy("_bkt").count().collect()]
+    assert max(fixed_sizes) >= 300
+    got = O.previous_values(df, ["k"], [F.col("s")], ["s"], b, prefix="p_").collect()
+    last = {}
+    for r in sorted(got, key=lambda r: r.s):
+        assert r.p_s == last.get(r.k)
+        last[r.k] = r.s

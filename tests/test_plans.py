@@ -46,7 +46,7 @@ def test_replays_collapse_in_hash_aggregates(messages):
 
 def test_ordered_windows_are_split_by_bucket(messages):
     counted = one_per_seq(D.counted_events(messages))
-    plan = _plan(H.state_transitions(counted, O.bucket_width(messages, "seq", target_rows=100)))
+    plan = _plan(H.state_transitions(counted, O.buckets(messages, "seq", target_rows=100)))
     windows = [line for line in plan.split("\n") if "Window [" in line]
     assert windows
     per_device = [w for w in windows if "partitionBy" in w or "windowspecdefinition(device" in w]
