@@ -40,7 +40,7 @@ class Buckets:
 
 
 # How an order column is cut: equal-depth Buckets, or a fixed width of the column's values.
-Bucketing = "int | Buckets"
+Bucketing = int | Buckets
 
 
 def buckets(df: DataFrame, order_col: str | Column, target_rows: int = DEFAULT_TARGET_ROWS) -> Buckets:
@@ -62,10 +62,9 @@ def buckets(df: DataFrame, order_col: str | Column, target_rows: int = DEFAULT_T
 
 
 def bucket_width(df: DataFrame, order_col: str | Column, target_rows: int = DEFAULT_TARGET_ROWS) -> int:
-    """Order-range width that gives about ``target_rows`` rows per bucket.
-
-    Pass the narrowest DataFrame whose order column covers the rows (typically the message
-    scan's seq column): only min, max and count of that one column are computed.
+    """A fixed order-range width giving about ``target_rows`` rows per bucket when the order
+    values are evenly spread (``buckets`` also handles bursts).  Only min, max and count of the
+    one column are computed.
     """
     c = F.col(order_col) if isinstance(order_col, str) else order_col
     row = df.agg(F.min(c).alias("lo"), F.max(c).alias("hi"), F.count(c).alias("n")).first()
