@@ -110,18 +110,50 @@ def _update_log(root: str):
     return write
 
 
+def _base_root(root: str) -> str:
+    return root.rstrip("/") + "_compacted"
+
+
 def read_updates(spark: SparkSession, root: str, schema: str, keys: list[str], order: str) -> DataFrame:
     """The newest row per key in an update log written by ``_update_log``: the one with the
-    largest ``order`` value.  A partial aggregate per key; empty when nothing was written."""
+    largest ``order`` value (``batch`` orders by batch id).  Reads the newest compacted base,
+    if any, plus only the batches after it (a partition filter on batch); a partial aggregate
+    per key.  Empty when nothing was written."""
     full = f"{schema}, batch bigint"
-    if not store.has_files(spark, root):
-        return spark.createDataFrame([], schema)
-    u = spark.read.schema(full).parquet(root)
-    values = [c.split()[0] for c in schema.split(",") if c.split()[0] not in keys]
+    parts = []
+    base_root = _base_root(root)
+    base_versions = store.versions(spark, base_root)
+    upto = -1
+    if base_versions:
+        upto = base_versions[-1]
+        parts.append(spark.read.schema(full).parquet(store.version_path(base_root, upto)))
+    if store.has_files(spark, root):
+        parts.append(spark.read.schema(full).parquet(root).where(F.col("batch") > F.lit(upto)))
+    if not parts:
+        return spark.createDataFrame([], full)
+    u = parts[0]
+    for p in parts[1:]:
+        u = u.unionByName(p)
+    values = [c.split()[0] for c in full.split(",") if c.split()[0] not in keys]
     latest = u.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(order)).alias("_l"))
     return latest.select(*keys, *[F.col("_l")[v].alias(v) for v in values])
 
 
+def compact_updates(spark: SparkSession, root: str, schema: str, keys: list[str], order: str) -> int | None:
+    """Fold an update log into a compacted base holding the newest row per key, written as a
+    new version named after the last batch it includes.  Later reads then touch the base and
+    newer batches only.  Returns that batch id, or None when there is nothing to fold."""
+    if not store.has_files(spark, root):
+        return None
+    newest = spark.read.schema(f"{schema}, batch bigint").parquet(root).select(F.max("batch")).first()[0]
+    if newest is None:
+        return None
+    current = read_updates(spark, root, schema, keys, order)
+    bounded = current.where(F.col("batch") <= F.lit(newest))
+    store.commit(bounded, _base_root(root), int(newest))
+    return int(newest)
+
+
 STATUS_UPDATES = "device string, seq bigint, state string"
 
 
@@ -145,7 +177,7 @@ def device_status_stream(
 
 def device_status_table(spark: SparkSession, devices: DataFrame, updates: str, out_dir: str) -> DataFrame:
     """Write the device table brought up to date by a status update log, and read it back."""
-    latest = read_updates(spark, updates, STATUS_UPDATES, ["device"], "seq")
+    latest = read_updates(spark, updates, STATUS_UPDATES, ["device"], "seq").drop("batch")
     table = V.merge_status(V.initial_status(devices), latest)
     table.write.mode("overwrite").parquet(out_dir)
     return spark.read.schema(schemas.DEVICE_STATUS).parquet(out_dir)
@@ -175,7 +207,12 @@ def event_counts_stream(
 
 def read_event_counts(spark: SparkSession, updates: str) -> DataFrame:
     """Current counts per device, kind and window: each key's totals from its newest batch."""
-    return read_updates(spark, updates, COUNT_SCHEMA, COUNT_KEYS, "batch")
+    return read_updates(spark, updates, COUNT_SCHEMA, COUNT_KEYS, "batch").drop("batch")
+
+
+def compact_event_counts(spark: SparkSession, updates: str) -> int | None:
+    """Fold the count update log into a compacted base (see ``compact_updates``)."""
+    return compact_updates(spark, updates, COUNT_SCHEMA, COUNT_KEYS, "batch")
 
 
 def event_counts_watermarked_stream(

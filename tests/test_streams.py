@@ -125,3 +125,23 @@ def test_counts_and_status_streams_equal_batch(spark, odd_dir, split_odd, tmp_pa
     scols = ["id", "name", "status", "last_seq"]
     table = J.device_status_table(spark, devices, sstore, str(tmp_path / "table"))
     assert _rows(table, scols) == _rows(want_status, scols)
+
+
+def test_compacted_counts_equal_uncompacted(spark, odd_dir, split_odd, tmp_path):
+    folder = str(tmp_path / "arrivals")
+    parts = split_odd["mqtt_messages"][1]
+    store, ckpt = str(tmp_path / "counts"), str(tmp_path / "cc")
+    cols = ["device", "kind", "window_start", "n_events", "n_on"]
+    _arrive(folder, parts, 1)
+    J.event_counts_stream(spark, folder, store, ckpt).awaitTermination()
+    assert J.compact_event_counts(spark, store) is not None
+    _arrive(folder, parts, 3)
+    J.event_counts_stream(spark, folder, store, ckpt, max_files_per_trigger=1).awaitTermination()
+    before = _rows(J.read_event_counts(spark, store), cols)
+    J.compact_event_counts(spark, store)
+    assert _rows(J.read_event_counts(spark, store), cols) == before
+    messages = S.messages_in(spark, odd_dir)
+    events = one_per_seq(D.decode_events(subscription_filter(messages))).where(F.col("ts").isNotNull())
+    want = events.groupBy("device", "kind", F.window("ts", "5 minutes").start.alias("window_start")).agg(
+        F.count("*").alias("n_events"), F.count_if("is_on").alias("n_on"))
+    assert before == _rows(want, cols)
