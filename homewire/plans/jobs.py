@@ -58,7 +58,7 @@ def write_device_table(spark: SparkSession, records_path: str, out_dir: str) ->
 def quarantine_device_records(spark: SparkSession, records_path: str, out_dir: str) -> DataFrame:
     """Write device records that fail validation, with the reason, to a quarantine table."""
     V.device_record_rejects(S.device_records(spark, records_path)).write.mode("overwrite").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    return spark.read.schema("id string, name string, status string, reason string").parquet(out_dir)
 
 
 def quarantine_messages(spark: SparkSession, messages_path: str, out_dir: str) -> DataFrame:
@@ -66,7 +66,9 @@ def quarantine_messages(spark: SparkSession, messages_path: str, out_dir: str) -
     partitioned by reason; return the quarantine as seq, topic, reason, n_bytes."""
     rows = D.quarantine_rows(S.message_scan(spark, messages_path))
     rows.write.mode("overwrite").partitionBy("reason").parquet(out_dir)
-    q = spark.read.parquet(out_dir)
+    q = spark.read.schema(
+        "seq bigint, ts timestamp, topic string, payload binary, n_bytes int, reason string"
+    ).parquet(out_dir)
     return q.select("seq", "topic", "reason", F.col("n_bytes").cast("int").alias("n_bytes"))
 
 

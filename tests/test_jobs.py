@@ -86,3 +86,10 @@ def test_status_store_versions(spark, odd_dir, tmp_path):
     v1 = jobs.apply_status_batch(spark, root, S.messages_in(spark, odd_dir))
     assert v1.count() == v0.count()
     assert spark.read.schema(schemas.DEVICE_STATUS).parquet(root + "/v=00000001").count() == v1.count()
+
+
+def test_quarantine_of_clean_input_is_empty(spark, tmp_path):
+    src = str(tmp_path / "clean.parquet")
+    spark.createDataFrame([(1, None, "zigbee2mqtt/a", bytearray(b'{"state":"ON"}'))],
+                          "seq bigint, ts timestamp, topic string, payload binary").write.parquet(src)
+    assert jobs.quarantine_messages(spark, src, str(tmp_path / "q")).count() == 0
