@@ -66,3 +66,24 @@ def test_partitioning_does_not_change_results(spark, rows):
     many = sorted(map(tuple, event_log(_frame(spark, rows, 5)).collect()))
     assert one == many
     assert all(r[1] in (0, 1, 2) for r in one)
+
+
+TOKENS = ["{", "}", "[", "]", ",", ":", '"a"', '"state"', '"ON"', "1", "-2.5e3", "01", "true", "null",
+          "NaN", " ", "\n", "\t", "x", '"\\u00e9"', '"\\"', "{}", "[]", '{"a":1}', "[1,2]"]
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(texts=st.lists(st.lists(st.sampled_from(TOKENS), min_size=1, max_size=8).map("".join), min_size=20, max_size=60))
+def test_strict_json_matches_python(spark, texts):
+    from pyspark.sql import functions as F
+
+    from homewire.functions import payload as P
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.j for r in df.select("i", F.to_json(P.strict_json(F.col("t"))).alias("j")).collect()}
+    for i, t in enumerate(texts):
+        want = model.strict_json(t.encode())
+        if want is model.INVALID:
+            assert got[i] is None, t
+        else:
+            assert got[i] is not None and model.same_json(json.loads(got[i]), want), t
