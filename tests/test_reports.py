@@ -298,3 +298,16 @@ def test_status_merge_is_order_free_and_idempotent(spark, odd_dir, tmp_path):
     for batch in (halves[1], halves[0], halves[1], halves[0]):
         jobs.apply_status_batch(spark, root, batch)
     assert {tuple(r) for r in ST.read_latest(spark, root, schemas.DEVICE_STATUS).collect()} == want
+
+
+def test_reading_outliers_flags_injected_value(spark):
+    from homewire.operators import readings as R
+
+    # Made-up readings for the test: twenty ordinary values and one far outside them.
+    rows = [(i, None, "meter", "power", 100.0 + (i % 5)) for i in range(20)] + [(99, None, "meter", "power", 1000.0)]
+    readings = spark.createDataFrame(rows, "seq bigint, ts timestamp, device string, field string, value double")
+    out = R.reading_outliers(readings, R.device_reading_stats(readings), k=4.0).collect()
+    vals = [r[4] for r in rows]
+    mean, sd = statistics.fmean(vals), statistics.stdev(vals)
+    assert [(r.seq, r.field) for r in out] == [(99, "power")]
+    assert math.isclose(out[0].z, (1000.0 - mean) / sd, rel_tol=1e-9)
