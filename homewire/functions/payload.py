@@ -38,28 +38,38 @@ def unicode_trim(text: Column) -> Column:
     return F.btrim(text, F.lit(UNICODE_WHITESPACE))
 
 
-def strict_json(text: Column) -> Column:
-    """Parse text holding exactly one JSON value (RFC 8259) into a VARIANT, else NULL.
+# Root path of the document inside its parse wrapper (see ``strict_json_wrapped``).
+WRAPPED = "$[0]"
+
+
+def strict_json_wrapped(text: Column) -> Column:
+    """Parse text holding exactly one JSON value (RFC 8259) into a one-element VARIANT array
+    ``[document]``, else NULL.
 
     Spark's parser stops after the first complete value and ignores what follows, so the text
-    is parsed inside an array wrapper ``[text]`` and must give exactly one element.  The wrapper
-    can still be closed early by a stray ']' in the text (``V] junk``); only texts containing
-    ']' are therefore parsed a second time inside an object wrapper ``{"v":text}``, which such
-    a ']' cannot close.  No trailing text completes both wrappers.  The document is element 0
-    of the array, so a JSON ``null`` stays a non-NULL variant; empty or blank text gives an
-    empty array and is rejected.
+    is parsed inside an array wrapper ``[text]`` and must give exactly one element (blank text
+    gives none).  The wrapper can still be closed early by a stray ']' in the text
+    (``V] junk``); only texts containing ']' are therefore parsed a second time inside an
+    object wrapper ``{"v":text}``, which such a ']' cannot close.  No trailing text completes
+    both wrappers.  The document is kept inside the wrapper, at path ``$[0]``, so it is never
+    copied out; a JSON ``null`` stays a non-NULL value.
     """
     as_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    first = F.try_variant_get(as_array, "$[0]", "variant")
     second = F.try_variant_get(as_array, "$[1]", "variant")
+    blank = F.btrim(text, F.lit(" \t\r\n")) == ""
     as_member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
     return (
-        F.when(first.isNull() | second.isNotNull(), F.lit(None))
+        F.when(as_array.isNull() | blank | second.isNotNull(), F.lit(None))
         .when(text.contains("]") & as_member.isNull(), F.lit(None))
-        .otherwise(first)
+        .otherwise(as_array)
     )
 
 
+def strict_json(text: Column) -> Column:
+    """The document of ``strict_json_wrapped`` as a VARIANT of its own, else NULL."""
+    return F.try_variant_get(strict_json_wrapped(text), WRAPPED, "variant")
+
+
 def top_level_string(doc: Column, key: str) -> Column:
     """The string value of a top-level object key, NULL when missing or not a string."""
     value = F.try_variant_get(doc, "$." + key, "variant")
@@ -68,22 +78,23 @@ def top_level_string(doc: Column, key: str) -> Column:
     )
 
 
-def switch_flag(doc: Column) -> Column:
-    """True only when the top-level 'state' is the string "ON"; false otherwise, never NULL."""
-    return F.try_variant_get(doc, "$.state", "string").eqNullSafe("ON")
+def switch_flag(doc: Column, root: str = "$") -> Column:
+    """True only when the top-level 'state' is the string "ON"; false otherwise, never NULL.
+    ``root`` is the document's path (``WRAPPED`` for a wrapped document)."""
+    return F.try_variant_get(doc, root + ".state", "string").eqNullSafe("ON")
 
 
-def explicit_switch_state(doc: Column) -> Column:
+def explicit_switch_state(doc: Column, root: str = "$") -> Column:
     """'ON' or 'OFF' when the top-level 'state' is exactly that string, else NULL.  Only a JSON
     string can read as the text 'ON' or 'OFF' (objects read as JSON, booleans as true/false)."""
-    s = F.try_variant_get(doc, "$.state", "string")
+    s = F.try_variant_get(doc, root + ".state", "string")
     return F.when(s.isin("ON", "OFF"), s)
 
 
-def object_members(doc: Column) -> Column:
+def object_members(doc: Column, root: str = "$") -> Column:
     """The top-level members of an object document as MAP<STRING, VARIANT>; NULL for arrays and
     scalars.  A repeated key already holds its last value after parsing."""
-    return F.try_variant_get(doc, "$", "map<string,variant>")
+    return F.try_variant_get(doc, root, "map<string,variant>")
 
 
 def json_kind(value: Column) -> Column:
@@ -111,3 +122,9 @@ def canonical_json(doc: Column) -> Column:
     """Compact JSON text of a document with object keys in sorted order, so two documents are
     equal as JSON values exactly when their canonical texts are equal."""
     return F.to_json(doc)
+
+
+def unwrap_json(wrapped_text: Column) -> Column:
+    """The document's own text from the canonical text of ``[document]`` (a column, so the
+    serialisation is not repeated)."""
+    return F.substring(wrapped_text, F.lit(2), F.length(wrapped_text) - 2)

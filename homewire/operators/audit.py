@@ -11,19 +11,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homewire.functions import payload as P
+from homewire.functions.columns import with_once
 from homewire.operators.decode import AVAILABILITY, STATE, annotate
 
 
 def event_log(messages: DataFrame) -> DataFrame:
     """seq, line_no, line for every message, decodable or not."""
-    a = annotate(messages)
+    a = with_once(annotate(messages), _j=F.when(F.col("outcome") == STATE, P.canonical_json(F.col("doc"))))
     state = F.col("outcome") == STATE
     avail = F.col("outcome") == AVAILABILITY
     size = F.concat(F.lit("RAW "), F.col("topic"), F.lit(" ("), F.col("n_bytes").cast("string"), F.lit(" bytes)"))
-    second = F.when(state, F.concat(F.lit("RAW JSON: "), P.canonical_json(F.col("doc")))).when(
+    second = F.when(state, F.concat(F.lit("RAW JSON: "), P.unwrap_json(F.col("_j")))).when(
         avail, F.concat(F.lit("Device "), F.col("device"), F.lit(" is "), P.unicode_trim(F.col("text")))
     )
-    flag = F.when(P.switch_flag(F.col("doc")), F.lit("true")).otherwise(F.lit("false"))
+    flag = F.when(P.switch_flag(F.col("doc"), P.WRAPPED), F.lit("true")).otherwise(F.lit("false"))
     third = F.when(state, F.concat(F.lit("Device "), F.col("device"), F.lit(" state: "), flag))
     lines = F.array_compact(F.array(size, second, third))
     return a.select("seq", F.posexplode(lines).alias("line_no", "line")).select(

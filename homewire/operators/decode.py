@@ -56,7 +56,8 @@ def annotate(messages: DataFrame, routed_only: bool = False) -> DataFrame:
     """Every input row with its decode outcome, without dropping anything.
 
     Adds device, kind (route kind or NULL), text (payload as UTF-8 or NULL), doc (the state
-    document as VARIANT, NULL unless a valid state report), outcome ('state', 'availability' or
+    document as the only element of a VARIANT array, at path ``payload.WRAPPED``; NULL unless a
+    valid state report), outcome ('state', 'availability' or
     the reject reason) and n_bytes.  The payload is parsed exactly once per row
     (``with_once``), even though filters above test the parsed values.  ``routed_only`` first keeps only rows that route to a device event, a
     filter the Parquet scan can partly apply.
@@ -68,7 +69,7 @@ def annotate(messages: DataFrame, routed_only: bool = False) -> DataFrame:
         base = base.where(under & kind.isNotNull())
     base = base.withColumn("device", F.when(kind.isNotNull(), device)).withColumn("kind", kind)
     with_text = with_once(base, text=P.utf8_text(F.col("payload")))
-    parsed = with_once(with_text, doc=F.when(F.col("kind") == STATE, P.strict_json(F.col("text"))))
+    parsed = with_once(with_text, doc=F.when(F.col("kind") == STATE, P.strict_json_wrapped(F.col("text"))))
     if routed_only:
         outcome = (
             F.when((F.col("kind") == STATE) & F.col("doc").isNull(), F.lit(INVALID_JSON))
@@ -89,8 +90,9 @@ def annotate(messages: DataFrame, routed_only: bool = False) -> DataFrame:
 
 
 def documents(messages: DataFrame) -> DataFrame:
-    """Decoded events keeping the state document as VARIANT (column doc) and the availability
-    text (column online), for operators that look inside documents."""
+    """Decoded events keeping the state document (column doc, wrapped as ``[document]``; its
+    paths start at ``payload.WRAPPED``) and the availability text (column online), for
+    operators that look inside documents."""
     a = annotate(messages, routed_only=True)
     ok = ((F.col("kind") == STATE) & F.col("doc").isNotNull()) | (
         (F.col("kind") == AVAILABILITY) & F.col("text").isNotNull()
@@ -108,14 +110,15 @@ def documents(messages: DataFrame) -> DataFrame:
 
 def _event_projection(df: DataFrame) -> DataFrame:
     is_state = F.col("kind") == STATE
-    return df.select(
+    j = with_once(df, _j=F.when(is_state, P.canonical_json(F.col("doc"))))
+    return j.select(
         "seq",
         "ts",
         "topic",
         "kind",
         "device",
-        F.when(is_state, P.switch_flag(F.col("doc"))).alias("is_on"),
-        F.when(is_state, P.canonical_json(F.col("doc"))).alias("raw"),
+        F.when(is_state, P.switch_flag(F.col("doc"), P.WRAPPED)).alias("is_on"),
+        P.unwrap_json(F.col("_j")).alias("raw"),
         "online",
     )
 
@@ -124,7 +127,9 @@ def events_with_state(messages: DataFrame) -> DataFrame:
     """Decoded events (seq, ts, kind, device, online) plus state: the explicit 'ON'/'OFF' of a
     counted state report, NULL for other events.  One decode serves reports that need both."""
     d = documents(messages)
-    return d.select("seq", "ts", "kind", "device", "online", P.explicit_switch_state(F.col("doc")).alias("state"))
+    return d.select(
+        "seq", "ts", "kind", "device", "online", P.explicit_switch_state(F.col("doc"), P.WRAPPED).alias("state")
+    )
 
 
 def decode_events(messages: DataFrame) -> DataFrame:
@@ -135,14 +140,14 @@ def decode_events(messages: DataFrame) -> DataFrame:
 
 def state_events(messages: DataFrame) -> DataFrame:
     """State reports: device, is_on (top-level 'state' is exactly "ON") and raw JSON text."""
-    d = documents(messages).where(F.col("kind") == STATE)
+    d = with_once(documents(messages).where(F.col("kind") == STATE), _j=P.canonical_json(F.col("doc")))
     return d.select(
         "seq",
         "ts",
         "topic",
         "device",
-        P.switch_flag(F.col("doc")).alias("is_on"),
-        P.canonical_json(F.col("doc")).alias("raw"),
+        P.switch_flag(F.col("doc"), P.WRAPPED).alias("is_on"),
+        P.unwrap_json(F.col("_j")).alias("raw"),
     )
 
 
@@ -156,14 +161,14 @@ def availability_events(messages: DataFrame) -> DataFrame:
 
 
 def state_documents(messages: DataFrame) -> DataFrame:
-    """State reports with the parsed document: seq, ts, device, doc (VARIANT)."""
+    """State reports with the parsed document: seq, ts, device, doc (VARIANT ``[document]``)."""
     return documents(messages).where(F.col("kind") == STATE).select("seq", "ts", "device", "doc")
 
 
 def counted_events(messages: DataFrame) -> DataFrame:
     """State reports whose top-level 'state' is exactly the string "ON" or "OFF": seq, ts,
     device, state.  Only these may change a device's stored switch status."""
-    d = with_once(state_documents(messages), state=P.explicit_switch_state(F.col("doc")))
+    d = with_once(state_documents(messages), state=P.explicit_switch_state(F.col("doc"), P.WRAPPED))
     return d.where(F.col("state").isNotNull()).select("seq", "ts", "device", "state")
 
 

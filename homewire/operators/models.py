@@ -143,7 +143,7 @@ def key_profiles(docs: DataFrame, dims: int = 256) -> DataFrame:
     per-device list that builds the vector holds one entry per distinct token of the device,
     not per message.
     """
-    m = docs.select("seq", "device", F.explode_outer(P.object_members(F.col("doc"))).alias("key", "value"))
+    m = docs.select("seq", "device", F.explode_outer(P.object_members(F.col("doc"), P.WRAPPED)).alias("key", "value"))
     member_tokens = F.when(
         F.col("key").isNotNull(),
         F.array(F.col("key"), F.concat(F.col("key"), F.lit(":"), P.json_kind(F.col("value")))),

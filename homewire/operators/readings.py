@@ -18,10 +18,10 @@ from homewire.session import bounded_broadcast
 
 
 def members(docs: DataFrame) -> DataFrame:
-    """One row per top-level member of each object document: the input columns (minus doc)
-    plus key and value (VARIANT)."""
+    """One row per top-level member of each object document (column doc, wrapped as by the
+    decoders): the input columns (minus doc) plus key and value (VARIANT)."""
     cols = [c for c in docs.columns if c != "doc"]
-    return docs.select(*cols, F.explode(P.object_members(F.col("doc"))).alias("key", "value"))
+    return docs.select(*cols, F.explode(P.object_members(F.col("doc"), P.WRAPPED)).alias("key", "value"))
 
 
 def state_readings(docs: DataFrame) -> DataFrame:
