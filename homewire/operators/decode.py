@@ -56,11 +56,11 @@ def annotate(messages: DataFrame, routed_only: bool = False) -> DataFrame:
     """Every input row with its decode outcome, without dropping anything.
 
     Adds device, kind (route kind or NULL), text (payload as UTF-8 or NULL), doc (the state
-    document as the only element of a VARIANT array, at path ``payload.WRAPPED``; NULL unless a
-    valid state report), outcome ('state', 'availability' or
-    the reject reason) and n_bytes.  The payload is parsed exactly once per row
-    (``with_once``), even though filters above test the parsed values.  ``routed_only`` first keeps only rows that route to a device event, a
-    filter the Parquet scan can partly apply.
+    document as the only element of a VARIANT array, at path ``payload.WRAPPED``; NULL unless
+    a valid state report), outcome ('state', 'availability' or the reject reason) and
+    n_bytes.  The payload is parsed exactly once per row (``with_once``), even though filters
+    above test the parsed values.  ``routed_only`` first keeps only rows that route to a
+    device event, a filter the Parquet scan can partly apply.
     """
     topic = F.col("topic")
     under, device, kind = _route(topic)
