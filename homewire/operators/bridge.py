@@ -18,8 +18,8 @@ def bridge_device_inventory(messages: DataFrame) -> DataFrame:
     payload per task, so only the newest list reaches the final task, where it is exploded.
     """
     m = messages.where(F.col("topic") == DEVICE_LIST_TOPIC)
-    doc = P.strict_json(P.utf8_text(F.col("payload")))
-    items = F.try_variant_get(doc, "$", "array<variant>")
+    wrapped = P.strict_json_wrapped(P.utf8_text(F.col("payload")))
+    items = F.try_variant_get(wrapped, P.WRAPPED, "array<variant>")
     valid = m.select("seq", items.alias("items")).where(F.col("items").isNotNull())
     newest = valid.agg(F.max_by("items", "seq").alias("items")).where(F.col("items").isNotNull())
     e = newest.select(F.posexplode("items").alias("position", "item")).where(
