@@ -87,3 +87,20 @@ def test_strict_json_matches_python(spark, texts):
             assert got[i] is None, t
         else:
             assert got[i] is not None and model.same_json(json.loads(got[i]), want), t
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=messages, subs=st.lists(st.tuples(st.sampled_from(["s1", "s2", "s3"]), st.lists(
+    st.sampled_from(LEVELS + ["+", "#", "a+", "#b"]), min_size=1, max_size=4).map("/".join)), min_size=1, max_size=8))
+def test_fanout_matches_model(spark, rows, subs):
+    from homewire.operators.routing import subscription_match_counts, topic_fanout
+
+    df = _frame(spark, rows, parts=2)
+    table = spark.createDataFrame(subs, "subscriber string, pattern string")
+    got = {tuple(r) for r in topic_fanout(df, table).collect()}
+    want = {(i, s) for i, (t, _) in enumerate(rows) for s, p in subs if model.topic_matches(p, t)}
+    assert got == want
+    counts = {(r.subscriber, r.pattern): (r.valid, r.n_messages) for r in subscription_match_counts(df, table).collect()}
+    for s, p in set(subs):
+        n = sum(1 for t, _ in rows if model.topic_matches(p, t))
+        assert counts[(s, p)] == (model.valid_filter(p), n)
