@@ -74,14 +74,18 @@ def filter_regex(pattern: str) -> str:
 
 
 def literal_prefix(pattern: str) -> str:
-    """The literal text every matching topic starts with (used for scan pushdown)."""
-    parts = pattern.split("/")
-    out = []
-    for p in parts:
-        if p in ("+", "#"):
-            return "/".join(out) + ("/" if out else "")
-        out.append(p)
-    return "/".join(out)
+    """The literal text every matching topic starts with (used for scan pushdown).
+
+    ``a/+`` needs the slash (``a/``); ``a/#`` also matches its parent topic, so its prefix is ``a``.
+    """
+    literal = []
+    for part in pattern.split("/"):
+        if part == "#":
+            return "/".join(literal)
+        if part == "+":
+            return "/".join([*literal, ""]) if literal else ""
+        literal.append(part)
+    return pattern
 
 
 def matches_any(topic: Column, patterns: list[str] | tuple[str, ...]) -> Column:

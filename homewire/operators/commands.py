@@ -61,15 +61,15 @@ def toggle_bursts(requests: DataFrame, gap_seconds: float = 10.0, width: O.Bucke
     ).select("seq", "device", F.col("prev_seq").alias("prev_seq"), secs.cast("double").alias("seconds"))
 
 
-def unroutable_commands(requests: DataFrame, devices: DataFrame, max_broadcast_rows: int = 5_000_000) -> DataFrame:
+def unroutable_commands(requests: DataFrame, devices: DataFrame, max_broadcast_bytes: int = 64 << 20) -> DataFrame:
     """Requests whose command topic would not reach the named device, with the first problem:
     empty_name, slash_in_name, padded_name or unregistered.
 
-    The registry ids are broadcast when their count allows, so requests to one busy device
+    The registry ids are broadcast when their size allows, so requests to one busy device
     are not gathered into one join task."""
     r = distinct_requests(requests).select("seq", "device")
     ids = bounded_broadcast(
-        devices.select(F.col("id").alias("device"), F.lit(True).alias("_registered")), max_broadcast_rows
+        devices.select(F.col("id").alias("device"), F.lit(True).alias("_registered")), max_broadcast_bytes
     )
     j = r.join(ids, on="device", how="left")
     d = F.col("device")

@@ -221,7 +221,7 @@ def reading_anomalies(
         .when(F.col("sd") > 0, F.col("sd")).alias("spread"),
     )
     later = r.where(F.to_date("ts") >= F.lit(cutoff))
-    j = later.join(bounded_broadcast(stats, 1_000_000), on=["kind", "field"], how="left")
+    j = later.join(bounded_broadcast(materialize(stats, "reading_profiles")), on=["kind", "field"], how="left")
     score = F.abs(F.col("value") - F.col("median")) / F.col("spread")
     return j.select(
         "seq", "ts", "device", "kind", "field", "value", "median", "spread",

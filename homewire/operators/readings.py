@@ -14,7 +14,7 @@ from homewire.functions import payload as P
 from homewire.functions.columns import with_once
 from homewire.operators import ordered as O
 from homewire.operators.dedup import one_per_seq
-from homewire.session import bounded_broadcast
+from homewire.session import bounded_broadcast, materialize
 
 
 def members(docs: DataFrame) -> DataFrame:
@@ -85,17 +85,17 @@ def hourly_reading_rollup(readings: DataFrame) -> DataFrame:
     )
 
 
-def reading_outliers(readings: DataFrame, stats: DataFrame, k: float = 4.0, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+def reading_outliers(readings: DataFrame, stats: DataFrame, k: float = 4.0, max_broadcast_bytes: int = 64 << 20) -> DataFrame:
     """Readings more than ``k`` sample standard deviations from their device and field mean,
     for (device, field) pairs with at least 10 readings and a positive spread.
 
-    The statistics hold one row per (device, field); they are broadcast when their row count
+    The statistics hold one row per (device, field); they are broadcast when their size
     allows, so the readings of a busy device are never gathered into one join task.  A larger
     table joins through a shuffle, where adaptive execution splits skewed partitions."""
     s = stats.where((F.col("n") >= 10) & (F.col("stddev_value") > 0)).select(
         "device", "field", "mean_value", "stddev_value"
     )
-    j = readings.join(bounded_broadcast(s, max_broadcast_rows), on=["device", "field"], how="inner")
+    j = readings.join(bounded_broadcast(materialize(s, "reading_stats"), max_broadcast_bytes), on=["device", "field"], how="inner")
     z = (F.col("value") - F.col("mean_value")) / F.col("stddev_value")
     return j.where(F.abs(F.col("value") - F.col("mean_value")) > F.lit(k) * F.col("stddev_value")).select(
         "seq", "device", "field", "value", z.alias("z")

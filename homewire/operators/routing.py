@@ -45,7 +45,7 @@ def _filter_shapes(filters: DataFrame) -> list[str]:
     return sorted(r.shape for r in rows)
 
 
-def matches(messages: DataFrame, subscriptions: DataFrame, max_filters: int = 1_000_000) -> DataFrame:
+def matches(messages: DataFrame, subscriptions: DataFrame, max_broadcast_bytes: int = 64 << 20) -> DataFrame:
     """Every (message, filter) pair where the filter matches the message topic.
 
     Instead of testing every filter against every message, filters are grouped by wildcard
@@ -74,7 +74,7 @@ def matches(messages: DataFrame, subscriptions: DataFrame, max_filters: int = 1_
     ).drop("_probe")
     small = bounded_broadcast(
         filters.select(F.col("shape").alias("_shape"), F.col("key").alias("_key"), "subscriber", "pattern"),
-        max_filters,
+        max_broadcast_bytes,
     )
     return probed.join(small, on=["_shape", "_key"], how="inner").drop("_shape", "_key")
 

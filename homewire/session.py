@@ -7,7 +7,6 @@ valid and keeps the last value, as device firmware sometimes repeats 'state'.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,20 +51,11 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir`` (or set with setCheckpointDir).
 
     Jobs write their tables, outboxes and stream checkpoints below it, so every executor sees
-    them and they survive the loss of any one machine.  Only a single-machine (local master)
-    session without the setting gets a private folder of its own.
+    them and they survive the loss of any one machine.  A session without it raises an error.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set: jobs need a shared folder for their output"
-            )
-        # A single-machine session has no cluster folder; give it a private one.
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="homewire-"))
-        base = spark.sparkContext.getCheckpointDir()
+        raise RuntimeError("spark.checkpoint.dir is not set: jobs need a shared folder for their output")
     return base
 
 
@@ -74,14 +64,23 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_dir(spark), "homewire", job, uuid.uuid4().hex)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
+def bounded_broadcast(df: DataFrame, max_bytes: int = 64 << 20) -> DataFrame:
+    """Mark ``df`` for broadcast only when its rows hold at most ``max_bytes`` in total.
 
-    The count is a cheap action (Parquet answers it from metadata for a plain scan).  A larger
-    side is returned unchanged and joins through a shuffle, which adaptive execution may still
-    turn into a broadcast from measured sizes.
+    ``df`` should be a table read from files: its size is summed from one narrow pass over it.
+    A larger side is returned unchanged and joins through a shuffle, which adaptive execution
+    may still turn into a broadcast from measured sizes.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    row_bytes = F.lit(16 * len(df.columns))
+    for name, kind in df.dtypes:
+        if kind not in ("bigint", "int", "double", "boolean", "timestamp", "date", "float"):
+            row_bytes = row_bytes + F.coalesce(F.octet_length(F.col(f"`{name}`").cast("string")), F.lit(0))
+    total = df.agg(F.sum(row_bytes.cast("long"))).first()[0] or 0
+    return F.broadcast(df) if total <= max_bytes else df
+
+
+# Folders that materialize() wrote in this process, oldest first.
+_written: list[str] = []
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
@@ -92,8 +91,25 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     decoding the whole log again, the write runs the plan once (unlike an RDD checkpoint,
     which computes it a second time to save it), and a lost executor cannot force a
     recomputation from the raw log.
+
+    The folder stays until ``remove_materialized`` is called, because the returned DataFrame
+    reads it lazily.
     """
     spark = df.sparkSession
     path = new_output_dir(spark, name)
     df.write.parquet(path)
+    _written.append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def remove_materialized(spark: SparkSession) -> int:
+    """Delete every folder that ``materialize`` wrote in this process; returns how many.
+
+    Call it once the results that read those tables have been written or collected.
+    """
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    removed = 0
+    while _written:
+        path = jvm.org.apache.hadoop.fs.Path(_written.pop())
+        removed += bool(path.getFileSystem(conf).delete(path, True))
+    return removed
