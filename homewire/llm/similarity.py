@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homewire.llm.common import read_table, spare_name, utf8
-from homewire.session import materialize
+from homewire.session import bounded_broadcast, materialize
 
 SHINGLE = 5
 # Documents link when 100 times the shared shingles reach this many times all their shingles.
@@ -31,10 +31,14 @@ MOST_MATCHES = 6
 # Estimated counts stand in 2^20 cells of four bytes, marks of shared shingles in 2^26 bits.
 COUNT_BITS = 20
 MARK_BITS = 26
+PARITY_BITS = 1024
 # Such an array is summed up in this many parts.
 PARTS = 64
-# Leader rounds before the remaining pairs are joined at any rate.
-ROUNDS = 6
+# Where more sets than this share a prefix shingle, they are first compared with a few leaders, in
+# at most so many rounds, before the pairs that are still apart are joined.
+CROWD = 24
+LEADERS = 4
+ROUNDS = 4
 
 
 def shingles(text: bytes) -> np.ndarray:
@@ -57,6 +61,19 @@ def set_id(own: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(own.tobytes()) - (1 << 63)
 
 
+def _cell(hashes: np.ndarray, bits: int = MARK_BITS) -> np.ndarray:
+    return (hashes >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def parity(own: np.ndarray) -> np.ndarray:
+    """For each of ``PARITY_BITS`` hash classes, whether the set has an odd number of its members.
+
+    Two sets differ in at least as many members as in such bits.
+    """
+    odd = np.bincount((own & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def prefix(own: np.ndarray, counts: np.ndarray, usual: float) -> tuple[np.ndarray, int]:
     """The prefix of a set in the common order, and the matches it demands.
 
@@ -64,7 +81,7 @@ def prefix(own: np.ndarray, counts: np.ndarray, usual: float) -> tuple[np.ndarra
     comparisons that are left when a candidate must match several times.  ``usual`` is the count
     of a cell without any common shingle.
     """
-    held = counts[(own >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]
+    held = counts[_cell(own, COUNT_BITS)]
     order = np.lexsort([own, held])
     needed = -(-PERCENT * len(own) // 100)
     others = np.cumsum(np.maximum(held[order] - usual - 3 * np.sqrt(usual), 0))
@@ -102,7 +119,7 @@ def _split(cells: np.ndarray) -> pa.RecordBatch:
 
 
 def _members(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and set_id of every row; and shingle counts by cell, in rows with part and cells."""
+    """doc_id, n_shingles, set_id and parity bits of every row; and shingle counts by cell, in rows with part and cells."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,20 +130,21 @@ def _members(docs: DataFrame) -> DataFrame:
             id_type = batch.schema.field("doc_id").type
             for at in range(0, len(sets), 1000):
                 own = np.concatenate(sets[at : at + 1000])
-                total += np.bincount((own >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(total))
+                total += np.bincount(_cell(own, COUNT_BITS), minlength=len(total))
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "set_id": pa.array([set_id(s) for s in sets], pa.int64()),
+                "bits": pa.array([parity(s) for s in sets], pa.list_(pa.int64())),
                 "part": pa.nulls(len(sets), pa.int32()), "cells": pa.nulls(len(sets), pa.binary()),
             })
         if id_type is not None:
             cells = _split(np.minimum(total, 2**32 - 1).astype(np.uint32))
             yield pa.record_batch({
                 "doc_id": pa.nulls(PARTS, id_type), "n_shingles": pa.nulls(PARTS, pa.int64()),
-                "set_id": pa.nulls(PARTS, pa.int64()), "part": cells.column("part"), "cells": cells.column("cells"),
+                "set_id": pa.nulls(PARTS, pa.int64()), "bits": pa.nulls(PARTS, pa.list_(pa.int64())), "part": cells.column("part"), "cells": cells.column("cells"),
             })
 
-    schema = f"doc_id {kind}, n_shingles long, set_id long, part int, cells binary"
+    schema = f"doc_id {kind}, n_shingles long, set_id long, bits array<long>, part int, cells binary"
     return materialize(docs.select("doc_id", "text").mapInArrow(counted, schema), "shingle_sets")
 
 
@@ -149,7 +167,7 @@ def _shared_marks(docs: DataFrame, counts) -> np.ndarray:
         bits = np.zeros(1 << MARK_BITS, bool)
         for batch in batches:
             token = batch.column("token").to_numpy().view(np.uint64)
-            bits[(token >> np.uint64(64 - MARK_BITS)).astype(np.int64)] = True
+            bits[_cell(token)] = True
         if bits.any():
             yield _split(np.packbits(bits))
 
@@ -160,8 +178,12 @@ def _shared_marks(docs: DataFrame, counts) -> np.ndarray:
     return _combined(shared.select("token").mapInArrow(marked, "part int, cells binary"), np.bitwise_or, "uint8")
 
 
-def _candidates(docs: DataFrame, counts, marks) -> DataFrame:
-    """set_id, matches, tokens (shared prefix shingles) and shingles of every set that may have a partner."""
+def _prefix_shingles(docs: DataFrame, counts, marks) -> DataFrame:
+    """set_id, matches and token of every prefix shingle that different sets share.
+
+    The marks let few others through, which a second count takes out.  Sets with fewer shared
+    shingles than they demand are left out as well.
+    """
 
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.frombuffer(counts.value, np.uint32)
@@ -173,98 +195,151 @@ def _candidates(docs: DataFrame, counts, marks) -> DataFrame:
                 own = shingles(text)
                 if len(own) and (name := set_id(own)) not in rows:
                     first, matches = prefix(own, known, usual)
-                    first = first[bits[(first >> np.uint64(64 - MARK_BITS)).astype(np.int64)]]
-                    if len(first) >= matches:
-                        rows[name] = (matches, first.view(np.int64), own.view(np.int64))
-            longs = pa.list_(pa.int64())
+                    rows[name] = matches, first[bits[_cell(first)]].view(np.int64)
+            sizes = [len(tokens) for _, tokens in rows.values()]
             yield pa.record_batch({
-                "set_id": pa.array(list(rows), pa.int64()), "matches": pa.array([r[0] for r in rows.values()], pa.int32()),
-                "tokens": pa.array([r[1] for r in rows.values()], longs), "shingles": pa.array([r[2] for r in rows.values()], longs),
+                "set_id": np.repeat(np.array(list(rows), np.int64), sizes),
+                "matches": np.repeat(np.array([m for m, _ in rows.values()], np.int32), sizes),
+                "token": np.concatenate([np.zeros(0, np.int64), *(tokens for _, tokens in rows.values())]),
             })
 
-    schema = "set_id long, matches int, tokens array<long>, shingles array<long>"
-    return materialize(docs.select("text").mapInArrow(held, schema).dropDuplicates(["set_id"]), "shingle_candidates")
+    found = materialize(
+        docs.select("text").mapInArrow(held, "set_id long, matches int, token long").distinct(), "prefix_shingles"
+    )
+    shared = found.groupBy("token").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a <> b")
+    found = found.join(shared.select("token"), "token")
+    enough = found.groupBy("set_id", "matches").agg(F.count("*").alias("n")).where("n >= matches")
+    return materialize(found.join(enough.select("set_id"), "set_id"), "prefix_shingles")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the pairs (a, b) whose whole sets are similar enough."""
-    left, right = (sets.select(F.col("set_id").alias(x), F.col("shingles").alias(f"{x}_set")) for x in "ab")
-    shared = F.size(F.array_intersect("a_set", "b_set"))
-    small, large = F.least(F.size("a_set"), F.size("b_set")), F.greatest(F.size("a_set"), F.size("b_set"))
-    joined = pairs.join(right, "b").join(left, "a").where(100 * small >= PERCENT * large)
-    return joined.where(100 * shared >= PERCENT * (small + large - shared)).select("a", "b")
+def _whole_sets(docs: DataFrame, members: DataFrame, tokens: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For every set in ``tokens``: set_id, n_shingles and bits; and set_id with all shingles, from
+    one document that has them."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    holders = materialize(
+        members.join(tokens.select("set_id").distinct(), "set_id")
+        .groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.min("bits").alias("bits")), "set_holders",
+    )
 
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingles(text) for text in utf8(batch, "text")]
+            yield pa.record_batch({
+                "doc_id": batch.column("doc_id"), "set_id": pa.array([set_id(s) for s in sets], pa.int64()),
+                "shingles": pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+            })
 
-def components(links: DataFrame) -> DataFrame:
+    texts = docs.select("doc_id", "text").join(bounded_broadcast(holders.select("doc_id")), "doc_id", "left_semi")
+    sets = texts.mapInArrow(listed, f"doc_id {kind}, set_id long, shingles array<long>").join(
+        holders.select("doc_id", "set_id"), ["doc_id", "set_id"], "left_semi"
+    )
+    return holders.drop("doc_id"), materialize(sets.select("set_id", "shingles").dropDuplicates(["set_id"]), "whole_sets")
+
+
+def _linked(pairs: DataFrame, brief: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) whose whole sets are similar enough.
+
+    Sizes and parity bits rule most others out.  For the rest, each set goes to the pairs it is
+    in, so that a set with very many partners is spread out.
+    """
+    brief = bounded_broadcast(brief)
+    for x in "ab":
+        pairs = pairs.join(brief.select(F.col("set_id").alias(x), F.struct("n_shingles", "bits").alias(f"{x}_brief")), x)
+    n, m = F.col("a_brief.n_shingles"), F.col("b_brief.n_shingles")
+    apart = F.aggregate(
+        F.zip_with("a_brief.bits", "b_brief.bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, c: s + c
+    )
+    # Similar sets differ in at most (100 - PERCENT) of (100 + PERCENT) parts of their members.
+    maybe = pairs.where((100 * F.least(n, m) >= PERCENT * F.greatest(n, m)) & ((100 + PERCENT) * apart <= (100 - PERCENT) * (n + m)))
+    sides = materialize(maybe.select("a", "b", F.explode(F.array("a", "b")).alias("set_id")), "pair_sides")
+    both = sets.join(bounded_broadcast(sides), "set_id").groupBy("a", "b").agg(
+        F.min(F.when(F.col("set_id") == F.col("a"), F.col("shingles"))).alias("x"),
+        F.min(F.when(F.col("set_id") == F.col("b"), F.col("shingles"))).alias("y"),
+    )
+    shared = F.size(F.array_intersect("x", "y"))
+    return both.where(100 * shared >= PERCENT * (F.size("x") + F.size("y") - shared)).select("a", "b")
+
+
+def components(links: DataFrame, passes: int | None = None) -> DataFrame:
     """set_id and component, the smallest set_id reachable, for all sets in ``links`` (a, b).
 
     In turn, every set's larger and then its smaller neighbours are linked to the smallest one
     near it.  This ends in stars around the smallest sets, after few passes even for long chains.
+    After a limited number of passes, sets of one component are connected, but connected sets may
+    still be in several.
     """
-    links = materialize(links.select("a", "b").where("a <> b").distinct(), "links")
-    while True:
+    links, before = links.select("a", "b").where("a <> b"), None
+    while passes is None or passes > 0:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
         larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         larger = materialize(larger.where("a <> b").distinct(), "links")
-        down = larger.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        least = down.groupBy("a").agg(F.min("b").alias("least"))
-        smaller = down.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(
+        least = larger.groupBy("a").agg(F.min("b").alias("least"))
+        smaller = larger.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(
             least.select("a", F.col("least").alias("b"))
         )
-        new = materialize(smaller.where("a <> b").distinct(), "links")
-        if new.count() == links.count() and new.join(links, ["a", "b"], "left_anti").isEmpty():
+        links = materialize(smaller.where("a <> b").distinct(), "links")
+        if passes is not None:
+            passes -= 1
+            continue
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
             break
-        links = new
-    stars = links.select(F.col("a").alias("set_id"), F.col("b").alias("component"))
-    return stars.unionByName(stars.select(F.col("component").alias("set_id"), "component").distinct())
+        before = state
+    both = links.unionByName(links.select("b", F.col("b").alias("a")))
+    return materialize(both.groupBy(F.col("a").alias("set_id")).agg(F.min("b").alias("component")), "components")
 
 
-def _labelled(tokens: DataFrame, labels: DataFrame | None) -> DataFrame:
-    """The prefix shingles with their sets' components so far, without those that connect nothing new."""
+def _open(tokens: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """The prefix shingles that different components share, with the number of sets that have each."""
     if labels is None:
         rows = tokens.withColumn("component", F.col("set_id"))
     else:
-        rows = tokens.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    mixed = rows.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    return materialize(rows.join(mixed.select("token"), "token"), "open_shingles")
+        rows = tokens.join(bounded_broadcast(labels), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    mixed = rows.groupBy("token").agg(
+        F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("held_by")
+    ).where("x <> y")
+    return materialize(rows.join(mixed.select("token", "held_by"), "token"), "open_shingles")
 
 
-def _open_pairs(rows: DataFrame) -> tuple[int, int]:
-    """Rows, and pairs of rows with the same shingle in different components."""
-    own = rows.groupBy("token", "component").agg(F.count("*").alias("n"))
-    each = own.groupBy("token").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
-    found = each.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("within")) / 2)).first()
-    return int(found[0] or 0), int(found[1] or 0)
+def _leader_pairs(rows: DataFrame, turn: int) -> DataFrame:
+    """Pairs of each set with up to ``LEADERS`` sets of other components that share a shingle.
 
-
-def similar_sets(docs: DataFrame, counts: np.ndarray) -> DataFrame | None:
+    A leader is the first in a random order, which is a new one in each turn.
+    """
+    names = [f"leader{i}" for i in range(LEADERS)]
+    first = rows.groupBy("token").agg(*[
+        F.min(F.struct(F.xxhash64(F.lit(turn), F.lit(name), "set_id").alias("place"), "set_id", "component")).alias(name)
+        for name in names
+    ])
+    chosen = rows.join(first, "token").groupBy("set_id").agg(*[
+        F.min(F.when(F.col("component") != F.col(f"{name}.component"), F.col(name))).alias(name) for name in names
+    ])
+    pairs = chosen.select("set_id", F.explode(F.array(*[F.col(f"{name}.set_id") for name in names])).alias("other"))
+    return pairs.where("other is not null").select(
+        F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")
+    ).distinct()
+
+
+def similar_sets(docs: DataFrame, members: DataFrame, counts: np.ndarray) -> DataFrame | None:
     """set_id and component of all sets that have a link, or None without any candidate."""
     context = docs.sparkSession.sparkContext
     sent = context.broadcast(counts.tobytes())
     marks = _shared_marks(docs, sent)
     if not marks.any():
         return None
-    sets = _candidates(docs, sent, context.broadcast(marks.tobytes()))
-    tokens = sets.select("set_id", "matches", F.explode("tokens").alias("token"))
-    links, labels, before = None, None, None
+    tokens = _prefix_shingles(docs, sent, context.broadcast(marks.tobytes()))
+    brief, sets = _whole_sets(docs, members, tokens)
+    rows = _open(tokens, None)
+    crowded, links = materialize(rows.where(F.col("held_by") > CROWD).select(tokens.columns), "crowded_shingles"), None
     for turn in range(ROUNDS):
-        rows = _labelled(tokens, labels)
-        n_rows, pairs = _open_pairs(rows)
-        if pairs <= 2 * n_rows or before is not None and pairs > 0.9 * before:
-            break
-        before = pairs
-        # Every set is compared with the first, in a new random order, that shares a shingle.
-        place = F.struct(F.xxhash64(F.lit(turn), "set_id").alias("place"), "set_id", "component")
-        leaders = rows.groupBy("token").agg(F.min(place).alias("leader"))
-        stars = (
-            rows.join(leaders, "token").where("component <> leader.component")
-            .groupBy("set_id").agg(F.min("leader").alias("leader"))
-            .select(F.col("leader.set_id").alias("a"), F.col("set_id").alias("b"))
-        )
-        found = materialize(_linked(stars, sets), "links")
+        apart = _open(crowded, labels) if links is not None else rows.where(F.col("held_by") > CROWD)
+        found = materialize(_linked(_leader_pairs(apart, turn), brief, sets), "links")
         links = found if links is None else links.unionByName(found)
-        labels = components(links)
+        labels = components(links, passes=1)
+        if found.count() < CROWD:
+            break
+    rows = _open(tokens, components(links))
     a, b = (rows.select("token", *[F.col(c).alias(f"{x}_{c}") for c in ("set_id", "matches", "component")]) for x in "ab")
     pairs = (
         a.join(b, "token").where("a_set_id < b_set_id and a_component <> b_component")
@@ -272,7 +347,7 @@ def similar_sets(docs: DataFrame, counts: np.ndarray) -> DataFrame | None:
         .agg(F.count("*").alias("n"), F.min(F.least("a_matches", "b_matches")).alias("needed"))
         .where("n >= needed").select("a", "b")
     )
-    found = _linked(pairs, sets)
+    found = _linked(pairs, brief, sets)
     return components(found if links is None else links.unionByName(found))
 
 
@@ -284,12 +359,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     members = _members(docs)
     cells = members.where("part is not null").select("part", "cells")
-    rows = members.where("part is null").select("doc_id", "n_shingles", "set_id")
+    rows = members.where("part is null").select("doc_id", "n_shingles", "set_id", "bits")
     alone = F.col("n_shingles") == 0
     if cells.isEmpty():
         return rows.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     counts = _combined(cells, lambda a, b: np.minimum(a.astype(np.int64) + b, 2**32 - 1).astype(np.uint32), "uint32")
-    groups = similar_sets(docs, counts)
+    groups = similar_sets(docs, rows, counts)
     if groups is not None:
         rows = rows.join(groups, "set_id", "left").withColumn("set_id", F.coalesce("component", "set_id"))
     first = rows.where(~alone).groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
