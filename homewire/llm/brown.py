@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homewire.llm.common import crc_bucket, read_table, utf8
+from homewire.llm.common import crc_bucket, pieces, read_table, utf8
 from homewire.session import materialize
 
 # Clustered on their own, clustered by ending, and classes found.
@@ -62,7 +62,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
                 "n": pa.array(held.values(), pa.int64()),
             })
 
-        for batch in batches:
+        for batch in pieces(batches):
             for text in utf8(batch, "text"):
                 held.update(tokens(text))
                 if len(held) > HELD:
@@ -120,7 +120,7 @@ def pair_counts(docs: DataFrame, known: Lookup, sent) -> np.ndarray:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Lookup(*sent.value)
         total = np.zeros(own.n_types**2, np.int64)
-        for batch in batches:
+        for batch in pieces(batches):
             for text in utf8(batch, "text"):
                 types = own.find(text)[2]
                 pairs, n = np.unique(np.roll(types, 1) * own.n_types + types, return_counts=True)
@@ -241,7 +241,7 @@ def with_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
 
         own, follow = Lookup(*sent.value), steps.value
         row = TaskContext.get().partitionId() << 40
-        for batch in batches:
+        for batch in pieces(batches):
             out: dict[str, list] = {"n_tokens": [], "n_known": [], "counted": [], "follow": [], "rare": []}
             for text in utf8(batch, "text"):
                 hashes, n, types = own.find(text)

@@ -38,3 +38,10 @@ def utf8(batch: pa.RecordBatch, name: str) -> Iterator[bytes]:
     """
     for text in batch.column(name).cast(pa.binary()):
         yield text.as_py() or b""
+
+
+def pieces(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that what is made of a batch stays small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)

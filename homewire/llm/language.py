@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from homewire.llm.common import crc_bucket, read_table
+from homewire.llm.common import crc_bucket, pieces, read_table
 
 # N-grams kept in each profile and ranked in each document.
 PROFILE = 400
@@ -101,7 +101,7 @@ def learn_profiles(docs: DataFrame) -> Profiles:
                     "lang": pa.array([lang] * len(grams)), "gram": grams.astype(np.int64), "n": counts,
                 })
 
-        for batch in batches:
+        for batch in pieces(batches):
             for text, lang in zip(batch.column("text"), batch.column("lang")):
                 found = ngrams(text.as_py(), letters)
                 held[lang.as_py()].append(found)
@@ -126,7 +126,7 @@ def with_language(docs: DataFrame, profiles: Profiles) -> DataFrame:
 
     def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = letter_table()
-        for batch in batches:
+        for batch in pieces(batches):
             answers = [profiles.identify(text.as_py(), letters) for text in batch.column("text")]
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"),

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from homewire.llm.common import read_table, utf8
+from homewire.llm.common import pieces, read_table, utf8
 from homewire.session import materialize
 
 # Shorter lines are never dropped, nor are lines in fewer documents.
@@ -125,7 +125,7 @@ def references(docs: DataFrame) -> DataFrame:
     """key and doc_id, once for each document and line long enough; rows without doc_id have none."""
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             keys, at = [], []
             for row, text in enumerate(utf8(batch, "text")):
                 own = {line_key(line) for line in text.split(b"\n")} - {None}
@@ -210,7 +210,7 @@ def _maybe_common(refs: DataFrame, filters: DataFrame) -> DataFrame:
         import zlib
 
         held = {shard: CuckooFilter(bytes(data)) for shard, data in packed.value.items()}
-        for batch in batches:
+        for batch in pieces(batches):
             keys = batch.column("key").to_pylist()
             shards = np.array([zlib.crc32(key) % SHARDS for key in keys], np.int64)
             numbers = np.frombuffer(b"".join(key[:8] for key in keys), ">u8").astype(np.uint64)
@@ -240,7 +240,7 @@ def drop_common_lines(docs: DataFrame, index: LineIndex, n_lines: str = "n_lines
     schema = StructType([*docs.schema.fields, StructField(n_lines, LongType()), StructField(n_dropped, LongType())])
 
     def rewritten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             texts, before, dropped = [], [], []
             for text, drop in zip(utf8(batch, "text"), batch.column("_drop")):
                 lines = text.split(b"\n")

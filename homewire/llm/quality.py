@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from homewire.llm.common import crc_bucket, read_table, spare_name, utf8
+from homewire.llm.common import crc_bucket, pieces, read_table, spare_name, utf8
 
 # Symbols whose frequency per word tells prose from tables, markup and filler.
 SYMBOLS = "!|*#$%&@.,?:;-_()<>/\"='[]{}\\^~+"
@@ -98,7 +98,7 @@ def learn(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> Qua
     )
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             yield pa.record_batch({
                 "quality": batch.column("quality"),
                 "features": pa.array([features(t) for t in utf8(batch, "text")], pa.list_(pa.float64())),
@@ -126,7 +126,7 @@ def with_quality(docs: DataFrame, model: QualityModel, score: str = "score") ->
     schema = StructType([*docs.schema.fields, StructField(score, DoubleType())])
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             if batch.num_rows:
                 rows = np.array([features(t) for t in utf8(batch, "text")])
                 yield batch.append_column(score, pa.array(model.score(rows)))

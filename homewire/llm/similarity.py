@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homewire.llm.common import read_table, spare_name, utf8
+from homewire.llm.common import pieces, read_table, spare_name, utf8
 from homewire.session import bounded_broadcast, materialize
 
 SHINGLE = 5
@@ -125,12 +125,10 @@ def _members(docs: DataFrame) -> DataFrame:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNT_BITS, np.int64)
         id_type = None
-        for batch in batches:
+        for batch in pieces(batches):
             sets = [shingles(text) for text in utf8(batch, "text")]
             id_type = batch.schema.field("doc_id").type
-            for at in range(0, len(sets), 1000):
-                own = np.concatenate(sets[at : at + 1000])
-                total += np.bincount(_cell(own, COUNT_BITS), minlength=len(total))
+            total += np.bincount(_cell(np.concatenate(sets), COUNT_BITS), minlength=len(total))
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "set_id": pa.array([set_id(s) for s in sets], pa.int64()),
@@ -154,7 +152,7 @@ def _shared_marks(docs: DataFrame, counts) -> np.ndarray:
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.frombuffer(counts.value, np.uint32)
         usual = float(np.median(known))
-        for batch in batches:
+        for batch in pieces(batches):
             tokens, ids = [], []
             for text in utf8(batch, "text"):
                 if len(own := shingles(text)):
@@ -188,14 +186,15 @@ def _prefix_shingles(docs: DataFrame, counts, marks) -> DataFrame:
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.frombuffer(counts.value, np.uint32)
         usual = float(np.median(known))
-        bits = np.unpackbits(np.frombuffer(marks.value, np.uint8)).view(bool)
-        for batch in batches:
+        bits = np.frombuffer(marks.value, np.uint8)
+        for batch in pieces(batches):
             rows: dict[int, tuple] = {}
             for text in utf8(batch, "text"):
                 own = shingles(text)
                 if len(own) and (name := set_id(own)) not in rows:
                     first, matches = prefix(own, known, usual)
-                    rows[name] = matches, first[bits[_cell(first)]].view(np.int64)
+                    cells = _cell(first)
+                    rows[name] = matches, first[(bits[cells >> 3] >> (7 - (cells & 7))) & 1 == 1].view(np.int64)
             sizes = [len(tokens) for _, tokens in rows.values()]
             yield pa.record_batch({
                 "set_id": np.repeat(np.array(list(rows), np.int64), sizes),
@@ -212,37 +211,36 @@ def _prefix_shingles(docs: DataFrame, counts, marks) -> DataFrame:
     return materialize(found.join(enough.select("set_id"), "set_id"), "prefix_shingles")
 
 
-def _whole_sets(docs: DataFrame, members: DataFrame, tokens: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """For every set in ``tokens``: set_id, n_shingles and bits; and set_id with all shingles, from
-    one document that has them."""
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    holders = materialize(
+def _holders(members: DataFrame, tokens: DataFrame) -> DataFrame:
+    """n_shingles, bits and one document (doc_id) of every set in ``tokens``."""
+    return materialize(
         members.join(tokens.select("set_id").distinct(), "set_id")
         .groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.min("bits").alias("bits")), "set_holders",
     )
 
+
+def _whole_sets(docs: DataFrame, holders: DataFrame) -> DataFrame:
+    """set_id and all shingles of the sets in ``holders`` (set_id, doc_id), made from their documents."""
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingles(text) for text in utf8(batch, "text")]
+        for batch in pieces(batches):
+            rows = [(name, own) for name, own in zip(batch.column("set_id").to_pylist(), map(shingles, utf8(batch, "text")))
+                    if set_id(own) == name]
             yield pa.record_batch({
-                "doc_id": batch.column("doc_id"), "set_id": pa.array([set_id(s) for s in sets], pa.int64()),
-                "shingles": pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+                "set_id": pa.array([name for name, _ in rows], pa.int64()),
+                "shingles": pa.array([own.view(np.int64) for _, own in rows], pa.list_(pa.int64())),
             })
 
-    texts = docs.select("doc_id", "text").join(bounded_broadcast(holders.select("doc_id")), "doc_id", "left_semi")
-    sets = texts.mapInArrow(listed, f"doc_id {kind}, set_id long, shingles array<long>").join(
-        holders.select("doc_id", "set_id"), ["doc_id", "set_id"], "left_semi"
-    )
-    return holders.drop("doc_id"), materialize(sets.select("set_id", "shingles").dropDuplicates(["set_id"]), "whole_sets")
+    texts = docs.select("doc_id", "text").join(bounded_broadcast(holders), "doc_id")
+    return texts.select("set_id", "text").mapInArrow(listed, "set_id long, shingles array<long>")
 
 
-def _linked(pairs: DataFrame, brief: DataFrame, sets: DataFrame) -> DataFrame:
+def _linked(pairs: DataFrame, holders: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) whose whole sets are similar enough.
 
     Sizes and parity bits rule most others out.  For the rest, each set goes to the pairs it is
     in, so that a set with very many partners is spread out.
     """
-    brief = bounded_broadcast(brief)
+    brief = bounded_broadcast(holders.drop("doc_id"))
     for x in "ab":
         pairs = pairs.join(brief.select(F.col("set_id").alias(x), F.struct("n_shingles", "bits").alias(f"{x}_brief")), x)
     n, m = F.col("a_brief.n_shingles"), F.col("b_brief.n_shingles")
@@ -252,7 +250,10 @@ def _linked(pairs: DataFrame, brief: DataFrame, sets: DataFrame) -> DataFrame:
     # Similar sets differ in at most (100 - PERCENT) of (100 + PERCENT) parts of their members.
     maybe = pairs.where((100 * F.least(n, m) >= PERCENT * F.greatest(n, m)) & ((100 + PERCENT) * apart <= (100 - PERCENT) * (n + m)))
     sides = materialize(maybe.select("a", "b", F.explode(F.array("a", "b")).alias("set_id")), "pair_sides")
-    both = sets.join(bounded_broadcast(sides), "set_id").groupBy("a", "b").agg(
+    wanted = materialize(
+        holders.select("set_id", "doc_id").join(sides.select("set_id").distinct(), "set_id"), "wanted_sets"
+    )
+    both = _whole_sets(docs, wanted).join(bounded_broadcast(sides), "set_id").groupBy("a", "b").agg(
         F.min(F.when(F.col("set_id") == F.col("a"), F.col("shingles"))).alias("x"),
         F.min(F.when(F.col("set_id") == F.col("b"), F.col("shingles"))).alias("y"),
     )
@@ -329,12 +330,12 @@ def similar_sets(docs: DataFrame, members: DataFrame, counts: np.ndarray) -> Dat
     if not marks.any():
         return None
     tokens = _prefix_shingles(docs, sent, context.broadcast(marks.tobytes()))
-    brief, sets = _whole_sets(docs, members, tokens)
+    holders = _holders(members, tokens)
     rows = _open(tokens, None)
     crowded, links = materialize(rows.where(F.col("held_by") > CROWD).select(tokens.columns), "crowded_shingles"), None
     for turn in range(ROUNDS):
         apart = _open(crowded, labels) if links is not None else rows.where(F.col("held_by") > CROWD)
-        found = materialize(_linked(_leader_pairs(apart, turn), brief, sets), "links")
+        found = materialize(_linked(_leader_pairs(apart, turn), holders, docs), "links")
         links = found if links is None else links.unionByName(found)
         labels = components(links, passes=1)
         if found.count() < CROWD:
@@ -347,7 +348,7 @@ def similar_sets(docs: DataFrame, members: DataFrame, counts: np.ndarray) -> Dat
         .agg(F.count("*").alias("n"), F.min(F.least("a_matches", "b_matches")).alias("needed"))
         .where("n >= needed").select("a", "b")
     )
-    found = _linked(pairs, brief, sets)
+    found = _linked(pairs, holders, docs)
     return components(found if links is None else links.unionByName(found))
 
 
