@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homewire.llm.common import pieces, read_table, spare_name, utf8
@@ -31,7 +31,7 @@ MOST_MATCHES = 6
 # Estimated counts stand in 2^20 cells of four bytes, marks of shared shingles in 2^26 bits.
 COUNT_BITS = 20
 MARK_BITS = 26
-PARITY_BITS = 1024
+MIN_PARITY_BITS = 256
 # Such an array is summed up in this many parts.
 PARTS = 64
 # Where more sets than this share a prefix shingle, they are first compared with a few leaders, in
@@ -66,11 +66,13 @@ def _cell(hashes: np.ndarray, bits: int = MARK_BITS) -> np.ndarray:
 
 
 def parity(own: np.ndarray) -> np.ndarray:
-    """For each of ``PARITY_BITS`` hash classes, whether the set has an odd number of its members.
+    """For each of many hash classes, whether the set has an odd number of its members.
 
-    Two sets differ in at least as many members as in such bits.
+    Two sets differ in at least as many members as in such bits.  There are two to four classes
+    for each member, a power of two; half as many come from folding the bits in the middle.
     """
-    odd = np.bincount((own & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1
+    classes = max(MIN_PARITY_BITS, 1 << (2 * len(own) - 1).bit_length())
+    odd = np.bincount((own & np.uint64(classes - 1)).astype(np.int64), minlength=classes) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -244,8 +246,18 @@ def _linked(pairs: DataFrame, holders: DataFrame, docs: DataFrame) -> DataFrame:
     for x in "ab":
         pairs = pairs.join(brief.select(F.col("set_id").alias(x), F.struct("n_shingles", "bits").alias(f"{x}_brief")), x)
     n, m = F.col("a_brief.n_shingles"), F.col("b_brief.n_shingles")
+
+    def folded(bits: Column, other: Column) -> Column:
+        half = (F.size(bits) / 2).cast("int")
+        return F.when(
+            F.size(bits) > F.size(other),
+            F.zip_with(F.slice(bits, 1, half), F.slice(bits, half + 1, half), lambda x, y: x.bitwiseXOR(y)),
+        ).otherwise(bits)
+
+    x, y = F.col("a_brief.bits"), F.col("b_brief.bits")
     apart = F.aggregate(
-        F.zip_with("a_brief.bits", "b_brief.bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, c: s + c
+        F.zip_with(folded(x, y), folded(y, x), lambda p, q: F.coalesce(F.bit_count(p.bitwiseXOR(q)), F.lit(0))),
+        F.lit(0), lambda total, count: total + count,
     )
     # Similar sets differ in at most (100 - PERCENT) of (100 + PERCENT) parts of their members.
     maybe = pairs.where((100 * F.least(n, m) >= PERCENT * F.greatest(n, m)) & ((100 + PERCENT) * apart <= (100 - PERCENT) * (n + m)))
