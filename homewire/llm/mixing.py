@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homewire.llm.common import SPACE, read_table
-from homewire.session import materialize
+from homewire.session import bounded_broadcast, materialize
 
 # Sources in code-point order get these weights in turn, and share this multiple of all words.
 WEIGHTS = (3, 1, 2)
@@ -110,7 +110,9 @@ def sampling_plan(rows: DataFrame, **shares) -> DataFrame:
         .where("so_far >= rest and so_far - words < rest")
         .select("of", F.col("mix_key").alias("last_key"), ((F.col("rest") - F.col("so_far") + F.col("words")) / F.col("words")).alias("last_part"))
     )
-    return targets.join(border, F.col("of").eqNullSafe(F.col("source")), "left").drop("of", "budget")
+    return materialize(
+        targets.join(border, F.col("of").eqNullSafe(F.col("source")), "left").drop("of", "budget"), "mix_plan"
+    )
 
 
 def taken(rows: DataFrame, plan: DataFrame) -> DataFrame:
@@ -121,7 +123,7 @@ def taken(rows: DataFrame, plan: DataFrame) -> DataFrame:
         .when(F.col("mix_key") == F.col("_last_key"), F.round(F.col("mix_size") * F.col("_last_part")))
         .otherwise(0)
     )
-    return rows.join(plan, F.col("_of").eqNullSafe(F.col("source"))).select(
+    return rows.join(bounded_broadcast(plan), F.col("_of").eqNullSafe(F.col("source"))).select(
         *rows.columns, F.col("_source_size").alias("source_size"), F.col("_target").alias("target"),
         (F.col("_epochs") * F.col("mix_size") + part).cast("long").alias("taken"),
     )
