@@ -31,7 +31,7 @@ ENDINGS = 300
 CLASSES = 32
 PASSES = 8
 # The counts of so many frequent words are sent to the tasks; those of all others are joined.
-SENT = 200_000
+SENT = 50_000
 # Distinct words that a task counts before it sends their counts on.
 HELD = 1_000_000
 END = b"\n"

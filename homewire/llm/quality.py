@@ -110,7 +110,7 @@ def learn(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> Qua
         .mapInArrow(rows, "quality int, features array<double>").toPandas()
     )
     # A fixed order, so that the same pairs are drawn however the rows arrive.
-    table = np.array(found["features"].tolist(), dtype=float).reshape(len(found), -1)
+    table = np.array(found["features"].tolist(), dtype=float).reshape(len(found), len(features(b"")))
     good = found["quality"].to_numpy(dtype=int) == 1
     order = np.lexsort([*table.T[:4], good]) if len(found) else np.arange(0)
     return fit(table[order], good[order])
