@@ -73,19 +73,24 @@ def next_ids(docs: DataFrame) -> DataFrame:
 
 
 def with_next(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text, n_chars) with what the edit of a text needs of the next document:
-    next_head, its first floor(n_chars / 4) code points, and next_sketch.
+    """``docs`` (doc_id, text) with what the edit of a text needs of the next document:
+    next_head, its first code points, a quarter as many as the text has, and next_sketch.
 
     Of rows that repeat the next id, the one with the smallest head counts.  A row without an id
     has no next document.
     """
-    order = next_ids(docs).select(F.col("doc_id").alias("for_id"), F.floor(F.col("n_chars") / 4).cast("int").alias("k"), "next_id")
+    # Both joins read the same two columns of the same rows, so the texts are shuffled once.
+    known = docs.where("doc_id is not null")
+    lengths = known.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"))
+    order = next_ids(lengths).select(F.col("doc_id").alias("for_id"), F.floor(F.col("n_chars") / 4).cast("int").alias("k"), "next_id")
     heads = (
-        docs.select("doc_id", "text").join(order, F.col("doc_id") == F.col("next_id"))
+        known.select("doc_id", "text").join(order, F.col("doc_id") == F.col("next_id"))
         .select("for_id", F.expr("left(text, k)").alias("head"), sketch(F.col("text")).alias("sketch"))
         .groupBy("for_id").agg(F.min(F.struct("head", "sketch")).alias("next"))
     )
-    return docs.join(heads, F.col("doc_id") == F.col("for_id"), "left").select(
+    joined = known.join(heads, F.col("doc_id") == F.col("for_id"), "left")
+    joined = joined.unionByName(docs.where("doc_id is null"), allowMissingColumns=True)
+    return joined.select(
         *docs.columns,
         F.coalesce("next.head", F.lit("")).alias("next_head"),
         F.coalesce("next.sketch", F.array().cast("array<bigint>")).alias("next_sketch"),
@@ -99,9 +104,9 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_table(spark, data_dir, "documents").select(
         "doc_id", F.coalesce("text", F.lit("")).alias("text")
-    ).withColumn("n_chars", F.length("text").cast("long"))
+    )
     edited = F.concat(F.expr("left(text, cast(n_chars - floor(n_chars / 4) as int))"), F.col("next_head"))
-    rows = with_next(docs).select(
+    rows = with_next(docs).withColumn("n_chars", F.length("text").cast("long")).select(
         "doc_id", "n_chars", F.sha2(edited, 256).alias("edited_sha256"),
         F.explode(F.array(F.struct(
             sketch(F.col("text")).alias("own"), sketch(edited).alias("edited"), F.col("next_sketch").alias("next")
