@@ -38,7 +38,7 @@ PARTS = 64
 # at most so many rounds, before the pairs that are still apart are joined.
 CROWD = 24
 LEADERS = 4
-ROUNDS = 4
+ROUNDS = 2
 
 
 def shingles(text: bytes) -> np.ndarray:
@@ -179,10 +179,10 @@ def _shared_marks(docs: DataFrame, counts) -> np.ndarray:
 
 
 def _prefix_shingles(docs: DataFrame, counts, marks) -> DataFrame:
-    """set_id, matches and token of every prefix shingle that different sets share.
+    """set_id, matches, size and token of every prefix shingle that different sets share.
 
-    The marks let few others through, which a second count takes out.  Sets with fewer shared
-    shingles than they demand are left out as well.
+    The marks let some others through, which match nothing later.  Sets with fewer shared
+    shingles than they demand are left out.
     """
 
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,21 +196,18 @@ def _prefix_shingles(docs: DataFrame, counts, marks) -> DataFrame:
                 if len(own) and (name := set_id(own)) not in rows:
                     first, matches = prefix(own, known, usual)
                     cells = _cell(first)
-                    rows[name] = matches, first[(bits[cells >> 3] >> (7 - (cells & 7))) & 1 == 1].view(np.int64)
-            sizes = [len(tokens) for _, tokens in rows.values()]
+                    shared = first[(bits[cells >> 3] >> (7 - (cells & 7))) & 1 == 1].view(np.int64)
+                    rows[name] = matches, len(own), shared if len(shared) >= matches else shared[:0]
+            sizes = [len(tokens) for *_, tokens in rows.values()]
             yield pa.record_batch({
                 "set_id": np.repeat(np.array(list(rows), np.int64), sizes),
-                "matches": np.repeat(np.array([m for m, _ in rows.values()], np.int32), sizes),
-                "token": np.concatenate([np.zeros(0, np.int64), *(tokens for _, tokens in rows.values())]),
+                "matches": np.repeat(np.array([m for m, *_ in rows.values()], np.int32), sizes),
+                "size": np.repeat(np.array([n for _, n, _ in rows.values()], np.int32), sizes),
+                "token": np.concatenate([np.zeros(0, np.int64), *(tokens for *_, tokens in rows.values())]),
             })
 
-    found = materialize(
-        docs.select("text").mapInArrow(held, "set_id long, matches int, token long").distinct(), "prefix_shingles"
-    )
-    shared = found.groupBy("token").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a <> b")
-    found = found.join(shared.select("token"), "token")
-    enough = found.groupBy("set_id", "matches").agg(F.count("*").alias("n")).where("n >= matches")
-    return materialize(found.join(enough.select("set_id"), "set_id"), "prefix_shingles")
+    found = docs.select("text").mapInArrow(held, "set_id long, matches int, size int, token long")
+    return materialize(found.distinct(), "prefix_shingles")
 
 
 def _holders(members: DataFrame, tokens: DataFrame) -> DataFrame:
@@ -242,7 +239,7 @@ def _linked(pairs: DataFrame, holders: DataFrame, docs: DataFrame) -> DataFrame:
     Sizes and parity bits rule most others out.  For the rest, each set goes to the pairs it is
     in, so that a set with very many partners is spread out.
     """
-    brief = bounded_broadcast(holders.drop("doc_id"))
+    brief = holders.drop("doc_id").hint("shuffle_hash")
     for x in "ab":
         pairs = pairs.join(brief.select(F.col("set_id").alias(x), F.struct("n_shingles", "bits").alias(f"{x}_brief")), x)
     n, m = F.col("a_brief.n_shingles"), F.col("b_brief.n_shingles")
@@ -304,15 +301,19 @@ def components(links: DataFrame, passes: int | None = None) -> DataFrame:
 
 
 def _open(tokens: DataFrame, labels: DataFrame | None) -> DataFrame:
-    """The prefix shingles that different components share, with the number of sets that have each."""
+    """The prefix shingles that different components share, with the component of each set."""
     if labels is None:
         rows = tokens.withColumn("component", F.col("set_id"))
     else:
         rows = tokens.join(bounded_broadcast(labels), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    mixed = rows.groupBy("token").agg(
-        F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("held_by")
-    ).where("x <> y")
-    return materialize(rows.join(mixed.select("token", "held_by"), "token"), "open_shingles")
+    mixed = rows.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    return materialize(rows.join(mixed.select("token"), "token"), "open_shingles")
+
+
+def _crowded(tokens: DataFrame) -> DataFrame:
+    """The prefix shingles that more than ``CROWD`` sets have."""
+    many = tokens.groupBy("token").agg(F.count("*").alias("n")).where(F.col("n") > CROWD).select("token")
+    return materialize(tokens.join(bounded_broadcast(materialize(many, "crowded")), "token"), "crowded_shingles")
 
 
 def _leader_pairs(rows: DataFrame, turn: int) -> DataFrame:
@@ -343,25 +344,23 @@ def similar_sets(docs: DataFrame, members: DataFrame, counts: np.ndarray) -> Dat
         return None
     tokens = _prefix_shingles(docs, sent, context.broadcast(marks.tobytes()))
     holders = _holders(members, tokens)
-    rows = _open(tokens, None)
-    crowded, links = materialize(rows.where(F.col("held_by") > CROWD).select(tokens.columns), "crowded_shingles"), None
+    crowded, links, labels = _crowded(tokens), None, None
     for turn in range(ROUNDS):
-        apart = _open(crowded, labels) if links is not None else rows.where(F.col("held_by") > CROWD)
-        found = materialize(_linked(_leader_pairs(apart, turn), holders, docs), "links")
+        found = materialize(_linked(_leader_pairs(_open(crowded, labels), turn), holders, docs), "links")
         links = found if links is None else links.unionByName(found)
         labels = components(links, passes=1)
         if found.count() < CROWD:
             break
     rows = _open(tokens, components(links))
-    a, b = (rows.select("token", *[F.col(c).alias(f"{x}_{c}") for c in ("set_id", "matches", "component")]) for x in "ab")
+    a, b = (rows.select("token", *[F.col(c).alias(f"{x}_{c}") for c in ("set_id", "matches", "size", "component")]) for x in "ab")
     pairs = (
         a.join(b, "token").where("a_set_id < b_set_id and a_component <> b_component")
+        .where(100 * F.least("a_size", "b_size") >= PERCENT * F.greatest("a_size", "b_size"))
         .groupBy(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b"))
         .agg(F.count("*").alias("n"), F.min(F.least("a_matches", "b_matches")).alias("needed"))
         .where("n >= needed").select("a", "b")
     )
-    found = _linked(pairs, holders, docs)
-    return components(found if links is None else links.unionByName(found))
+    return components(links.unionByName(materialize(_linked(pairs, holders, docs), "links")))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
