@@ -134,7 +134,7 @@ def device_snapshot(devices: DataFrame, events: DataFrame) -> DataFrame:
     """One row per valid registered device or reporting device: registry name, current switch
     status, newest availability text and the seq and ts of its newest event.
 
-    ``events`` are decoded events with replays collapsed, with a ``state`` column holding the
+    ``events`` are decoded events, replays allowed, with a ``state`` column holding the
     explicit 'ON'/'OFF' of counted state reports (NULL otherwise).  Everything per device comes
     from one partial aggregate over them.
     """

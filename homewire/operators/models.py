@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homewire.functions import payload as P
+from homewire.functions.columns import with_once
 from homewire.session import bounded_broadcast, materialize
 
 # Words in registry display names that state a device's kind, grouped into the three kinds.
@@ -44,8 +45,12 @@ def availability_word(online: Column) -> Column:
 
 
 def training_cutoff(days: DataFrame, share: float = 0.7) -> dt.date:
-    """The day splitting a period into training (before) and evaluation (on or after)."""
+    """The day splitting a period into training (before) and evaluation (on or after).
+
+    Without any day, the last day there is: nothing is left to evaluate."""
     row = days.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
+    if row.hi is None:
+        return dt.date.max
     span = (row.hi - row.lo).days
     return row.lo + dt.timedelta(days=max(1, int(span * share)))
 
@@ -57,7 +62,8 @@ def daily_features(events: DataFrame, readings: DataFrame) -> DataFrame:
 
     ``events`` are decoded events (replays collapsed), ``readings`` the numeric readings."""
     e = events.where(F.col("ts").isNotNull()).withColumn("day", F.to_date("ts"))
-    word = availability_word(F.col("online"))
+    e = with_once(e, word=availability_word(F.col("online")))
+    word = F.col("word")
     per = e.groupBy("device", "day").agg(
         F.count("*").alias("n_events"),
         F.count_if(F.col("kind") == "state").alias("n_state"),
@@ -81,7 +87,7 @@ FEATURES = ["n_events", "n_state", "n_avail", "n_offline", "n_odd_avail", "offli
 def offline_risk(events: DataFrame, readings: DataFrame, train_share: float = 0.7) -> DataFrame:
     """Per (device, day) after the training period: probability that the device reports
     offline on the next day, the observed outcome (NULL for the last day) and the held-out
-    area under the ROC curve of the model."""
+    area under the ROC curve of the model.  Empty when no day can be learned from."""
     f = materialize(daily_features(events, readings))
     nxt = f.select("device", F.date_sub("day", 1).alias("day"), (F.col("n_offline") > 0).alias("offline_next_day"))
     last_day = f.select(F.max("day")).scalar()
@@ -103,6 +109,10 @@ def offline_risk(events: DataFrame, readings: DataFrame, train_share: float = 0.
     train = assembled.where((F.col("day") < F.lit(cutoff)) & F.col("offline_next_day").isNotNull()).withColumn(
         "label", F.col("offline_next_day").cast("double")
     )
+    if train.isEmpty():
+        return f.sparkSession.createDataFrame(
+            [], "device string, day date, p_offline_next_day double, offline_next_day boolean, holdout_auc double"
+        )
     scaler = StandardScaler(inputCol="raw_features", outputCol="features").fit(train)
     model = LogisticRegression(maxIter=50, regParam=0.01, tol=1e-4).fit(scaler.transform(train))
     scored = model.transform(scaler.transform(assembled.where(F.col("day") >= F.lit(cutoff))))
@@ -173,7 +183,8 @@ def device_kinds(docs: DataFrame, records: DataFrame, dims: int = 256, seed: int
     its report count and the classifier's accuracy on held-out registered devices.
 
     ``docs`` are state documents (seq, device, doc), replays included; ``records`` the
-    raw registry (any record, valid or not, tells whether a device is registered).
+    raw registry (any record, valid or not, tells whether a device is registered).  Empty when
+    no registered device with a known kind reports.
     """
     profiles = materialize(key_profiles(docs, dims))
     labels = records.select(F.col("id").alias("device"), kind_from_name(F.col("name")).alias("kind"))
@@ -181,6 +192,10 @@ def device_kinds(docs: DataFrame, records: DataFrame, dims: int = 256, seed: int
         "label", F.array_position(F.array(*[F.lit(k) for k in KINDS]), F.col("kind")).cast("double") - 1
     )
     train, test = labelled.randomSplit([0.8, 0.2], seed=seed)
+    if train.isEmpty():
+        return docs.sparkSession.createDataFrame(
+            [], "device string, kind string, confidence double, n_reports bigint, holdout_accuracy double"
+        )
     model = LogisticRegression(family="multinomial", maxIter=100, regParam=0.01).fit(train)
     t = model.transform(test)
     accuracy = t.select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]

@@ -8,8 +8,8 @@ ranges, and the window runs per (key, bucket):
 
 1. Within a bucket, the previous row (or the last non-NULL value) comes from a window whose
    groups hold at most the rows of one order range, whatever the key.
-2. The last row of each (key, bucket) goes to a small table of one row per non-empty
-   bucket; a window over that table, ordered by bucket, gives each bucket the value carried
+2. A partial aggregate finds the last value of each (key, bucket), so only one small row per
+   task and non-empty bucket is shuffled for it; a window over these rows, ordered by bucket, gives each bucket the value carried
    in from the buckets before it (any number of empty buckets back).
 3. A join on (key, bucket) fills the first row of every bucket from the carried value.
 
@@ -53,7 +53,9 @@ def buckets(df: DataFrame, order_col: str | Column, target_rows: int = DEFAULT_T
     c = F.col(order_col) if isinstance(order_col, str) else order_col
     d = df.select(c.cast("double").alias("_q")).where(F.col("_q").isNotNull())
     n = d.count()
-    k = math.ceil(n / target_rows) if n else 0
+    # A few buckets for each shuffle partition spread the rows evenly; more would only grow the
+    # list of split points.
+    k = min(math.ceil(n / target_rows), 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     if k <= 1:
         return Buckets(())
     probs = [i / k for i in range(1, k)]
@@ -105,16 +107,17 @@ def _prepare(df: DataFrame, keys: Sequence[str], order: Sequence[Column], width:
 
 
 def _finish(df: DataFrame, names: list[str]) -> DataFrame:
-    return df.drop(*names, "_bkt", "_in", "_carry", "_tail", "_last", "_inc")
+    return df.drop(*names, "_bkt", "_in", "_carry")
 
 
-def _carried(inner: DataFrame, keys: Sequence[str], tail: Column, combine: str) -> DataFrame:
+def _carried(inner: DataFrame, rows: DataFrame, keys: Sequence[str], tail: Column, combine: str) -> DataFrame:
     """Join each row with the value carried in from earlier buckets of its key.
 
-    The last row of every (key, bucket) gives that bucket's tail; a window over the tails,
-    one row per non-empty bucket, combines those of all earlier buckets."""
+    ``inner`` holds the windowed rows and ``rows`` the same without a window.  The aggregate
+    ``tail`` over each (key, bucket) gives that bucket's tail; a window over the tails, one row
+    per non-empty bucket, combines those of all earlier buckets."""
     parts = [*keys, "_bkt"]
-    tails = inner.where(F.col("_last")).select(*parts, tail.alias("_tail"))
+    tails = rows.groupBy(*parts).agg(tail.alias("_tail"))
     tw = Window.partitionBy(*keys).orderBy("_bkt")
     if combine == "previous":
         carry = F.lag("_tail").over(tw)
@@ -141,8 +144,8 @@ def previous_values(
     d, names = _prepare(df, keys, order, width, descending)
     packed = F.struct(*[F.col(c).alias(c) for c in cols])
     w = Window.partitionBy(*keys, "_bkt").orderBy(*names)
-    inner = d.withColumn("_in", F.lag(packed).over(w)).withColumn("_last", F.lead(F.lit(1)).over(w).isNull())
-    joined = _carried(inner, keys, packed, "previous")
+    inner = d.withColumn("_in", F.lag(packed).over(w))
+    joined = _carried(inner, d, keys, F.max_by(packed, F.struct(*names)), "previous")
     prev = F.coalesce(F.col("_in"), F.col("_carry"))
     out = joined
     for c in cols:
@@ -165,10 +168,9 @@ def fill_forward(
     d, names = _prepare(df, keys, order, width, descending)
     w = Window.partitionBy(*keys, "_bkt").orderBy(*names)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inner = d.withColumn("_in", F.last(F.col(col), ignorenulls=True).over(upto)).withColumn(
-        "_last", F.lead(F.lit(1)).over(w).isNull()
-    )
-    joined = _carried(inner, keys, F.col("_in"), "last")
+    inner = d.withColumn("_in", F.last(F.col(col), ignorenulls=True).over(upto))
+    tail = F.max_by(col, F.when(F.col(col).isNotNull(), F.struct(*names)))
+    joined = _carried(inner, d, keys, tail, "last")
     out = joined.withColumn(out_col, F.coalesce(F.col("_in"), F.col("_carry")))
     return _finish(out, names)
 
@@ -185,12 +187,8 @@ def running_max_before(
     first), within ``keys`` by ``order``.  Keys must not be NULL."""
     d, names = _prepare(df, keys, order, width, False)
     w = Window.partitionBy(*keys, "_bkt").orderBy(*names)
-    inner = (
-        d.withColumn("_in", F.max(F.col(col)).over(w.rowsBetween(Window.unboundedPreceding, -1)))
-        .withColumn("_inc", F.max(F.col(col)).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .withColumn("_last", F.lead(F.lit(1)).over(w).isNull())
-    )
-    joined = _carried(inner, keys, F.col("_inc"), "max")
+    inner = d.withColumn("_in", F.max(F.col(col)).over(w.rowsBetween(Window.unboundedPreceding, -1)))
+    joined = _carried(inner, d, keys, F.max(col), "max")
     out = joined.withColumn(out_col, F.greatest(F.col("_in"), F.col("_carry")))
     return _finish(out, names)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from homewire.functions import payload as P
 from homewire.functions import topics as T
 from homewire.operators.dedup import one_per_seq
-from homewire.session import bounded_broadcast
+from homewire.session import bounded_broadcast, materialize
 
 
 def subscription_filter(
@@ -80,21 +80,26 @@ def matches(messages: DataFrame, subscriptions: DataFrame, max_broadcast_bytes:
 
 
 def topic_fanout(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """One row per (seq, subscriber) whose filters match the message, however many do."""
+    """One row per (seq, subscriber) whose filters match the message, however many do.
+
+    Filters are matched once per distinct topic; messages then only look their topic up."""
+    found = matches(messages.select("topic").distinct(), subscriptions).select("topic", "subscriber").distinct()
     m = one_per_seq(messages.select("seq", "topic"))
-    return matches(m, subscriptions).select("seq", "subscriber").distinct()
+    return m.join(bounded_broadcast(materialize(found, "topic_subscribers")), "topic").select("seq", "subscriber")
 
 
 def subscription_match_counts(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Per distinct (subscriber, pattern): validity, matching messages and their payload bytes.
 
-    Invalid filters match nothing and report zeros.
+    Messages are summed up per topic before filters are matched.  Invalid filters match nothing
+    and report zeros.
     """
     m = one_per_seq(messages.select("seq", "topic", P.byte_count(F.col("payload")).alias("n_bytes")))
+    topics = m.groupBy("topic").agg(F.count("*").alias("n_messages"), F.sum("n_bytes").alias("n_bytes"))
     counts = (
-        matches(m, subscriptions)
+        matches(topics, subscriptions)
         .groupBy("subscriber", "pattern")
-        .agg(F.count("*").alias("n_messages"), F.sum("n_bytes").alias("n_bytes"))
+        .agg(F.sum("n_messages").alias("n_messages"), F.sum("n_bytes").alias("n_bytes"))
     )
     filters = parsed_filters(subscriptions).select("subscriber", "pattern", "valid")
     return (

@@ -7,6 +7,8 @@ table rather than appending a second copy.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from homewire.operators import devices as V
 from homewire.operators.dedup import one_per_seq
 from homewire.operators.routing import subscription_filter
 from homewire.plans import store
+from homewire.session import materialize
 from homewire.sources import tables as S
 
 
@@ -80,11 +83,16 @@ def write_message_dedup(spark: SparkSession, messages_path: str, out_dir: str) -
 
 def apply_status_batch(spark: SparkSession, store_root: str, batch: DataFrame) -> DataFrame:
     """Merge one batch of messages into the stored device table as a new version."""
+    return merge_reports(spark, store_root, D.counted_events(batch))
+
+
+def merge_reports(spark: SparkSession, store_root: str, reports: DataFrame) -> DataFrame:
+    """Merge switch reports (seq, ts, device, state) into the stored table as a new version."""
     stored = store.read_latest(spark, store_root, schemas.DEVICE_STATUS)
     if stored is None:
         raise RuntimeError(f"no stored device table under {store_root}")
     n = store.versions(spark, store_root)[-1] + 1
-    merged = V.merge_status(stored, D.counted_events(batch))
+    merged = V.merge_status(stored, reports)
     path = store.commit(merged, store_root, n)
     return spark.read.schema(schemas.DEVICE_STATUS).parquet(path)
 
@@ -102,16 +110,18 @@ def device_status_merge(
     """Keep a stored device table current by merging the log one UTC day of publish time at a
     time (newest day first, then rows without ts), as a daily job would.
 
-    Each batch is a filtered scan (the ts filter reaches Parquet) and each merge writes a new
-    version of the table, so any batch can be reapplied without changing the result.
+    The log is decoded once and reduced to each device's newest report per day; every merge takes
+    one day of these and writes a new version of the table, so any batch can be reapplied without
+    changing the result.
     """
-    init_status_store(spark, records_path, store_root)
-    messages = S.message_scan(spark, messages_path)
-    days = [r.day for r in messages.select(F.to_date("ts").alias("day")).where("day is not null").distinct().collect()]
-    result = None
-    for day in sorted(days, reverse=True):
-        lo = F.lit(day).cast("timestamp")
-        batch = messages.where((F.col("ts") >= lo) & (F.col("ts") < lo + F.expr("INTERVAL 1 DAY")))
-        result = apply_status_batch(spark, store_root, batch)
-    result = apply_status_batch(spark, store_root, messages.where(F.col("ts").isNull()))
+    result = init_status_store(spark, records_path, store_root)
+    reports = D.counted_events(S.message_scan(spark, messages_path))
+    newest = reports.groupBy(F.to_date("ts").alias("day"), "device").agg(
+        F.max_by(F.struct("seq", "ts", "state"), "seq").alias("last")
+    )
+    newest = materialize(newest.select("day", "device", "last.*"), "daily_reports")
+    days = [r.day for r in newest.select("day").distinct().collect()]
+    for day in sorted(days, key=lambda d: (d is not None, d or dt.date.min), reverse=True):
+        batch = newest.where(F.col("day").eqNullSafe(F.lit(day))).drop("day")
+        result = merge_reports(spark, store_root, batch)
     return result

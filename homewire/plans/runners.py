@@ -24,7 +24,7 @@ from homewire.operators import traffic as X
 from homewire.operators.dedup import one_per_seq
 from homewire.operators.routing import subscription_filter, subscription_match_counts as _match_counts, topic_fanout as _fanout
 from homewire.plans import jobs
-from homewire.session import configure, materialize, new_output_dir
+from homewire.session import bounded_broadcast, configure, materialize, new_output_dir
 from homewire.sources import tables as S
 from homewire.streaming import jobs as stream
 
@@ -47,10 +47,6 @@ def _unique_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_per_seq(D.decode_events(_messages(spark, data_dir)))
 
 
-def _unique_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    return one_per_seq(D.state_events(_messages(spark, data_dir)))
-
-
 def _unique_avail(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_per_seq(D.availability_events(_messages(spark, data_dir)))
 
@@ -229,8 +225,8 @@ def registry_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current picture per known or reporting device: registry, status, availability, last event."""
-    events = one_per_seq(D.events_with_state(_messages(spark, data_dir)))
-    return V.device_snapshot(_devices(spark, data_dir), events)
+    # Copies of a message cannot change which event is newest, so they stay in.
+    return V.device_snapshot(_devices(spark, data_dir), D.events_with_state(_messages(spark, data_dir)))
 
 
 def silent_devices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,12 +246,20 @@ def new_devices_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_device_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's newest state report and its report count."""
-    return H.latest_device_state(_unique_states(spark, data_dir))
+    # Reports are counted without their documents; only the newest ones are decoded in full.
+    m = _messages(spark, data_dir)
+    newest = one_per_seq(D.state_documents(m).select("seq", "device")).groupBy("device").agg(
+        F.max("seq").alias("seq"), F.count("*").alias("n_reports")
+    )
+    newest = materialize(newest, "newest_reports")
+    chosen = m.join(bounded_broadcast(newest.select("seq")), "seq", "left_semi")
+    reports = one_per_seq(D.state_events(chosen)).join(newest, ["device", "seq"])
+    return reports.select("device", "seq", "ts", "is_on", "raw", "n_reports")
 
 
 def latest_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's newest availability text."""
-    return H.latest_availability(_unique_avail(spark, data_dir))
+    return H.latest_availability(D.availability_events(_messages(spark, data_dir)))
 
 
 def state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,8 +283,8 @@ def availability_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_state_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each device resends an unchanged state document."""
-    states = materialize(_unique_states(spark, data_dir).select("seq", "device", "raw"), "state_events")
-    return H.repeated_state_reports(states, _width(spark, data_dir))
+    digests = one_per_seq(H.document_digests(D.state_events(_messages(spark, data_dir))))
+    return H.repeated_state_reports(materialize(digests, "document_digests"), _width(spark, data_dir))
 
 
 def availability_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -346,7 +350,7 @@ def energy_daily_use(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def low_battery_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices whose newest battery reading is below 20."""
-    return R.low_battery_devices(_readings(spark, data_dir))
+    return R.low_battery_devices(R.state_readings(D.state_documents(_messages(spark, data_dir))))
 
 
 def reading_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -498,7 +502,8 @@ def offline_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from homewire.operators import models as M
 
     configure(spark)
-    return M.offline_risk(_unique_events(spark, data_dir), _readings(spark, data_dir))
+    events = D.documents(_messages(spark, data_dir)).select("seq", "ts", "device", "kind", "online")
+    return M.offline_risk(one_per_seq(events), _readings(spark, data_dir))
 
 
 def device_kind_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -520,4 +525,5 @@ def reading_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     predicted = M.device_kinds(D.state_documents(_messages(spark, data_dir)), records).select("device", "kind")
     kinds = materialize(named.unionByName(predicted))
     days = _messages(spark, data_dir).select(F.to_date("ts").alias("day")).where(F.col("day").isNotNull())
-    return M.reading_anomalies(_readings(spark, data_dir), kinds, M.training_cutoff(days))
+    readings = materialize(_readings(spark, data_dir), "readings")
+    return M.reading_anomalies(readings, kinds, M.training_cutoff(days))

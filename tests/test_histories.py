@@ -12,6 +12,8 @@ from collections import Counter, defaultdict
 import pytest
 
 import model
+from pyspark.sql import functions as F
+
 from homewire.operators import commands as C
 from homewire.operators import decode as D
 from homewire.operators import devices as V
@@ -129,7 +131,7 @@ def test_latest_and_repeats(spark, folder, width, decoded):
     for d, e in latest.items():
         assert (got[d].seq, got[d].is_on, got[d].n_reports) == (e["seq"], e["is_on"], count[d])
         assert model.same_json(json.loads(got[d].raw), e["doc"])
-    rep = {r.device: (r.n_reports, r.n_unchanged) for r in H.repeated_state_reports(st, width).collect()}
+    rep = {r.device: (r.n_reports, r.n_unchanged) for r in H.repeated_state_reports(H.document_digests(st), width).collect()}
     assert rep == {d: (count[d], unchanged[d]) for d in count}
 
 
@@ -263,3 +265,13 @@ def test_command_reply_stats(spark, folder):
             assert g.p50_reply_seconds in delays and g.p95_reply_seconds in delays
         else:
             assert g.p50_reply_seconds is None
+
+
+def test_numbers_compare_by_value_in_repeated_reports(spark):
+    # Made-up reports: every spelling of one value, inside and outside of strings.
+    same = ['{"a":100}', '{"a":1E2}', '{"a":1e2}', '{"a":100.0}', '{"a":[{"b":1e7}]}', '{"a":[{"b":10000000}]}',
+            '{"a":0.5}', '{"a":5e-1}', '{"a":"1E2"}', '{"a":"100"}']
+    df = spark.createDataFrame([(i, "d", raw) for i, raw in enumerate(same)], "seq long, device string, text string")
+    states = df.select("seq", "device", F.to_json(F.parse_json("text")).alias("raw"))
+    row = H.repeated_state_reports(H.document_digests(states), 3).first()
+    assert (row.n_reports, row.n_unchanged) == (10, 5)

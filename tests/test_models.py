@@ -57,3 +57,21 @@ def test_reading_anomalies_on_made_up_readings(spark):
     assert abs(out[1000].median - med) < 0.2
     assert abs(out[1000].spread - (q3 - q1) / 1.349) < 0.2
     assert not out[1000].is_anomaly and out[1001].is_anomaly
+
+
+def _log(spark, folder, messages):
+    # Made-up messages and registry records for the test.
+    schemas = runners.schemas
+    spark.createDataFrame(messages, schemas.MESSAGES).write.parquet(f"{folder}/mqtt_messages.parquet")
+    spark.createDataFrame([("a", "Plug a", "ON")], schemas.DEVICE_RECORDS).write.parquet(f"{folder}/device_records.parquet")
+    return str(folder)
+
+
+def test_models_answer_short_and_empty_logs(spark, tmp_path):
+    day = dt.datetime(2026, 3, 2, 12)
+    short = [(1, day, "zigbee2mqtt/a", bytearray(b'{"battery":5}')), (2, day, "zigbee2mqtt/b", bytearray(b'{"state":"ON"}'))]
+    for name, messages in (("short", short), ("empty", [])):
+        folder = _log(spark, tmp_path / name, messages)
+        assert runners.offline_risk_model(spark, folder).collect() == []
+        assert all(r.kind in M.KINDS for r in runners.device_kind_classifier(spark, folder).collect())
+        assert runners.reading_anomaly_model(spark, folder).collect() == []
