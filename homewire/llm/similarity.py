@@ -12,7 +12,7 @@ that are not yet connected remain for the full join.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +32,9 @@ MOST_MATCHES = 6
 COUNT_BITS = 20
 MARK_BITS = 26
 MIN_PARITY_BITS = 256
-# Such an array is summed up in this many parts.
-PARTS = 64
+# The counts are summed up in this many parts of 4 KB, so that a batch of parts from very many tasks
+# stays small.
+PARTS = 1024
 # Where more sets than this share a prefix shingle, they are first compared with a few leaders, in
 # at most so many rounds, before the pairs that are still apart are joined.
 CROWD = 24
@@ -93,31 +94,27 @@ def prefix(own: np.ndarray, counts: np.ndarray, usual: float) -> tuple[np.ndarra
     return own[order[: len(own) - needed + best + 1]], best + 1
 
 
-def _combined(parts: DataFrame, join: Callable[[np.ndarray, np.ndarray], np.ndarray], kind: str) -> np.ndarray:
-    """One array of fixed size from its parts (part, cells) made by many tasks.
+def _total_counts(parts: DataFrame) -> np.ndarray:
+    """The sum of the counts that many tasks made, given in parts (part, cells).
 
-    Each part is folded up as a stream, so no task holds more than one part at a time.
+    Each part is added up as a stream, so no task holds all counts of more than its own parts.
     """
 
-    def folded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, cells in zip(batch.column("part").to_pylist(), batch.column("cells")):
-                cells = np.frombuffer(cells.as_py(), kind)
-                held[part] = join(held[part], cells) if part in held else cells
-        yield pa.record_batch({
-            "part": pa.array(list(held), pa.int32()), "cells": pa.array([c.tobytes() for c in held.values()], pa.binary()),
-        })
+                held[part] = held.get(part, 0) + np.frombuffer(cells.as_buffer(), np.uint32).astype(np.int64)
+        yield _parts(held)
 
-    rows = parts.repartition(PARTS, "part").mapInArrow(folded, "part int, cells binary").collect()
-    return np.concatenate([np.frombuffer(r.cells, kind) for r in sorted(rows, key=lambda r: r.part)])
+    rows = parts.repartition("part").mapInArrow(added, "part int, cells binary").collect()
+    return np.concatenate([np.frombuffer(r.cells, np.uint32) for r in sorted(rows, key=lambda r: r.part)])
 
 
-def _split(cells: np.ndarray) -> pa.RecordBatch:
-    parts = np.split(cells, PARTS)
-    return pa.record_batch({
-        "part": pa.array(range(PARTS), pa.int32()), "cells": pa.array([c.tobytes() for c in parts], pa.binary()),
-    })
+def _parts(counts: dict[int, np.ndarray]) -> pa.RecordBatch:
+    """Counts by part as rows of part and cells; a count stops at the largest that fits four bytes."""
+    cells = [np.minimum(c, 2**32 - 1).astype(np.uint32).tobytes() for c in counts.values()]
+    return pa.record_batch({"part": pa.array(list(counts), pa.int32()), "cells": pa.array(cells, pa.binary())})
 
 
 def _members(docs: DataFrame) -> DataFrame:
@@ -138,7 +135,7 @@ def _members(docs: DataFrame) -> DataFrame:
                 "part": pa.nulls(len(sets), pa.int32()), "cells": pa.nulls(len(sets), pa.binary()),
             })
         if id_type is not None:
-            cells = _split(np.minimum(total, 2**32 - 1).astype(np.uint32))
+            cells = _parts(dict(enumerate(np.split(total, PARTS))))
             yield pa.record_batch({
                 "doc_id": pa.nulls(PARTS, id_type), "n_shingles": pa.nulls(PARTS, pa.int64()),
                 "set_id": pa.nulls(PARTS, pa.int64()), "bits": pa.nulls(PARTS, pa.list_(pa.int64())), "part": cells.column("part"), "cells": cells.column("cells"),
@@ -149,7 +146,7 @@ def _members(docs: DataFrame) -> DataFrame:
 
 
 def _shared_marks(docs: DataFrame, counts) -> np.ndarray:
-    """A bit for every hash range with a prefix shingle that two different sets have."""
+    """A bit for every hash range with a prefix shingle that two different sets have, in words of 64."""
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.frombuffer(counts.value, np.uint32)
@@ -163,19 +160,19 @@ def _shared_marks(docs: DataFrame, counts) -> np.ndarray:
             if tokens:
                 yield pa.record_batch({"token": np.concatenate(tokens).view(np.int64), "set_id": np.concatenate(ids)})
 
-    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.zeros(1 << MARK_BITS, bool)
-        for batch in batches:
-            token = batch.column("token").to_numpy().view(np.uint64)
-            bits[_cell(token)] = True
-        if bits.any():
-            yield _split(np.packbits(bits))
-
     shared = (
         docs.select("text").mapInArrow(prefixes, "token long, set_id long")
         .groupBy("token").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a <> b")
+        .select(F.shiftrightunsigned("token", 64 - MARK_BITS).alias("cell"))
+    )
+    words = (
+        shared.groupBy(F.shiftright("cell", 6).alias("word"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(cell & 63 as int))")).alias("bits"))
     )
-    return _combined(shared.select("token").mapInArrow(marked, "part int, cells binary"), np.bitwise_or, "uint8")
+    marks = np.zeros(1 << (MARK_BITS - 6), np.uint64)
+    found = words.toArrow()
+    marks[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return marks
 
 
 def _prefix_shingles(docs: DataFrame, counts, marks) -> DataFrame:
@@ -188,7 +185,7 @@ def _prefix_shingles(docs: DataFrame, counts, marks) -> DataFrame:
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.frombuffer(counts.value, np.uint32)
         usual = float(np.median(known))
-        bits = np.frombuffer(marks.value, np.uint8)
+        bits = np.frombuffer(marks.value, np.uint64)
         for batch in pieces(batches):
             rows: dict[int, tuple] = {}
             for text in utf8(batch, "text"):
@@ -196,7 +193,7 @@ def _prefix_shingles(docs: DataFrame, counts, marks) -> DataFrame:
                 if len(own) and (name := set_id(own)) not in rows:
                     first, matches = prefix(own, known, usual)
                     cells = _cell(first)
-                    shared = first[(bits[cells >> 3] >> (7 - (cells & 7))) & 1 == 1].view(np.int64)
+                    shared = first[(bits[cells >> 6] >> (cells & 63).astype(np.uint64)) & np.uint64(1) == 1].view(np.int64)
                     rows[name] = matches, len(own), shared if len(shared) >= matches else shared[:0]
             sizes = [len(tokens) for *_, tokens in rows.values()]
             yield pa.record_batch({
@@ -375,7 +372,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     alone = F.col("n_shingles") == 0
     if cells.isEmpty():
         return rows.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    counts = _combined(cells, lambda a, b: np.minimum(a.astype(np.int64) + b, 2**32 - 1).astype(np.uint32), "uint32")
+    counts = _total_counts(cells)
     groups = similar_sets(docs, rows, counts)
     if groups is not None:
         rows = rows.join(groups, "set_id", "left").withColumn("set_id", F.coalesce("component", "set_id"))
