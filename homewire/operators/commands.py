@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homewire.functions import payload as P
@@ -29,14 +29,35 @@ def valid_requests(requests: DataFrame) -> DataFrame:
 def encode_commands(requests: DataFrame) -> DataFrame:
     """One command per request with a device and a value: topic, JSON payload
     {"state":"ON"|"OFF"} as bytes, QoS 1, not retained.  Every request is sent, repeats too."""
-    state = F.when(F.col("is_on"), F.lit("ON")).otherwise(F.lit("OFF"))
-    return valid_requests(requests).select(
-        "seq",
+    return valid_requests(requests).select("seq", *_command_columns())
+
+
+def _command_columns() -> list[Column]:
+    """topic, payload, qos and retain of the command for a request's device and is_on."""
+    return [
         set_topic(F.col("device")).alias("topic"),
-        F.to_json(F.struct(state.alias("state"))).cast("binary").alias("payload"),
+        F.to_json(F.struct(_wanted_status().alias("state"))).cast("binary").alias("payload"),
         F.lit(COMMAND_QOS).cast("int").alias("qos"),
         F.lit(COMMAND_RETAIN).alias("retain"),
+    ]
+
+
+def _wanted_status() -> Column:
+    return F.when(F.col("is_on"), F.lit("ON")).otherwise(F.lit("OFF"))
+
+
+def resend_commands(requests: DataFrame, statuses: DataFrame) -> DataFrame:
+    """The newest request of every registered device whose status is not what it asked for, as a
+    command with its device.
+
+    ``statuses`` holds id and status of each device.  Copies of a request change nothing, and
+    each device gets one command at most.
+    """
+    newest = valid_requests(requests).groupBy("device").agg(
+        F.max("seq").alias("seq"), F.max_by("is_on", "seq").alias("is_on")
     )
+    outdated = newest.join(statuses, F.col("device") == F.col("id")).where(F.col("status") != _wanted_status())
+    return outdated.select("device", "seq", *_command_columns())
 
 
 def outbox_layout(commands: DataFrame) -> DataFrame:

@@ -52,6 +52,14 @@ def command_outbox(spark: SparkSession, requests_path: str, out_dir: str) -> Dat
     return write_outbox(C.encode_commands(one_per_seq(requests)), out_dir)
 
 
+def resend_commands(requests: DataFrame, statuses: DataFrame, out_dir: str) -> DataFrame:
+    """After an outage: write a command to an outbox folder for every device that is not in the
+    state last asked of it.  The folder is replaced, so a rerun does not send twice."""
+    commands = C.resend_commands(requests, statuses)
+    C.outbox_layout(commands).write.mode("overwrite").parquet(out_dir)
+    return requests.sparkSession.read.schema(commands.schema).parquet(out_dir)
+
+
 def write_device_table(spark: SparkSession, records_path: str, out_dir: str) -> DataFrame:
     """Validate device records and write the device table."""
     V.device_table(S.device_records(spark, records_path)).write.mode("overwrite").parquet(out_dir)

@@ -154,6 +154,13 @@ def command_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def resend_commands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes a command for every device that is not in the state last asked of it; returns them."""
+    return jobs.resend_commands(
+        S.requests_in(spark, data_dir), device_status(spark, data_dir), new_output_dir(spark, "resend_commands")
+    )
+
+
 def toggle_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests that reverse the device's previous request within ten seconds."""
     return C.toggle_bursts(S.requests_in(spark, data_dir))
@@ -292,6 +299,14 @@ def availability_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.availability_values(_unique_avail(spark, data_dir))
 
 
+def device_uptime_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each device was online and offline on each UTC day."""
+    m = _messages(spark, data_dir)
+    marks = materialize(H.availability_marks(D.availability_events(m)), "availability_marks")
+    width = O.buckets(marks, F.unix_micros("ts"))
+    return H.device_uptime_daily(marks, m.select(F.max("ts")).scalar(), width)
+
+
 def bridge_state_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of the bridge's own online/offline state."""
     values = materialize(one_per_seq(H.bridge_state_values(_messages(spark, data_dir))), "bridge_states")

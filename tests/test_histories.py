@@ -275,3 +275,36 @@ def test_numbers_compare_by_value_in_repeated_reports(spark):
     states = df.select("seq", "device", F.to_json(F.parse_json("text")).alias("raw"))
     row = H.repeated_state_reports(H.document_digests(states), 3).first()
     assert (row.n_reports, row.n_unchanged) == (10, 5)
+
+
+def test_uptime_spans_days_and_follows_the_newest_word(spark):
+    t = lambda day, hour: dt.datetime(2026, 3, day, hour, tzinfo=dt.timezone.utc)
+    rows = [
+        (1, t(2, 18), "a", "online"),
+        (2, t(3, 6), "a", "Offline"),  # another case: skipped
+        (3, t(4, 6), "a", "online"),
+        (4, t(4, 6), "a", '{"state":"offline"}'),  # same moment, later arrival: holds
+        (4, t(4, 6), "a", '{"state":"offline"}'),
+        (5, None, "a", "online"),
+        (6, t(4, 12), "b", "offline"),  # the end of the log: no known time
+        (7, t(3, 0), "c", '["online"]'),
+    ]
+    marks = H.availability_marks(spark.createDataFrame(rows, "seq long, ts timestamp, device string, online string"))
+    for width in (3_600_000_000, O.Buckets(())):
+        got = H.device_uptime_daily(marks, F.lit(t(4, 12)), width).collect()
+        assert sorted((r.device, r.day.day, r.online_seconds, r.offline_seconds, r.uptime) for r in got) == [
+            ("a", 2, 21600.0, 0.0, 1.0), ("a", 3, 86400.0, 0.0, 1.0), ("a", 4, 21600.0, 21600.0, 0.5),
+        ]
+
+
+def test_only_devices_in_another_state_are_commanded_again(spark):
+    requests = spark.createDataFrame(
+        [(1, "a", False), (2, "a", True), (2, "a", True), (3, "b", True), (4, "b", None), (5, "A", False), (6, None, True), (7, "c", False)],
+        "seq long, device string, is_on boolean",
+    )
+    statuses = spark.createDataFrame([("a", "OFF"), ("b", "ON"), ("c", "ON"), ("d", "ON")], "id string, status string")
+    got = C.resend_commands(requests, statuses).collect()
+    assert sorted((r.device, r.seq, r.topic, bytes(r.payload), r.qos, r.retain) for r in got) == [
+        ("a", 2, "zigbee2mqtt/a/set", b'{"state":"ON"}', 1, False),
+        ("c", 7, "zigbee2mqtt/c/set", b'{"state":"OFF"}', 1, False),
+    ]
