@@ -507,7 +507,9 @@ def event_counts_watermarked_stream(spark: SparkSession, data_dir: str) -> DataF
     stream.event_counts_watermarked_stream(
         spark, S.table_path(data_dir, "mqtt_messages"), out, ckpt
     ).awaitTermination()
-    return spark.read.parquet(out)
+    return spark.read.schema(
+        "device string, kind string, window_start timestamp, n_events bigint, n_on bigint"
+    ).parquet(out)
 
 
 # Learned reports.

@@ -95,7 +95,7 @@ def command_stream(
 
 def read_outbox(spark: SparkSession, outbox: str) -> DataFrame:
     """All commands written to an outbox folder by ``command_stream``."""
-    return spark.read.parquet(outbox).select(*schemas.COMMANDS.fieldNames())
+    return spark.read.schema(schemas.COMMANDS).parquet(outbox).select(*schemas.COMMANDS.fieldNames())
 
 
 def _update_log(root: str):
