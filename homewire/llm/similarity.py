@@ -178,8 +178,8 @@ def _shared_marks(docs: DataFrame, counts) -> np.ndarray:
 def _prefix_shingles(docs: DataFrame, counts, marks) -> DataFrame:
     """set_id, matches, size and token of every prefix shingle that different sets share.
 
-    The marks let some others through, which match nothing later.  Sets with fewer shared
-    shingles than they demand are left out.
+    The marks let some others through, which match nothing later.  A set stays even with fewer
+    shared shingles than it demands, because a pair needs only the smaller demand of its two sets.
     """
 
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,7 +194,7 @@ def _prefix_shingles(docs: DataFrame, counts, marks) -> DataFrame:
                     first, matches = prefix(own, known, usual)
                     cells = _cell(first)
                     shared = first[(bits[cells >> 6] >> (cells & 63).astype(np.uint64)) & np.uint64(1) == 1].view(np.int64)
-                    rows[name] = matches, len(own), shared if len(shared) >= matches else shared[:0]
+                    rows[name] = matches, len(own), shared
             sizes = [len(tokens) for *_, tokens in rows.values()]
             yield pa.record_batch({
                 "set_id": np.repeat(np.array(list(rows), np.int64), sizes),

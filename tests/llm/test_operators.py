@@ -45,8 +45,8 @@ def shingle_set(text):
     return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
 
 
-def test_near_duplicates_match_all_pairs(docs, empty):
-    rows = [(r.doc_id, shingle_set(r.text)) for r in docs.where("doc_id is not null").collect()]
+def assert_groups_match_all_pairs(table):
+    rows = [(r.doc_id, shingle_set(r.text)) for r in table.collect()]
     parent = {i: i for i, _ in rows}
 
     def root(i):
@@ -59,11 +59,24 @@ def test_near_duplicates_match_all_pairs(docs, empty):
             if i < j and a and 100 * len(a & b) >= 75 * len(a | b):
                 x, y = sorted((root(i), root(j)))
                 parent[y] = x
-    found = similarity.near_duplicates(docs.where("doc_id is not null")).collect()
+    found = similarity.near_duplicates(table).collect()
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in found) == Counter((i, len(s), root(i)) for i, s in rows)
+
+
+def test_near_duplicates_match_all_pairs(docs, empty):
+    assert_groups_match_all_pairs(docs.where("doc_id is not null"))
     assert similarity.near_duplicates(empty).count() == 0
 
 
+def test_extended_copies_of_a_common_text_are_linked(spark):
+    rows = []
+    for n in (39, 59, 79, 99):
+        text = [f"t{n}w{i}" for i in range(n)]
+        longer = text + [f"t{n}new{i}" for i in range((n - 4) // 3)]
+        rows += [" ".join(text)] * 40 + [" ".join(longer)]
+    assert_groups_match_all_pairs(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"))
+
+
 def kept_lines(rows):
     held = defaultdict(set)
     for i, text in rows:
