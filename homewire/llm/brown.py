@@ -4,9 +4,11 @@ Every word belongs to one class.  A word's probability is that of its class afte
 it, times that of the word within its class.  Exchange clustering finds the classes: each word moves
 to the class that makes the training text likeliest, in several passes.
 
-The most frequent words are clustered on their own.  All others are clustered by their last three
-bytes, so that every word, known or not, has a class.  Word, class and class-pair counts cover the
-whole training text.
+Every word that the training text has ``LEAST`` times or more gets its class from its own
+neighbours.  Rarer and unknown words share the class of their last three bytes, which the rare words
+with that ending determine.  The most frequent words and endings are clustered first; from their
+classes, all words then move in rounds.  Word, class and class-pair counts cover the whole training
+text.
 """
 
 from __future__ import annotations
@@ -25,15 +27,20 @@ from pyspark.sql import functions as F
 from homewire.llm.common import crc_bucket, pieces, read_table, utf8
 from homewire.session import materialize
 
-# Clustered on their own, clustered by ending, and classes found.
+# Words with at least so many occurrences have a class of their own.
+LEAST = 5
+# Frequent words and endings that are clustered first, and classes found.
 WORDS = 700
 ENDINGS = 300
 CLASSES = 32
 PASSES = 8
-# The counts of so many frequent words are sent to the tasks; those of all others are joined.
-SENT = 50_000
-# Distinct words that a task counts before it sends their counts on.
+# Rounds in which all words may move.
+ROUNDS = 3
+# Distinct words that a task counts before it sends their counts on, and tokens whose neighbours it counts.
 HELD = 1_000_000
+CHUNK = 4_000_000
+# Neighbour counts are summed for so many types at a time; their cells then fit two bytes.
+BLOCK = 256
 END = b"\n"
 
 
@@ -46,8 +53,9 @@ def tokens(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
 
-def ending(word: bytes) -> bytes:
-    return word[-3:]
+def ending(word: bytes) -> int:
+    """The last three bytes as a number, different for shorter words."""
+    return int.from_bytes(b"\1" + word[-3:], "big")
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -58,7 +66,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
         def total() -> pa.RecordBatch:
             return pa.record_batch({
-                "word": pa.array(map(word_hash, held), pa.int64()), "ending": pa.array(map(ending, held), pa.binary()),
+                "word": pa.array(map(word_hash, held), pa.int64()), "ending": pa.array(map(ending, held), pa.int64()),
                 "n": pa.array(held.values(), pa.int64()),
             })
 
@@ -71,67 +79,188 @@ def word_counts(docs: DataFrame) -> DataFrame:
         if held:
             yield total()
 
-    return docs.select("text").mapInArrow(counted, "word long, ending binary, n long").groupBy("word", "ending").agg(
+    return docs.select("text").mapInArrow(counted, "word long, ending long, n long").groupBy("word", "ending").agg(
         F.sum("n").alias("n")
     )
 
 
+def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where sorted keys hold the wanted ones; -1 for those they lack."""
+    if not len(keys):
+        return np.full(len(wanted), -1)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, at, -1)
+
+
 class Lookup(NamedTuple):
-    """Frequent words by hash, with counts and types, and the types of endings.
+    """Words by hash, with counts, and endings of rarer words, both sorted.
 
-    A type is a frequent word or an ending; the last one stands for all other endings.
+    A type is one of the words, one of the endings, or the last one for words with any other ending.
     """
 
     words: np.ndarray
     counts: np.ndarray
-    types: np.ndarray
-    endings: dict[bytes, int]
-    n_types: int
+    endings: np.ndarray
+
+    @property
+    def n_types(self) -> int:
+        return len(self.words) + len(self.endings) + 1
 
     def find(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hashes, counts (0: not sent) and types of a text's tokens."""
+        """Hashes, counts (0: rare or unknown) and types of a text's tokens."""
         own = tokens(text)
         hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in own], np.uint64).view(np.int64) ^ np.int64(-(2**63))
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        sent = self.words[at] == hashes
-        types = np.where(sent, self.types[at], 0)
-        for i in np.flatnonzero(~sent):
-            types[i] = self.endings.get(ending(own[i]), self.n_types - 1)
-        return hashes, np.where(sent, self.counts[at], 0), types
-
-
-def lookup(counts: DataFrame) -> Lookup:
-    """The ``SENT`` most frequent words and the ``ENDINGS`` most frequent endings of the others."""
-    top = counts.orderBy(F.desc("n"), "word").limit(SENT).toPandas()
-    first = top["word"][:WORDS].tolist()
-    rest = counts.where(~F.col("word").isin(first)) if first else counts
-    by_ending = rest.groupBy("ending").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "ending").limit(ENDINGS)
-    endings = {bytes(r.ending): len(first) + i for i, r in enumerate(by_ending.collect())}
-    n_types = len(first) + len(endings) + 1
-    types = np.array([endings.get(bytes(e), n_types - 1) for e in top["ending"]], np.int64)
-    types[: len(first)] = np.arange(len(first))
-    by = np.argsort(top["word"].to_numpy())
-    return Lookup(top["word"].to_numpy()[by], top["n"].to_numpy()[by], types[by], endings, n_types)
-
-
-def pair_counts(docs: DataFrame, known: Lookup, sent) -> np.ndarray:
-    """How often each type follows each other one; texts begin after an end."""
+        types = _find(self.words, hashes)
+        rare = np.flatnonzero(types < 0)
+        counts = np.zeros(len(own), np.int64)
+        counts[types >= 0] = self.counts[types[types >= 0]]
+        if len(rare):
+            at = _find(self.endings, np.array([ending(own[i]) for i in rare], np.int64))
+            types[rare] = np.where(at < 0, self.n_types - 1, len(self.words) + at)
+        return hashes, counts, types
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+class Vocabulary(NamedTuple):
+    """The lookup; tokens and distinct words of each type; and the type that each one starts as part of."""
+
+    known: Lookup
+    size: np.ndarray
+    distinct: np.ndarray
+    start: np.ndarray
+
+
+def vocabulary(counts: DataFrame) -> Vocabulary:
+    """All words with ``LEAST`` occurrences, and the endings of all others.
+
+    The ``WORDS`` most frequent words start on their own, the others as part of the ``ENDINGS`` most
+    frequent endings or of one rest.
+    """
+    words = counts.where(F.col("n") >= LEAST).toArrow()
+    rare = counts.where(F.col("n") < LEAST).groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("v")).toArrow()
+    word, of, n = (words[c].to_numpy() for c in ("word", "ending", "n"))
+    by = np.argsort(word)
+    word, of, n = word[by], of[by], n[by]
+    endings, m, v = (rare[c].to_numpy() for c in ("ending", "n", "v"))
+    by = np.argsort(endings)
+    endings, m, v = endings[by], m[by], v[by]
+    size = np.concatenate([n, m, [0]]).astype(np.int64)
+
+    first = np.lexsort([word, -n])[:WORDS]
+    others = size.copy()
+    others[first] = 0
+    names, which = np.unique(np.concatenate([of, endings, [0]]), return_inverse=True)
+    total = np.bincount(which, others, len(names))
+    place = np.full(len(names), len(first) + ENDINGS)
+    frequent = np.lexsort([names, -total])[:ENDINGS]
+    place[frequent] = len(first) + np.arange(len(frequent))
+    start = place[which]
+    start[first] = np.arange(len(first))
+    return Vocabulary(Lookup(word, n, endings), size, np.concatenate([np.ones(len(n)), v, [0]]).astype(np.int64), start)
+
+
+def typed(docs: DataFrame, sent) -> DataFrame:
+    """types: those of all tokens of each text, as numbers of four bytes."""
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Lookup(*sent.value)
-        total = np.zeros(own.n_types**2, np.int64)
         for batch in pieces(batches):
-            for text in utf8(batch, "text"):
-                types = own.find(text)[2]
-                pairs, n = np.unique(np.roll(types, 1) * own.n_types + types, return_counts=True)
-                total[pairs] += n
+            types = [own.find(text)[2].astype(np.int32).tobytes() for text in utf8(batch, "text")]
+            yield pa.record_batch({"types": pa.array(types, pa.binary())})
+
+    return materialize(docs.select("text").mapInArrow(found, "types binary"), "token_types")
+
+
+def _streams(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[np.ndarray]:
+    """The types of whole texts in a row, at least so many at a time.
+
+    Each text closes with an end, so each one begins after an end, the first one after the last.
+    """
+    held, n = [], 0
+    for batch in pieces(batches):
+        held.append(np.frombuffer(b"".join(batch.column("types").to_pylist()), np.int32))
+        n += len(held[-1])
+        if n >= least:
+            yield np.concatenate(held)
+            held, n = [], 0
+    if n:
+        yield np.concatenate(held)
+
+
+def pair_counts(texts: DataFrame, groups: np.ndarray, n_groups: int) -> np.ndarray:
+    """How often a type of each group follows one of each other group; ``groups`` has that of each type."""
+    sent = texts.sparkSession.sparkContext.broadcast(groups)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(n_groups**2, np.int64)
+        for types in _streams(batches, n_groups**2):
+            own = sent.value[types].astype(np.int64)
+            total += np.bincount(np.roll(own, 1) * n_groups + own, minlength=len(total))
         pairs = np.flatnonzero(total)
         yield pa.record_batch({"pair": pairs, "n": total[pairs]})
 
-    found = docs.select("text").mapInArrow(counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    table = np.zeros(known.n_types**2, np.int64)
-    table[found["pair"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
-    return table.reshape(known.n_types, -1)
+    found = texts.mapInArrow(counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(n_groups**2, np.int64)
+    table[found["pair"].to_numpy()] = found["n"].to_numpy()
+    return table.reshape(n_groups, -1)
+
+
+def moved(texts: DataFrame, classes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The best class of every type for its neighbours' present classes; ``table`` counts class pairs.
+
+    Each task counts the classes before and after each type.  These counts are summed up by blocks
+    of types, so that neither a frequent word nor the number of words fills one task.
+    """
+    sent = texts.sparkSession.sparkContext.broadcast(classes)
+    width = 2 * CLASSES
+    logs = np.log(table + 0.5)
+    sizes = np.log(table.sum(0) + 1) + np.log(table.sum(1) + 1)
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for types in _streams(batches, CHUNK):
+            own, types = sent.value[types], types.astype(np.int64)
+            cells, n = np.unique(np.concatenate([
+                np.roll(types, 1) * width + own, types * width + CLASSES + np.roll(own, 1)
+            ]), return_counts=True)
+            blocks, at = np.unique(cells // (BLOCK * width), return_index=True)
+            ends = [*at[1:], len(cells)]
+            cells, n = (cells % (BLOCK * width)).astype(np.uint16), n.astype(np.uint32)
+            yield pa.record_batch({
+                "block": pa.array(blocks, pa.int64()),
+                "cells": pa.array([cells[i:j].tobytes() for i, j in zip(at, ends)], pa.binary()),
+                "n": pa.array([n[i:j].tobytes() for i, j in zip(at, ends)], pa.binary()),
+            })
+
+    def best(block: int, total: np.ndarray) -> pa.RecordBatch:
+        after, before = np.split(total.reshape(BLOCK, width), 2, axis=1)
+        old = np.zeros(BLOCK, np.uint8)
+        now = sent.value[block * BLOCK : (block + 1) * BLOCK]
+        old[: len(now)] = now
+        gain = after @ logs.T + before @ logs - before.sum(1, keepdims=True) * sizes
+        better = gain.max(1) > gain[np.arange(BLOCK), old] + 1e-6
+        new = np.where(better, gain.argmax(1), old).astype(np.uint8)
+        return pa.record_batch({"block": pa.array([block], pa.int64()), "classes": pa.array([new.tobytes()], pa.binary())})
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, total = None, np.zeros(BLOCK * width)
+        for batch in batches:
+            for name, cells, n in zip(*(batch.column(c).to_pylist() for c in ("block", "cells", "n"))):
+                if name != block:
+                    if block is not None:
+                        yield best(block, total)
+                    block, total = name, np.zeros(BLOCK * width)
+                total[np.frombuffer(cells, np.uint16)] += np.frombuffer(n, np.uint32)
+        if block is not None:
+            yield best(block, total)
+
+    rows = (
+        texts.mapInArrow(neighbours, "block long, cells binary, n binary").repartition("block")
+        .sortWithinPartitions("block").mapInArrow(chosen, "block long, classes binary").collect()
+    )
+    new = classes.copy()
+    for r in rows:
+        part = new[r.block * BLOCK : (r.block + 1) * BLOCK]
+        part[:] = np.frombuffer(r.classes, np.uint8)[: len(part)]
+    return new
 
 
 def exchange(pairs: np.ndarray, classes: int = CLASSES, passes: int = PASSES) -> np.ndarray:
@@ -183,39 +312,41 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, passes: int = PASSES) ->
     return own if n_types else every[:0]
 
 
-class BrownModel(NamedTuple):
-    """log10 probabilities: ``steps`` of a type after another one, without the words' own counts."""
+def _weight(n: np.ndarray) -> float:
+    return float((n * np.log(np.maximum(n, 1))).sum())
+
+
+def word_classes(texts: DataFrame, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The class of every type, and the counts of class pairs.
+
+    Rounds end early when the training text gets no likelier; the likeliest classes count.
+    """
+    n_groups = int(start.max()) + 1
+    classes = exchange(pair_counts(texts, start, n_groups))[start].astype(np.uint8)
+    table = pair_counts(texts, classes, CLASSES)
+    for _ in range(ROUNDS):
+        new = moved(texts, classes, table)
+        pairs = pair_counts(texts, new, CLASSES)
+        if _likelihood(pairs) <= _likelihood(table):
+            break
+        classes, table = new, pairs
+    return classes, table
 
-    steps: np.ndarray
-    train_tokens: int
-    train_words: int
 
+def _likelihood(table: np.ndarray) -> float:
+    """Log likelihood of the training text by its class pairs, without the part that no class changes."""
+    return _weight(table) - _weight(table.sum(0)) - _weight(table.sum(1))
 
-def fit(counts: DataFrame, known: Lookup, pairs: np.ndarray) -> BrownModel:
-    """Class pairs are smoothed by class frequency, words within a class by adding one to every count.
 
-    A word's probability within its class is (n + 1) / (tokens + distinct words + 1) of the class.
+def steps(table: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """log10 probability of a word of each class after each other class, without the word's own count.
+
+    Class pairs are smoothed by class frequency, words within a class by adding one to every count:
+    a word's probability within its class is (n + 1) / (``size`` + 1), where ``size`` has the tokens
+    and distinct words of each class.
     """
-    types = known.endings
-    listed = counts.sparkSession.createDataFrame(
-        [(bytearray(e), t) for e, t in types.items()] or [(bytearray(b""), known.n_types - 1)], "ending binary, type long"
-    )
-    first = sorted(zip(known.types.tolist(), known.words.tolist(), known.counts.tolist()))[:WORDS]
-    first = [row for row in first if row[0] < known.n_types - 1 - len(types)]
-    rest = counts.where(~F.col("word").isin([w for _, w, _ in first])) if first else counts
-    found = rest.join(F.broadcast(listed), "ending", "left").groupBy("type").agg(F.sum("n").alias("n"), F.count("*").alias("v"))
-    size, distinct = np.zeros(known.n_types), np.zeros(known.n_types)
-    for t, _, n in first:
-        size[t], distinct[t] = n, 1
-    for r in found.collect():
-        t = known.n_types - 1 if r.type is None else r.type
-        size[t], distinct[t] = size[t] + r.n, distinct[t] + r.v
-    classes = exchange(pairs)
-    member = np.eye(CLASSES)[classes]
-    table = member.T @ pairs @ member
     usual = (table.sum(0) + 1) / (table.sum() + CLASSES)
-    steps = np.log10((table + 5 * usual) / (table.sum(1, keepdims=True) + 5)) - np.log10(member.T @ (size + distinct) + 1)
-    return BrownModel(steps[np.ix_(classes, classes)], int(size.sum()), int(distinct.sum()))
+    return np.log10((table + 5 * usual) / (table.sum(1, keepdims=True) + 5)) - np.log10(size + 1)
 
 
 def with_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -226,20 +357,19 @@ def with_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     as empty, and without any training text both scores give every token a probability of 1.
     """
     counts = materialize(word_counts(training), "word_counts")
-    known = lookup(counts)
-    if not len(known.words):
-        counts = counts.sparkSession.createDataFrame([(0, bytearray(b""), 0)], counts.schema)
-        known = lookup(counts)
+    words = vocabulary(counts)
     context = docs.sparkSession.sparkContext
-    sent = context.broadcast(tuple(known))
-    model = fit(counts, known, pair_counts(training, known, sent))
-    steps, total = context.broadcast(model.steps), model.train_tokens + model.train_words + 1
+    sent = context.broadcast(tuple(words.known))
+    classes, table = word_classes(typed(training, sent), words.start)
+    model = context.broadcast((classes, steps(table, np.bincount(classes, words.size + words.distinct, CLASSES))))
+    train_tokens = int(words.size.sum())
+    total = train_tokens + int(words.distinct.sum()) + 1
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        own, follow = Lookup(*sent.value), steps.value
+        own, (classes, follow) = Lookup(*sent.value), model.value
         row = TaskContext.get().partitionId() << 40
         for batch in pieces(batches):
             out: dict[str, list] = {"n_tokens": [], "n_known": [], "counted": [], "follow": [], "rare": []}
@@ -248,7 +378,7 @@ def with_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
                 out["n_tokens"].append(len(n))
                 out["n_known"].append(int((n > 0).sum()))
                 out["counted"].append(float(np.log10(n + 1).sum()))
-                out["follow"].append(float(follow[np.roll(types, 1), types].sum()))
+                out["follow"].append(float(follow[np.roll(classes[types], 1), classes[types]].sum()))
                 out["rare"].append(hashes[n == 0])
             yield pa.record_batch({
                 "row": pa.array(range(row, row + batch.num_rows), pa.int64()), "doc_id": batch.column("doc_id"),
@@ -260,13 +390,13 @@ def with_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
         scored, f"row long, doc_id {kind}, n_tokens long, n_known long, counted double, follow double, rare array<long>"
     ), "partial_scores")
     rare = (
-        rows.select("row", F.explode("rare").alias("word")).join(counts.where("n > 0").select("word", "n"), "word")
+        rows.select("row", F.explode("rare").alias("word")).join(counts.where(F.col("n") < LEAST).select("word", "n"), "word")
         .groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_counted"))
     )
     counted = F.col("counted") + F.coalesce("more_counted", F.lit(0.0))
     return rows.drop("rare").join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        F.lit(train_tokens).cast("long").alias("train_tokens"),
         (counted - F.col("n_tokens") * F.lit(math.log10(total))).alias("base_score"),
         (counted + F.col("follow")).alias("score"),
     )

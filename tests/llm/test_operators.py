@@ -210,6 +210,20 @@ def test_class_model_scores(docs, empty):
     assert brown.with_scores(docs, empty).count() == docs.count()
 
 
+def test_words_of_any_frequency_get_the_class_of_their_neighbours(spark):
+    """Two kinds of rare words with the same ending stand between different frequent words."""
+    rng = random.Random(8)
+    rare = [[f"{kind}{i}xyz" for i in range(1000)] for kind in "pq"]
+    frames = [("ka", "ke"), ("lo", "lu")]
+    texts = [" ".join(f"{a} {w} {b}" for w in rng.sample(own, 200)) for own, (a, b) in zip(rare, frames) for _ in range(50)]
+    counts = Counter(w for text in texts for w in text.split())
+    rare = [[w for w in sorted(own, key=lambda w: counts[w]) if counts[w] >= brown.LEAST][:100] for own in rare]
+    checked = [" ".join(f"{a} {w} {b}" for w in own) for own, (a, b) in zip(rare + rare[::-1], frames * 2)]
+    training, docs = (spark.createDataFrame(list(enumerate(t)), "doc_id long, text string") for t in (texts, checked))
+    score = {r.doc_id: r.score for r in brown.with_scores(docs, training).collect()}
+    assert score[0] + score[1] > score[2] + score[3] + 100
+
+
 def test_quality_model_tells_prose_from_filler(spark, empty):
     rng = random.Random(1)
     rows = [(i, prose(rng, 40) if i % 2 else " ".join(w + "***" for w in prose(rng, 40).split())) for i in range(80)]
