@@ -1,8 +1,9 @@
 """Document fingerprints: every shingle hash below a fixed fraction of the hash range.
 
 The threshold is the same for all documents, so a fingerprint grows with its document.  The
-fingerprint of several texts together is the union of theirs, and the share of a small document
-held in a very large one can be estimated from their fingerprints alone.
+smallest hash always stays, so that a short text has a fingerprint too.  The fingerprint of several
+texts together is the union of theirs, cut by the same rule, and the share of a small document held
+in a very large one can be estimated from their fingerprints alone.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ FRACTION = 0.25
 def sketch(text: Column, fraction: float = FRACTION) -> Column:
     """The sorted distinct hashes below the threshold, of all five-word shingles of a whole text.
 
-    A text with fewer words is one shingle; a null or empty text has none.
+    If none is below it, the smallest one stands alone.  A text with fewer words is one shingle; a
+    null or empty text has none.
     """
     words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), f"[{SPACE}]+"), lambda w: w != "")
     below = F.lit(int(-(2**63) + fraction * 2**64))
@@ -29,7 +31,10 @@ def sketch(text: Column, fraction: float = FRACTION) -> Column:
     def kept(w: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(w) - (SHINGLE - 1), F.lit(1)))
         hashes = F.transform(starts, lambda i: F.xxhash64(F.slice(w, i, SHINGLE)))
-        return F.when(F.size(w) > 0, F.array_sort(F.array_distinct(F.filter(hashes, lambda h: h < below))))
+        low = F.array_sort(F.array_distinct(F.filter(hashes, lambda h: h < below)))
+        # In an array of one as well, so that only texts without a low hash are hashed again.
+        some = F.transform(F.array(low), lambda x: F.when(F.size(x) > 0, x).otherwise(F.array(F.array_min(hashes))))[0]
+        return F.when(F.size(w) > 0, some)
 
     # The words stand in an array of one, so that they are split once for all their uses.
     found = F.transform(F.array(words), kept)[0]
@@ -42,7 +47,11 @@ def as_text(hashes: Column) -> Column:
 
 
 def containment(part: Column, whole: Column) -> Column:
-    """Estimated share of the shingles of ``part`` that ``whole`` has; 0 for an empty fingerprint."""
+    """Estimated share of the shingles of ``part`` that ``whole`` has; 0 for an empty fingerprint.
+
+    A single hash above the threshold tells only equal short texts apart from others: a longer
+    ``whole`` may hold that shingle without keeping its hash.
+    """
     return F.when(F.size(part) > 0, F.size(F.array_intersect(part, whole)) / F.size(part)).otherwise(F.lit(0.0))
 
 

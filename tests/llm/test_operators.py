@@ -210,6 +210,17 @@ def test_class_model_scores(docs, empty):
     assert brown.with_scores(docs, empty).count() == docs.count()
 
 
+def test_equal_short_texts_have_equal_fingerprints(spark, tmp_path):
+    rng = random.Random(4)
+    texts = [t for n in range(1, 9) for t in [prose(rng, n)] * 12] + ["a", "to", "abc"] * 4
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = fingerprints.document_fingerprints(spark, str(tmp_path)).collect()
+    assert len(rows) == len(texts) and all(r.fingerprint for r in rows)
+    for r in rows:
+        assert r.near_next == 1 or texts[r.doc_id] != texts[(r.doc_id + 1) % len(texts)]
+        assert r.near_edited == 1 or r.n_chars > 3
+
+
 def test_words_of_any_frequency_get_the_class_of_their_neighbours(spark):
     """Two kinds of rare words with the same ending stand between different frequent words."""
     rng = random.Random(8)
