@@ -42,7 +42,8 @@ class CuckooFilter:
     """A set of 64-bit keys kept as 16-bit fingerprints, four to a bucket, each in one of two buckets.
 
     When a table is full, another of twice the size is added.  ``remove`` takes away one
-    fingerprint, so it must only be given keys that were added.
+    fingerprint, so it must only be given keys that were added.  Where several tables have an equal
+    fingerprint in the key's buckets, one may stand for another key, so all of them stay.
     """
 
     SLOTS = 4
@@ -103,12 +104,15 @@ class CuckooFilter:
 
     def remove(self, keys: np.ndarray) -> None:
         for key in keys:
+            places = []
             for table in self.tables:
                 mark, first, second = (x[0] for x in self._places(np.array([key], np.uint64), len(table)))
                 held = [(b, s) for b in (first, second) for s in np.flatnonzero(table[b] == mark)]
                 if held:
-                    table[held[0]] = 0
-                    break
+                    places.append((table, held[0]))
+            if len(places) == 1:
+                table, place = places[0]
+                table[place] = 0
 
 
 @dataclass(frozen=True)

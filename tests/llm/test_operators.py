@@ -116,6 +116,17 @@ def test_cuckoo_filter_holds_what_was_added():
     assert held.contains(keys[2000:]).all() and held.contains(keys[:2000]).mean() < 0.05
 
 
+def test_cuckoo_filter_keeps_other_keys_of_older_tables():
+    held = lines.CuckooFilter()
+    old, new = np.array([[0x50001], [0x450001]], np.uint64)
+    held.add(old)
+    held.add(np.random.default_rng(3).integers(0, 2**63, 300).astype(np.uint64))
+    held.add(new)
+    assert len(held.tables) == 2
+    held.remove(new)
+    assert held.contains(old).all()
+
+
 def test_phrases_match_a_plain_search(spark, docs, empty):
     texts = [r.text for r in docs.where("doc_id between 100 and 110").collect()]
     items = [(1, " ".join(texts[0].split()[20:50])), (2, texts[1][:80].upper()), (3, "bala, ritu"), (3, "ban"), (4, ""), (5, None)]
