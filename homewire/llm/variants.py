@@ -14,7 +14,6 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,11 +32,9 @@ RATIO = 10
 HELD = 500_000
 ROWS = 10_000
 
-_LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
-
-
-def lower(word: str) -> str:
-    return word.translate(_LOWER)
+def lower(text: str) -> str:
+    """The text with A-Z lower-cased, and no other letters, as ``bytes.lower`` does."""
+    return text.encode().lower().decode()
 
 
 def word_counts(texts: DataFrame, letters: int = LEAST_LETTERS) -> DataFrame:
