@@ -22,6 +22,10 @@ UNICODE_WHITESPACE = (
 # Variant type names that hold a JSON number.
 NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
+# A number of 38 digits or more, or with an exponent of three digits or after 16 digits.  VARIANT
+# keeps such numbers as DOUBLE, which changes many of them.
+EXTREME_NUMBER = r"(?:^|[\s:,\[-])(?:[0-9.]{38}|[0-9.]{16,}[eE]|[0-9.]+[eE][-+]?[0-9]{3})"
+
 
 def byte_count(payload: Column) -> Column:
     """Number of payload bytes (not characters)."""
@@ -124,6 +128,11 @@ def canonical_json(doc: Column) -> Column:
     return F.to_json(doc)
 
 
+def exact_text(text: Column) -> Column:
+    """The text of a JSON document as sent if it may hold a number that VARIANT changes, else NULL."""
+    return F.when(text.rlike(EXTREME_NUMBER), F.btrim(text, F.lit(" \t\r\n")))
+
+
 def unwrap_json(wrapped_text: Column) -> Column:
     """The document's own text from the canonical text of ``[document]`` (a column, so the
     serialisation is not repeated)."""

@@ -21,7 +21,7 @@ def event_log(messages: DataFrame) -> DataFrame:
     state = F.col("outcome") == STATE
     avail = F.col("outcome") == AVAILABILITY
     size = F.concat(F.lit("RAW "), F.col("topic"), F.lit(" ("), F.col("n_bytes").cast("string"), F.lit(" bytes)"))
-    second = F.when(state, F.concat(F.lit("RAW JSON: "), P.unwrap_json(F.col("_j")))).when(
+    second = F.when(state, F.concat(F.lit("RAW JSON: "), F.coalesce(P.exact_text(F.col("text")), P.unwrap_json(F.col("_j"))))).when(
         avail, F.concat(F.lit("Device "), F.col("device"), F.lit(" is "), P.unicode_trim(F.col("text")))
     )
     flag = F.when(P.switch_flag(F.col("doc"), P.WRAPPED), F.lit("true")).otherwise(F.lit("false"))

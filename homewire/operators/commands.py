@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from homewire.functions import payload as P
 from homewire.functions import topics as T
+from homewire.functions.columns import with_once
 from homewire.operators import ordered as O
 from homewire.operators.dedup import one_per_seq
 from homewire.session import bounded_broadcast
@@ -182,3 +183,51 @@ def command_reply_stats(confirmations: DataFrame, accuracy: int = 10_000) -> Dat
         "device", "n_commands", "n_confirmed", "n_contradicted", "n_unanswered",
         F.col("_q")[0].alias("p50_reply_seconds"), F.col("_q")[1].alias("p95_reply_seconds"),
     )
+
+
+def set_commands(messages: DataFrame) -> DataFrame:
+    """Switch commands that any sender published: seq, ts, device and state ('ON' or 'OFF').
+
+    The topic is exactly the device's ``set`` topic and the payload a JSON object with that state.
+    Messages without ts are left out; copies of a message stay in.
+    """
+    head, tail = T.GATEWAY_PREFIX + "/", "/set"
+    topic = F.col("topic")
+    sent = messages.where(topic.startswith(head) & topic.endswith(tail) & F.col("ts").isNotNull() & (F.length(topic) >= len(head + tail)))
+    device = F.substring(topic, F.lit(len(head) + 1), F.length(topic) - len(head + tail))
+    read = with_once(sent.select("seq", "ts", device.alias("device"), "payload"), text=P.utf8_text(F.col("payload")))
+    read = with_once(read, doc=P.strict_json_wrapped(F.col("text")))
+    read = with_once(read, state=P.explicit_switch_state(F.col("doc"), P.WRAPPED))
+    return read.where(F.col("state").isNotNull()).select("seq", "ts", "device", "state")
+
+
+def switch_causes(changes: DataFrame, requests: DataFrame, others: DataFrame, width: O.Bucketing, window_seconds: float = 60.0) -> DataFrame:
+    """What made each device change its state: a request of this program, another sender's command,
+    or the device itself.
+
+    ``changes`` holds seq, device, ts and state; ``requests`` and ``others`` hold the same for commands,
+    where state is the one asked for.  A command counts when it names the same device and state at most
+    ``window_seconds`` before the change, or at the same instant.  Of several, the latest counts.
+    Commands and changes of a device and state are put in one order of time and carried forward, so no
+    change is paired with many commands.  The cause of a change without ts is unknown.
+    """
+    kinds = {"request": requests, "other": others}
+    empty = F.lit(None).cast("struct<t:bigint,seq:bigint>")
+    rows = changes.where("ts is not null").select(
+        "device", "state", F.unix_micros("ts").alias("_t"), F.lit(1).alias("_rank"), "seq", "ts", *[empty.alias(k) for k in kinds]
+    )
+    for kind, commands in kinds.items():
+        own = F.struct(F.unix_micros("ts").alias("t"), F.col("seq").alias("seq"))
+        rows = rows.unionByName(commands.where("ts is not null").select(
+            "device", "state", F.unix_micros("ts").alias("_t"), F.lit(0).alias("_rank"), "seq", "ts",
+            *[(own if k == kind else empty).alias(k) for k in kinds],
+        ))
+    for kind in kinds:
+        rows = O.fill_forward(rows, ["device", "state"], [F.col("_t"), F.col("_rank"), F.col("seq")], kind, f"last_{kind}", width)
+    near = {k: F.col("_t") - F.col(f"last_{k}.t") <= int(window_seconds * 1e6) for k in kinds}
+    found = rows.where("_rank = 1").select(
+        "seq", "device", "ts", "state",
+        F.when(near["request"], F.lit("request")).when(near["other"], F.lit("other_command")).otherwise(F.lit("device")).alias("cause"),
+        F.when(near["request"], F.col("last_request.seq")).when(near["other"], F.col("last_other.seq")).alias("command_seq"),
+    )
+    return found.unionByName(changes.where("ts is null").select("seq", "device", "ts", "state"), allowMissingColumns=True)

@@ -92,7 +92,7 @@ def annotate(messages: DataFrame, routed_only: bool = False) -> DataFrame:
 def documents(messages: DataFrame) -> DataFrame:
     """Decoded events keeping the state document (column doc, wrapped as ``[document]``; its
     paths start at ``payload.WRAPPED``) and the availability text (column online), for
-    operators that look inside documents."""
+    operators that look inside documents.  Column exact is ``payload.exact_text`` of a document."""
     a = annotate(messages, routed_only=True)
     ok = ((F.col("kind") == STATE) & F.col("doc").isNotNull()) | (
         (F.col("kind") == AVAILABILITY) & F.col("text").isNotNull()
@@ -105,6 +105,7 @@ def documents(messages: DataFrame) -> DataFrame:
         "device",
         "doc",
         F.when(F.col("kind") == AVAILABILITY, P.unicode_trim(F.col("text"))).alias("online"),
+        F.when(F.col("kind") == STATE, P.exact_text(F.col("text"))).alias("exact"),
     )
 
 
@@ -118,7 +119,7 @@ def _event_projection(df: DataFrame) -> DataFrame:
         "kind",
         "device",
         F.when(is_state, P.switch_flag(F.col("doc"), P.WRAPPED)).alias("is_on"),
-        P.unwrap_json(F.col("_j")).alias("raw"),
+        F.coalesce("exact", P.unwrap_json(F.col("_j"))).alias("raw"),
         "online",
     )
 
@@ -147,7 +148,7 @@ def state_events(messages: DataFrame) -> DataFrame:
         "topic",
         "device",
         P.switch_flag(F.col("doc"), P.WRAPPED).alias("is_on"),
-        P.unwrap_json(F.col("_j")).alias("raw"),
+        F.coalesce("exact", P.unwrap_json(F.col("_j"))).alias("raw"),
     )
 
 
@@ -189,6 +190,23 @@ def decode_rejects(messages: DataFrame) -> DataFrame:
     )
 
 
+def decoded_or_rejected(messages: DataFrame) -> DataFrame:
+    """Every message with what became of it: the columns of ``decode_events`` and the explicit switch
+    ``state`` for an event; the reject reason, payload and size for any other message."""
+    a = annotate(messages)
+    is_state, rejected = F.col("outcome") == STATE, ~F.col("outcome").isin(STATE, AVAILABILITY)
+    j = with_once(a, _j=F.when(is_state, P.canonical_json(F.col("doc"))))
+    return j.select(
+        "seq", "ts", "topic",
+        F.when(~rejected, F.col("kind")).alias("kind"), F.when(~rejected, F.col("device")).alias("device"),
+        F.when(is_state, P.switch_flag(F.col("doc"), P.WRAPPED)).alias("is_on"),
+        F.when(is_state, F.coalesce(P.exact_text(F.col("text")), P.unwrap_json(F.col("_j")))).alias("raw"),
+        F.when(F.col("outcome") == AVAILABILITY, P.unicode_trim(F.col("text"))).alias("online"),
+        F.when(is_state, P.explicit_switch_state(F.col("doc"), P.WRAPPED)).alias("state"),
+        F.when(rejected, F.col("outcome")).alias("reason"), F.when(rejected, F.col("payload")).alias("payload"), "n_bytes",
+    )
+
+
 def quarantine_rows(messages: DataFrame) -> DataFrame:
     """Rejected messages with their full payload and reason, for a quarantine folder."""
     a = annotate(messages)

@@ -8,7 +8,7 @@ partial row per task and device crosses the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 VALID_STATUSES = ("ON", "OFF")
@@ -87,6 +87,25 @@ def merge_status(stored: DataFrame, counted_batch: DataFrame) -> DataFrame:
     )
 
 
+def status_changes_daily(stored: DataFrame, reports: DataFrame) -> DataFrame:
+    """day and n_changed: how many devices' stored status each day's reports change, when days are
+    merged one after the other by ``merge_status`` (earliest first, rows without a day last).
+
+    ``reports`` holds each device's newest counted report of a day: day, device, seq, state.  A device
+    has at most one row a day here, so even the busiest one fits a window.
+    """
+    rows = reports.select("day", "device", F.struct("seq", "state").alias("report"), F.lit(1).alias("turn"))
+    before = stored.select(
+        F.lit(None).cast("date").alias("day"), F.col("id").alias("device"),
+        F.struct(F.col("last_seq").alias("seq"), F.col("status").alias("state")).alias("report"), F.lit(0).alias("turn"),
+    )
+    rows = rows.join(stored.select(F.col("id").alias("device")), "device").unionByName(before)
+    by_day = Window.partitionBy("device").orderBy("turn", F.asc_nulls_last("day"))
+    newest = F.max("report").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    held = rows.withColumn("after", newest["state"]).withColumn("before", F.lag("after").over(by_day))
+    return held.where("turn = 1").groupBy("day").agg(F.count_if(F.col("after") != F.col("before")).alias("n_changed"))
+
+
 def initial_status(devices: DataFrame) -> DataFrame:
     """The stored table before any report: registry status and NULL last_seq."""
     return devices.select("id", "name", "status", F.lit(None).cast("bigint").alias("last_seq"))

@@ -150,3 +150,24 @@ def reading_quantiles_approx(readings: DataFrame, accuracy: int = 10_000) -> Dat
         "min_value",
         "max_value",
     )
+
+
+def standby_power(readings: DataFrame, counted: DataFrame, width: O.Bucketing) -> DataFrame:
+    """Mean power of each device while switched on and while switched off.
+
+    ``readings`` holds device, ts, reading_id and value, each reading once; ``counted`` the switch reports
+    (device, ts, seq, state).  A reading belongs to the last report at or before it.  Readings before a
+    device's first report are left out.  ``width`` buckets ts in microseconds.
+    """
+    reports = counted.where("ts is not null").select(
+        "device", F.unix_micros("ts").alias("_t"), F.lit(0).alias("_rank"), F.col("seq").alias("_id"), "state"
+    )
+    both = readings.select(
+        "device", F.unix_micros("ts").alias("_t"), F.lit(1).alias("_rank"), F.col("reading_id").alias("_id"), "value"
+    ).unionByName(reports, allowMissingColumns=True)
+    known = O.fill_forward(both, ["device"], [F.col("_t"), F.col("_rank"), F.col("_id")], "state", "held", width)
+    columns = []
+    for state, name in (("ON", "on"), ("OFF", "off")):
+        own = F.when(F.col("held") == state, F.col("value"))
+        columns += [F.count(own).alias(f"n_{name}"), F.avg(own).alias(f"{name}_power")]
+    return known.where("_rank = 1 and held is not null").groupBy("device").agg(*columns)

@@ -133,3 +133,58 @@ def device_status_merge(
         batch = newest.where(F.col("day").eqNullSafe(F.lit(day))).drop("day")
         result = merge_reports(spark, store_root, batch)
     return result
+
+
+EVENT_STORE = "seq bigint, ts timestamp, topic string, kind string, device string, is_on boolean, raw string, online string, day date"
+QUARANTINE_STORE = "seq bigint, ts timestamp, topic string, payload binary, reason string, n_bytes int, day date"
+
+
+def _write_days(rows: DataFrame, schema: str, out_dir: str) -> None:
+    """Replace the days that ``rows`` holds in a table with a folder for each day."""
+    names = [c.split()[0] for c in schema.split(", ")]
+    rows.select(*names).hint("rebalance", "day").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("day").parquet(out_dir)
+
+
+def daily_log_load(spark: SparkSession, messages_path: str, records_path: str, root: str,
+                   days: list[dt.date | None] | None = None) -> DataFrame:
+    """Load whole days of the message log into three stores below ``root``, with one report row a day.
+
+    ``events`` gets the decoded events, ``quarantine`` every other message with its reason, and
+    ``devices`` (a versioned table, started from the device records) the newest switch status.  ``days``
+    names UTC dates of ts to load, None for messages without ts; by default all are loaded, earliest
+    first.  The log is decoded once, whatever the number of days.  A day's folders are replaced and
+    reports that the device table already knows change nothing, so a day can be loaded again at any time,
+    also after a load that broke off.
+    """
+    messages = S.message_scan(spark, messages_path).withColumn("day", F.to_date("ts"))
+    if days is not None:
+        wanted = F.lit(False)
+        for day in days:
+            wanted = wanted | F.col("day").eqNullSafe(F.lit(day).cast("date"))
+        messages = messages.where(wanted)
+    rows = D.decoded_or_rejected(messages.drop("day"))
+    rows = materialize(one_per_seq(rows).withColumn("day", F.to_date("ts")), "decoded_days")
+    _write_days(rows.where("reason is null"), EVENT_STORE, f"{root}/events")
+    _write_days(rows.where("reason is not null"), QUARANTINE_STORE, f"{root}/quarantine")
+
+    devices = f"{root}/devices"
+    stored = store.read_latest(spark, devices, schemas.DEVICE_STATUS)
+    if stored is None:
+        stored = init_status_store(spark, records_path, devices)
+    newest = materialize(
+        rows.where("state is not null").groupBy("day", "device").agg(F.max(F.struct("seq", "ts", "state")).alias("last"))
+        .select("day", "device", "last.*"), "daily_reports",
+    )
+    report = rows.groupBy("day").agg(
+        F.count("*").alias("n_messages"), F.count_if(F.col("reason").isNull()).alias("n_events"), F.count("reason").alias("n_rejects")
+    )
+    changes = V.status_changes_daily(stored, newest).withColumnRenamed("day", "on")
+    report = materialize(report.join(changes, F.col("day").eqNullSafe(F.col("on")), "left").select(
+        "day", "n_messages", "n_events", "n_rejects", F.coalesce("n_changed", F.lit(0)).alias("n_status_changed")
+    ), "load_report")
+    last = stored.select("id", "last_seq").join(newest, F.col("id") == F.col("device"))
+    if not last.where("last_seq is null or seq > last_seq").isEmpty():
+        merge_reports(spark, devices, newest.drop("day"))
+    return report

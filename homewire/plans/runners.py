@@ -190,6 +190,18 @@ def command_reply_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Device table.
 
+def switch_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a request, another sender's command or the device itself caused each state change."""
+    m = _messages(spark, data_dir)
+    changes = materialize(state_transitions(spark, data_dir).where("prev_state is not null"), "state_changes")
+    asked = F.when(F.col("is_on"), F.lit("ON")).otherwise(F.lit("OFF"))
+    requests = C.distinct_requests(S.requests_in(spark, data_dir))
+    others = materialize(one_per_seq(C.set_commands(m)), "set_commands")
+    requests = materialize(requests.select("seq", "ts", "device", asked.alias("state")), "switch_requests")
+    times = changes.select("ts").unionByName(others.select("ts")).unionByName(requests.select("ts"))
+    return C.switch_causes(changes, requests, others, O.buckets(times, F.unix_micros("ts")))
+
+
 def device_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the validated device table; returns it."""
     return jobs.write_device_table(
@@ -225,6 +237,17 @@ def device_status_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def daily_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the log into an event store, a quarantine and a stored device table; one report row a day."""
+    configure(spark)
+    return jobs.daily_log_load(
+        spark,
+        S.table_path(data_dir, "mqtt_messages"),
+        S.table_path(data_dir, "device_records"),
+        new_output_dir(spark, "daily_log_load"),
+    )
+
+
 def registry_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reporting devices without a record, and records that never report."""
     return V.registry_reconciliation(S.records_in(spark, data_dir), decode_events(spark, data_dir))
@@ -363,6 +386,18 @@ def energy_daily_use(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.energy_daily_use(r, w)
 
 
+def standby_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Power drawn by each device while on and while off, without readings known to be faulty."""
+    configure(spark)
+    value = F.col("value")
+    finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) < float("inf"))
+    usable = S.readings_in(spark, data_dir).where((F.col("field") == "power") & finite & ~F.coalesce("is_fault", F.lit(False)))
+    readings = materialize(usable.select("reading_id", "ts", "device", "value").distinct(), "power_readings")
+    counted = materialize(_unique_counted(spark, data_dir), "counted_events")
+    times = readings.select("ts").unionByName(counted.select("ts"))
+    return R.standby_power(readings, counted, O.buckets(times, F.unix_micros("ts")))
+
+
 def low_battery_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices whose newest battery reading is below 20."""
     return R.low_battery_devices(R.state_readings(D.state_documents(_messages(spark, data_dir))))

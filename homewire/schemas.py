@@ -42,6 +42,18 @@ SUBSCRIPTIONS = T.StructType(
     ]
 )
 
+# Readings of a second collector, with a technician's verdict (NULL: not reviewed).
+SENSOR_READINGS = T.StructType(
+    [
+        T.StructField("reading_id", T.LongType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("device", T.StringType()),
+        T.StructField("field", T.StringType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("is_fault", T.BooleanType()),
+    ]
+)
+
 # Broker command messages.
 COMMANDS = T.StructType(
     [

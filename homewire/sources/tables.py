@@ -57,3 +57,8 @@ def records_in(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subscriptions_in(spark: SparkSession, data_dir: str) -> DataFrame:
     return subscriptions(spark, table_path(data_dir, "topic_subscriptions"))
+
+
+def readings_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensor readings: reading_id, ts, device, field, value, is_fault."""
+    return spark.read.schema(schemas.SENSOR_READINGS).parquet(table_path(data_dir, "sensor_readings"))
