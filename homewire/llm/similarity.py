@@ -6,13 +6,16 @@ to compare but demands more matches.  Each document picks the ``m`` that promise
 from estimates of how many others hold its shingles.
 
 Documents with equal shingle sets count as one from the start.  Large groups of near copies are
-not compared pair by pair either: each document is first compared with one leader, and only pairs
-that are not yet connected remain for the full join.
+not compared pair by pair either.  The shingles that at least half of such a group has are its core, and
+each set is compared with the one nearest to the core.  Sets that link to it are one component.  A set that
+shares too little with the core can only link to others through shingles outside it.  So what a whole group
+shares is no longer a reason to compare, and only the other shingles are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,11 +38,10 @@ MIN_PARITY_BITS = 256
 # The counts are summed up in this many parts of 4 KB, so that a batch of parts from very many tasks
 # stays small.
 PARTS = 1024
-# Where more sets than this share a prefix shingle, they are first compared with a few leaders, in
-# at most so many rounds, before the pairs that are still apart are joined.
+# Where more sets than this share a prefix shingle, they form a group with a core.  Where many of them
+# share other shingles too, these form groups again, at most so often; the rest is joined pair by pair.
 CROWD = 24
-LEADERS = 4
-ROUNDS = 2
+ROUNDS = 4
 
 
 def shingles(text: bytes) -> np.ndarray:
@@ -298,38 +300,89 @@ def components(links: DataFrame, passes: int | None = None) -> DataFrame:
 
 
 def _open(tokens: DataFrame, labels: DataFrame | None) -> DataFrame:
-    """The prefix shingles that different components share, with the component of each set."""
+    """The prefix shingles that different components share, with the component of each set and the
+    number of sets (holders) that have the shingle."""
     if labels is None:
         rows = tokens.withColumn("component", F.col("set_id"))
     else:
         rows = tokens.join(bounded_broadcast(labels), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    mixed = rows.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    return materialize(rows.join(mixed.select("token"), "token"), "open_shingles")
+    mixed = rows.groupBy("token").agg(
+        F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("holders")
+    ).where("x <> y")
+    return materialize(rows.join(mixed.select("token", "holders"), "token"), "open_shingles")
 
 
-def _crowded(tokens: DataFrame) -> DataFrame:
-    """The prefix shingles that more than ``CROWD`` sets have."""
-    many = tokens.groupBy("token").agg(F.count("*").alias("n")).where(F.col("n") > CROWD).select("token")
-    return materialize(tokens.join(bounded_broadcast(materialize(many, "crowded")), "token"), "crowded_shingles")
+def _grouped(crowded: DataFrame, holders: DataFrame, docs: DataFrame) -> DataFrame:
+    """set_id, group, size, common, centre, linked and extra of every set in ``crowded`` (token, set_id, size).
 
+    Sets that share a crowded shingle form a group, named for the set with most crowded shingles for its
+    size.  ``common`` counts the shingles a set has in the group's core and ``extra`` lists its others.
+    ``centre`` is the set nearest to the core.
+    """
+    weight = crowded.groupBy("set_id").agg((F.count("*") / F.max("size")).alias("weight"))
+    best = crowded.join(weight, "set_id").groupBy("token").agg(F.max(F.struct("weight", "set_id")).alias("best"))
+    chosen = materialize(
+        crowded.select("token", "set_id").join(best, "token").groupBy("set_id").agg(F.max("best").alias("best"))
+        .select("set_id", F.col("best.set_id").alias("group")), "grouped_sets",
+    )
+    wanted = materialize(holders.select("set_id", "doc_id").join(chosen, "set_id", "left_semi"), "wanted_sets")
+    sets = materialize(_whole_sets(docs, wanted).join(bounded_broadcast(chosen), "set_id"), "grouped_shingles")
+    sizes = chosen.groupBy("group").agg(F.count("*").alias("n"))
+    cores = (
+        sets.select("group", F.explode("shingles").alias("shingle")).groupBy("group", "shingle").agg(F.count("*").alias("held"))
+        .join(F.broadcast(sizes), "group").where("2 * held >= n").groupBy("group").agg(F.collect_list("shingle").alias("core"))
+    )
+    none = F.array().cast("array<bigint>")
+    sets = sets.join(bounded_broadcast(materialize(cores, "group_cores")), "group", "left").withColumn("core", F.coalesce("core", none))
+    sets = sets.withColumn("extra", F.array_except("shingles", "core")).withColumn("common", F.size("shingles") - F.size("extra"))
+    nearness = F.struct(F.col("common") / (F.size("core") + F.size("extra")), "set_id")
+    centres = materialize(
+        sets.groupBy("group").agg(F.max_by(F.struct("set_id", "shingles"), nearness).alias("centre")), "group_centres"
+    )
+    both = F.size(F.array_intersect("shingles", "centre.shingles"))
+    linked = 100 * both >= PERCENT * (F.size("shingles") + F.size("centre.shingles") - both)
+    return materialize(
+        sets.join(bounded_broadcast(centres), "group").select(
+            "set_id", "group", F.size("shingles").alias("size"), "common", F.col("centre.set_id").alias("centre"), linked.alias("linked"), "extra"
+        ), "compared_sets",
+    )
 
-def _leader_pairs(rows: DataFrame, turn: int) -> DataFrame:
-    """Pairs of each set with up to ``LEADERS`` sets of other components that share a shingle.
 
-    A leader is the first in a random order, which is a new one in each turn.
+def _pairs(rows: DataFrame, compared: DataFrame | None = None) -> DataFrame:
+    """Pairs (a, b) of sets from different components in ``rows`` that may be similar.
+
+    ``compared`` has what ``_grouped`` found.  Two sets of a group that share no shingle outside its core
+    share at most what each has of the core, which limits the size of a partner.  A set that is linked to
+    the centre, or too large a partner for all others, is settled: where its whole group shares a shingle, it
+    only waits for sets that are not.  Shingles outside the core are another step.
     """
-    names = [f"leader{i}" for i in range(LEADERS)]
-    first = rows.groupBy("token").agg(*[
-        F.min(F.struct(F.xxhash64(F.lit(turn), F.lit(name), "set_id").alias("place"), "set_id", "component")).alias(name)
-        for name in names
-    ])
-    chosen = rows.join(first, "token").groupBy("set_id").agg(*[
-        F.min(F.when(F.col("component") != F.col(f"{name}.component"), F.col(name))).alias(name) for name in names
-    ])
-    pairs = chosen.select("set_id", F.explode(F.array(*[F.col(f"{name}.set_id") for name in names])).alias("other"))
-    return pairs.where("other is not null").select(
-        F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")
-    ).distinct()
+    known = ["set_id", "group", "most"]
+    if compared is None:
+        rows = rows.withColumns({"group": F.lit(None).cast("long"), "most": F.lit(None).cast("long"), "settled": F.lit(False)})
+    else:
+        most = F.floor(F.col("common") * (100 + PERCENT) / PERCENT) - F.col("size")
+        smallest = compared.groupBy("group").agg(F.min("size").alias("smallest"))
+        sets = compared.select("set_id", "group", most.alias("most"), "linked").join(F.broadcast(smallest), "group")
+        sets = sets.select(*known, (F.col("linked") | (F.col("most") < F.col("smallest"))).alias("settled")).distinct()
+        rows = rows.join(bounded_broadcast(materialize(sets, "settled_sets")), "set_id", "left")
+        usual = rows.where(F.col("holders") > CROWD).groupBy("token").agg(F.mode("group").alias("usual"))
+        rows = rows.join(usual, "token", "left").withColumn(
+            "settled", F.coalesce(F.col("settled") & (F.col("group") == F.col("usual")), F.lit(False))
+        )
+    rows = materialize(rows, "candidate_shingles")
+    columns = ("set_id", "matches", "size", "component", "group", "most", "settled")
+    a, b = (rows.select("token", "holders", *[F.col(c).alias(f"{x}_{c}") for c in columns]) for x in "ab")
+    same = F.coalesce(F.col("a_group") == F.col("b_group"), F.lit(False))
+    small = (F.col("a_size") <= F.col("b_most")) & (F.col("b_size") <= F.col("a_most"))
+    return (
+        a.where("not a_settled").join(b.drop("holders"), "token")
+        .where("a_component <> b_component and (b_settled or a_set_id < b_set_id)")
+        .where(100 * F.least("a_size", "b_size") >= PERCENT * F.greatest("a_size", "b_size"))
+        .where(~same | (F.col("holders") <= CROWD) | small)
+        .groupBy(F.least("a_set_id", "b_set_id").alias("a"), F.greatest("a_set_id", "b_set_id").alias("b"))
+        .agg(F.count("*").alias("n"), F.min(F.when(same, 1).otherwise(F.least("a_matches", "b_matches"))).alias("needed"))
+        .where("n >= needed").select("a", "b")
+    )
 
 
 def similar_sets(docs: DataFrame, members: DataFrame, counts: np.ndarray) -> DataFrame | None:
@@ -341,23 +394,26 @@ def similar_sets(docs: DataFrame, members: DataFrame, counts: np.ndarray) -> Dat
         return None
     tokens = _prefix_shingles(docs, sent, context.broadcast(marks.tobytes()))
     holders = _holders(members, tokens)
-    crowded, links, labels = _crowded(tokens), None, None
-    for turn in range(ROUNDS):
-        found = materialize(_linked(_leader_pairs(_open(crowded, labels), turn), holders, docs), "links")
-        links = found if links is None else links.unionByName(found)
-        labels = components(links, passes=1)
-        if found.count() < CROWD:
+    links, labels, pairs = [], None, []
+    for _ in range(ROUNDS):
+        tokens = _open(tokens, labels)
+        crowded = tokens.where(F.col("holders") > CROWD)
+        if crowded.isEmpty():
             break
-    rows = _open(tokens, components(links))
-    a, b = (rows.select("token", *[F.col(c).alias(f"{x}_{c}") for c in ("set_id", "matches", "size", "component")]) for x in "ab")
-    pairs = (
-        a.join(b, "token").where("a_set_id < b_set_id and a_component <> b_component")
-        .where(100 * F.least("a_size", "b_size") >= PERCENT * F.greatest("a_size", "b_size"))
-        .groupBy(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b"))
-        .agg(F.count("*").alias("n"), F.min(F.least("a_matches", "b_matches")).alias("needed"))
-        .where("n >= needed").select("a", "b")
-    )
-    return components(links.unionByName(materialize(_linked(pairs, holders, docs), "links")))
+        compared = _grouped(crowded, holders, docs)
+        links.append(compared.where("linked and set_id <> centre").select(F.col("set_id").alias("a"), F.col("centre").alias("b")))
+        labels = components(reduce(DataFrame.unionByName, links))
+        pairs.append(_pairs(_open(tokens.drop("component", "holders"), labels), compared))
+        # Sets of a group meet again where they share a shingle outside its core.
+        tokens = compared.select(
+            "set_id", F.lit(1).alias("matches"), "size", F.explode("extra").alias("token"), "group"
+        ).select("set_id", "matches", "size", F.xxhash64("group", "token").alias("token")).distinct()
+    else:
+        tokens = _open(tokens, labels)
+    pairs.append(_pairs(tokens))
+    found = materialize(reduce(DataFrame.unionByName, pairs).distinct(), "candidate_pairs")
+    links.append(materialize(_linked(found, holders, docs), "links"))
+    return components(reduce(DataFrame.unionByName, links))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

@@ -77,6 +77,27 @@ def test_extended_copies_of_a_common_text_are_linked(spark):
     assert_groups_match_all_pairs(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"))
 
 
+def test_large_groups_of_near_copies_match_all_pairs(spark, monkeypatch):
+    """Copies with few and many changes, copies of a changed version, and copies cut short."""
+    rng = random.Random(9)
+    base = [f"w{i}" for i in range(100)]
+    version = [w if i % 7 else f"v{i}" for i, w in enumerate(base)]
+
+    def changed(words, n):
+        words = list(words)
+        for at in rng.sample(range(len(words)), min(n, len(words))):
+            words[at] = f"x{rng.randrange(10**9)}"
+        return " ".join(words)
+
+    texts = [changed(base, rng.randrange(9)) for _ in range(120)] + [changed(version, rng.randrange(6)) for _ in range(70)]
+    texts += [changed(base[: rng.randrange(40, 100)], rng.randrange(3)) for _ in range(60)]
+    texts += [" ".join(base[rng.randrange(40) :]) for _ in range(30)]
+    compared = []
+    monkeypatch.setattr(similarity, "_linked", lambda pairs, *rest, linked=similarity._linked: compared.append(pairs.count()) or linked(pairs, *rest))
+    assert_groups_match_all_pairs(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert sum(compared) < len(texts) ** 2 / 8
+
+
 def kept_lines(rows):
     held = defaultdict(set)
     for i, text in rows:
