@@ -38,7 +38,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Say how many words of each document the mix takes; documents it takes nothing of go."""
-    return mixing.mix(docs).where("taken > 0").drop("mix_key")
+    taken = spare_name(docs, "taken")
+    return mixing.mix(docs).where(F.col(taken) > 0).drop(spare_name(docs, "mix_key"))
 
 
 STAGES = [
