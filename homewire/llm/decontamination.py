@@ -12,6 +12,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -154,30 +155,19 @@ class FMIndex:
 
 
 def search_shard(texts: list[list[int]], found: Phrases) -> list[tuple[list[list[int]], list[str]]]:
-    """For each text (word numbers, 0 for words in no phrase): merged [start, end) word spans and item ids.
+    """For each text (word numbers from 2 up): merged [start, end) word spans and item ids.
 
-    Runs of words too short for any phrase are left out of the index, a 1 in their place.
+    The index holds every word of the texts, with a 1 after each text.
     """
-    sizes = np.array([len(t) + 1 for t in texts])
-    starts = np.concatenate([[0], np.cumsum(sizes)])
-    line = np.zeros(starts[-1] + 1, np.int64)
+    starts = np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts])])
+    line = np.ones(starts[-1] + 1, np.int64)
     for start, text in zip(starts, texts):
-        line[start + 1 : start + 1 + len(text)] = text
-    edges = np.flatnonzero(np.diff((line > 0).astype(np.int8)))
-    first, after = edges[::2] + 1, edges[1::2] + 1
-    long = after - first >= found.lengths.min()
-    first, length = first[long], (after - first)[long]
+        line[start : start + len(text)] = text
+    line[-1] = 0
     out: list = [([], []) for _ in texts]
-    if not len(first):
-        return out
-    offsets = np.concatenate([[0], np.cumsum(length + 1)])
-    where = np.repeat(first - offsets[:-1], length + 1) + np.arange(offsets[-1])
-    text = line[where]
-    text[offsets[1:] - 1] = 1
-    phrase, position = FMIndex(np.concatenate([text, [0]])).search(found)
+    phrase, begin = FMIndex(line).search(found)
     if not len(phrase):
         return out
-    begin = where[position]
     by = np.argsort(begin, kind="stable")
     phrase, begin = phrase[by], begin[by]
     end = np.maximum.accumulate(begin + found.lengths[phrase])
@@ -186,7 +176,7 @@ def search_shard(texts: list[list[int]], found: Phrases) -> list[tuple[list[list
     heads = np.flatnonzero(new)
     tails = np.concatenate([heads[1:], [len(new)]]) - 1
     for d, b, e in zip(document[heads].tolist(), begin[heads].tolist(), end[tails].tolist()):
-        out[d][0].append([b - int(starts[d]) - 1, e - int(starts[d]) - 1])
+        out[d][0].append([b - int(starts[d]), e - int(starts[d])])
     for d, p in np.unique(np.stack([document, phrase], 1), axis=0).tolist():
         out[d][1].extend(found.owners[p])
     return out
@@ -210,8 +200,11 @@ def find_phrases(docs: DataFrame, items: DataFrame, n_words: str = "n_words", sp
 
     ``items`` has item_id and text.  The test texts are sent to the tasks in blocks of bounded
     size, and the documents are searched for one block after the other.  Null texts have no
-    words; repeated rows of either table change nothing.
+    words; repeated rows of either table change nothing.  Other columns are kept; one that has the name of
+    a new column is an error.
     """
+    if clash := {n_words.lower(), spans.lower(), item_ids.lower()} & {c.lower() for c in docs.columns}:
+        raise ValueError(f"the documents already have a column {clash}: name the new ones")
     items = items.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = math.ceil(size / PHRASE_BYTES)
@@ -231,10 +224,12 @@ def find_phrases(docs: DataFrame, items: DataFrame, n_words: str = "n_words", sp
             known = Phrases(*found.value)
             for batch in batches:
                 sizes, results, shard, held = [], [], [], 0
+                # Words of no phrase get the numbers that follow.
+                others: defaultdict = defaultdict(count(len(known.numbers) + 2).__next__)
                 for text in utf8(batch, "text"):
                     words = words_of(text)
                     sizes.append(len(words))
-                    shard.append([known.numbers.get(word, 0) for word in words])
+                    shard.append([known.numbers.get(word) or others[word] for word in words])
                     held += len(words)
                     if held >= SHARD_WORDS:
                         results += search_shard(shard, known) if known.owners else [([], [])] * len(shard)

@@ -8,17 +8,20 @@ in a very large one can be estimated from their fingerprints alone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homewire.llm.common import SPACE, read_table
-from homewire.session import materialize
+from homewire.llm.common import SPACE
 
 # Words in a shingle, and the share of shingles that a fingerprint keeps.
 SHINGLE = 5
 FRACTION = 0.25
 
 
+def _below(fraction: float) -> Column:
+    return F.lit(int(-(2**63) + fraction * 2**64))
+
+
 def sketch(text: Column, fraction: float = FRACTION) -> Column:
     """The sorted distinct hashes below the threshold, of all five-word shingles of a whole text.
 
@@ -26,7 +29,7 @@ def sketch(text: Column, fraction: float = FRACTION) -> Column:
     null or empty text has none.
     """
     words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), f"[{SPACE}]+"), lambda w: w != "")
-    below = F.lit(int(-(2**63) + fraction * 2**64))
+    below = _below(fraction)
 
     def kept(w: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(w) - (SHINGLE - 1), F.lit(1)))
@@ -41,6 +44,19 @@ def sketch(text: Column, fraction: float = FRACTION) -> Column:
     return F.coalesce(found, F.array().cast("array<bigint>"))
 
 
+def merged(sketches: DataFrame, by: str, column: str = "sketch") -> DataFrame:
+    """``by`` and the fingerprint of each group's texts taken together, from their fingerprints alone.
+
+    Only distinct hashes are grouped, so a group may be of any size as long as its fingerprint fits a row.
+    Groups of texts without words have no row.
+    """
+    hashes = sketches.select(by, F.explode(column).alias("hash")).distinct()
+    below = F.col("hash") < _below(FRACTION)
+    return hashes.groupBy(by).agg(
+        F.collect_list(F.when(below, F.col("hash"))).alias("low"), F.min("hash").alias("least")
+    ).select(by, F.when(F.size("low") > 0, F.array_sort("low")).otherwise(F.array("least")).alias(column))
+
+
 def as_text(hashes: Column) -> Column:
     """A fingerprint as text: 16 hexadecimal digits a hash."""
     return F.array_join(F.transform(hashes, lambda h: F.lpad(F.hex(h), 16, "0")), "")
@@ -56,74 +72,6 @@ def containment(part: Column, whole: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Shared hashes as a share of both fingerprints, from 0 to 1; 0 if both are empty."""
+    """Shared hashes as a share of both fingerprints, from 0 to 1; 1 if both are empty."""
     both = F.size(a) + F.size(b)
-    return F.when(both > 0, F.lit(2.0) * F.size(F.array_intersect(a, b)) / both).otherwise(F.lit(0.0))
-
-
-def next_ids(docs: DataFrame) -> DataFrame:
-    """doc_id, n_chars and next_id (the next larger id; after the last, the first) of every id.
-
-    Ids are dealt into ranges; the last of a range is followed by the first of the next range.
-    """
-    ids = materialize(
-        docs.where("doc_id is not null").groupBy("doc_id").agg(F.max("n_chars").alias("n_chars"))
-        .repartitionByRange("doc_id").withColumn("part", F.spark_partition_id()), "document_order",
-    )
-    by_part = Window.orderBy("part")
-    firsts = ids.groupBy("part").agg(F.min("doc_id").alias("first_id"))
-    firsts = firsts.select(
-        "part",
-        F.coalesce(F.lead("first_id").over(by_part), F.min("first_id").over(Window.partitionBy())).alias("following"),
-    )
-    return ids.withColumn("lead", F.lead("doc_id").over(Window.partitionBy("part").orderBy("doc_id"))).join(
-        firsts, "part"
-    ).select("doc_id", "n_chars", F.coalesce("lead", "following").alias("next_id"))
-
-
-def with_next(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text) with what the edit of a text needs of the next document:
-    next_head, its first code points, a quarter as many as the text has, and next_sketch.
-
-    Of rows that repeat the next id, the one with the smallest head counts.  A row without an id
-    has no next document.
-    """
-    # Both joins read the same two columns of the same rows, so the texts are shuffled once.
-    known = docs.where("doc_id is not null")
-    lengths = known.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"))
-    order = next_ids(lengths).select(F.col("doc_id").alias("for_id"), F.floor(F.col("n_chars") / 4).cast("int").alias("k"), "next_id")
-    heads = (
-        known.select("doc_id", "text").join(order, F.col("doc_id") == F.col("next_id"))
-        .select("for_id", F.expr("left(text, k)").alias("head"), sketch(F.col("text")).alias("sketch"))
-        .groupBy("for_id").agg(F.min(F.struct("head", "sketch")).alias("next"))
-    )
-    joined = known.join(heads, F.col("doc_id") == F.col("for_id"), "left")
-    joined = joined.unionByName(docs.where("doc_id is null"), allowMissingColumns=True)
-    return joined.select(
-        *docs.columns,
-        F.coalesce("next.head", F.lit("")).alias("next_head"),
-        F.coalesce("next.sketch", F.array().cast("array<bigint>")).alias("next_sketch"),
-    )
-
-
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint every document and an edited copy, and compare each with its edit and its neighbour.
-
-    The edit replaces the last quarter of a text by the beginning of the next document.
-    """
-    docs = read_table(spark, data_dir, "documents").select(
-        "doc_id", F.coalesce("text", F.lit("")).alias("text")
-    )
-    edited = F.concat(F.expr("left(text, cast(n_chars - floor(n_chars / 4) as int))"), F.col("next_head"))
-    rows = with_next(docs).withColumn("n_chars", F.length("text").cast("long")).select(
-        "doc_id", "n_chars", F.sha2(edited, 256).alias("edited_sha256"),
-        F.explode(F.array(F.struct(
-            sketch(F.col("text")).alias("own"), sketch(edited).alias("edited"), F.col("next_sketch").alias("next")
-        ))).alias("s"),
-    )
-    return rows.select(
-        "doc_id", "n_chars", "edited_sha256",
-        as_text(F.col("s.own")).alias("fingerprint"), as_text(F.col("s.edited")).alias("edited_fingerprint"),
-        likeness(F.col("s.own"), F.col("s.edited")).alias("near_edited"),
-        likeness(F.col("s.own"), F.col("s.next")).alias("near_next"),
-    )
+    return F.when(both > 0, F.lit(2.0) * F.size(F.array_intersect(a, b)) / both).otherwise(F.lit(1.0))

@@ -15,19 +15,21 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from homewire.llm.common import pieces, read_table, utf8
+from homewire.llm.common import pieces, read_table, spare_name, utf8
 from homewire.session import materialize
 
 # Shorter lines are never dropped, nor are lines in fewer documents.
 MIN_CHARS = 40
 MIN_DOCS = 5
-SHARDS = 64
-# Filters of more bytes in all are not sent to the tasks; every line is then looked up.
-FILTER_BYTES = 64 << 20
+# Shards of the filters at least, and common keys that a shard has on average at most.
+SHARDS = 16
+SHARD_KEYS = 100_000
+# Copies of each filter, among which the references of its shard are dealt.
+SPREAD = 8
 
 
 def line_key(line: bytes) -> bytes | None:
@@ -118,11 +120,12 @@ class CuckooFilter:
 @dataclass(frozen=True)
 class LineIndex:
     """references: key, doc_id for every counted line and document.  counts: key, n_docs, last_id.
-    filters: shard, packed for the keys found in ``MIN_DOCS`` documents or more."""
+    filters: shard, packed for the keys found in ``MIN_DOCS`` documents or more, in so many shards."""
 
     references: DataFrame
     counts: DataFrame
     filters: DataFrame
+    shards: int
 
 
 def references(docs: DataFrame) -> DataFrame:
@@ -149,7 +152,23 @@ def _counted(refs: DataFrame) -> DataFrame:
     return refs.groupBy("key").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_id"))
 
 
-def _filters(before: DataFrame, counts: DataFrame, filters: DataFrame | None) -> DataFrame:
+def _shard(shards: int) -> Column:
+    return F.pmod(F.crc32("key"), F.lit(shards)).cast("int")
+
+
+def _indexed(refs: DataFrame, counts: DataFrame, old: LineIndex | None = None) -> LineIndex:
+    """An index with filters for ``counts``: those of the old index, changed where keys became common or
+    no longer are.  Where its shards are too few for the keys, all filters are made anew."""
+    common = counts.where(F.col("n_docs") >= MIN_DOCS).count()
+    if old is None or common > 2 * SHARD_KEYS * old.shards:
+        shards = max(SHARDS, -(-common // SHARD_KEYS))
+        filters = _filters(counts.limit(0), counts, None, shards)
+    else:
+        shards, filters = old.shards, _filters(old.counts, counts, old.filters, old.shards)
+    return LineIndex(refs, counts, materialize(filters, "line_filters"), shards)
+
+
+def _filters(before: DataFrame, counts: DataFrame, filters: DataFrame | None, shards: int) -> DataFrame:
     """Filters after the keys that became common were added and those that no longer are removed.
 
     The changed keys are distinct and dealt evenly over the shards by their digest.
@@ -158,7 +177,7 @@ def _filters(before: DataFrame, counts: DataFrame, filters: DataFrame | None) ->
     number = F.conv(F.hex(F.substring("key", 1, 8)), 16, -10).cast("long")
     changed = (
         before.select("key", F.col("n_docs").alias("was")).join(counts, "key", "full").where(was != now)
-        .select((F.pmod(F.crc32("key"), F.lit(SHARDS))).cast("int").alias("shard"), number.alias("number"), now.alias("added"))
+        .select(_shard(shards).alias("shard"), number.alias("number"), now.alias("added"))
     )
     kept = filters if filters is not None else changed.sparkSession.createDataFrame([], "shard int, packed binary")
 
@@ -176,7 +195,7 @@ def build(docs: DataFrame) -> LineIndex:
     """An index of ``docs`` (doc_id, text)."""
     refs = materialize(references(docs), "line_references")
     counts = materialize(_counted(refs), "line_counts")
-    return LineIndex(refs, counts, materialize(_filters(counts.limit(0), counts, None), "line_filters"))
+    return _indexed(refs, counts)
 
 
 def insert(index: LineIndex, docs: DataFrame) -> LineIndex:
@@ -186,9 +205,7 @@ def insert(index: LineIndex, docs: DataFrame) -> LineIndex:
         index.counts.unionByName(_counted(new)).groupBy("key")
         .agg(F.sum("n_docs").alias("n_docs"), F.max("last_id").alias("last_id")), "line_counts",
     )
-    return LineIndex(
-        index.references.unionByName(new), counts, materialize(_filters(index.counts, counts, index.filters), "line_filters")
-    )
+    return _indexed(index.references.unionByName(new), counts, index)
 
 
 def delete(index: LineIndex, doc_ids: DataFrame) -> LineIndex:
@@ -200,31 +217,42 @@ def delete(index: LineIndex, doc_ids: DataFrame) -> LineIndex:
         index.counts.join(touched, "key", "left_anti").unionByName(_counted(refs.join(touched, "key", "left_semi"))),
         "line_counts",
     )
-    return LineIndex(refs, counts, materialize(_filters(index.counts, counts, index.filters), "line_filters"))
+    return _indexed(refs, counts, index)
 
 
-def _maybe_common(refs: DataFrame, filters: DataFrame) -> DataFrame:
-    """The references whose keys the filters may hold; all of them if the filters are too large to send."""
-    size = filters.agg(F.sum(F.octet_length("packed"))).first()[0] or 0
-    if size > FILTER_BYTES:
-        return refs
-    packed = refs.sparkSession.sparkContext.broadcast({r.shard: r.packed for r in filters.collect()})
+def _maybe_common(index: LineIndex) -> DataFrame:
+    """The references whose keys the filters may hold.
 
-    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import zlib
-
-        held = {shard: CuckooFilter(bytes(data)) for shard, data in packed.value.items()}
-        for batch in pieces(batches):
-            keys = batch.column("key").to_pylist()
-            shards = np.array([zlib.crc32(key) % SHARDS for key in keys], np.int64)
-            numbers = np.frombuffer(b"".join(key[:8] for key in keys), ">u8").astype(np.uint64)
-            found = np.zeros(len(keys), bool)
-            for shard, own in held.items():
-                at = np.flatnonzero(shards == shard)
-                found[at] = own.contains(numbers[at])
-            yield batch.filter(pa.array(found))
+    Each reference goes to a task with its shard's filter.  Shards are dealt by digest, so only a very
+    common line makes one larger; its references are spread over several copies of the filter.
+    """
+    spread = F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int")
+    places = ["shard", "part"]
+    copies = index.filters.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))).select(*places, "packed")
+    rows = index.references.select("key", "doc_id").withColumns({"shard": _shard(index.shards), "part": spread})
+    both = rows.unionByName(copies, allowMissingColumns=True).repartition(*places).sortWithinPartitions(
+        *places, F.desc_nulls_last("packed")
+    )
 
-    return refs.mapInArrow(kept, refs.schema)
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, held = None, CuckooFilter()
+        for batch in batches:
+            names = np.stack([batch.column(name).to_numpy() for name in places], 1)
+            packed = batch.column("packed")
+            starts = np.flatnonzero(np.any(names[1:] != names[:-1], axis=1)) + 1
+            found = np.zeros(batch.num_rows, bool)
+            for start, end in zip([0, *starts], [*starts, batch.num_rows]):
+                if place != (name := tuple(names[start])):
+                    place, held = name, CuckooFilter()
+                while start < end and packed[start].is_valid:
+                    held = CuckooFilter(packed[start].as_py())
+                    start += 1
+                if start < end and held.tables:
+                    keys = batch.column("key").slice(start, end - start).to_pylist()
+                    found[start:end] = held.contains(np.frombuffer(b"".join(k[:8] for k in keys), ">u8").astype(np.uint64))
+            yield batch.filter(pa.array(found)).select(["key", "doc_id"])
+
+    return both.select("key", "doc_id", *places, "packed").mapInArrow(kept, rows.select("key", "doc_id").schema)
 
 
 def drop_common_lines(docs: DataFrame, index: LineIndex, n_lines: str = "n_lines", n_dropped: str = "n_dropped") -> DataFrame:
@@ -232,28 +260,31 @@ def drop_common_lines(docs: DataFrame, index: LineIndex, n_lines: str = "n_lines
 
     A line found in ``MIN_DOCS`` documents of the index or more stays only in the one with the
     largest doc_id.  A null text counts as one empty line and becomes empty.  Rows without doc_id
-    keep all lines; rows that repeat a doc_id count as one document and are each rewritten.
+    keep all lines; rows that repeat a doc_id count as one document and are each rewritten.  Other
+    columns are kept; those that have the name of a new one make it an error.
     """
+    if {n_lines.lower(), n_dropped.lower()} & {c.lower() for c in docs.columns}:
+        raise ValueError(f"the documents already have a column {n_lines!r} or {n_dropped!r}: name the new ones")
+    of, drop_name = spare_name(docs, "dropped_of"), spare_name(docs, "dropped_keys")
     common = index.counts.where(F.col("n_docs") >= MIN_DOCS).select("key", "last_id")
     drops = (
-        _maybe_common(index.references, index.filters).join(common, "key").where("doc_id <> last_id")
-        .groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
-        .withColumnsRenamed({"doc_id": "_of", "keys": "_drop"})
+        _maybe_common(index).join(common, "key").where("doc_id <> last_id")
+        .groupBy("doc_id").agg(F.collect_list("key").alias("keys")).select(F.col("doc_id").alias(of), F.col("keys").alias(drop_name))
     )
-    joined = docs.join(drops, F.col("doc_id") == F.col("_of"), "left").drop("_of")
+    joined = docs.join(drops, F.col("doc_id") == F.col(of), "left").drop(of)
     schema = StructType([*docs.schema.fields, StructField(n_lines, LongType()), StructField(n_dropped, LongType())])
 
     def rewritten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             texts, before, dropped = [], [], []
-            for text, drop in zip(utf8(batch, "text"), batch.column("_drop")):
+            for text, drop in zip(utf8(batch, "text"), batch.column(drop_name)):
                 lines = text.split(b"\n")
                 common_here = set(drop.as_py() or ())
                 kept = [line for line in lines if line_key(line) not in common_here] if common_here else lines
                 texts.append(b"\n".join(kept))
                 before.append(len(lines))
                 dropped.append(len(lines) - len(kept))
-            batch = batch.drop_columns(["_drop"])
+            batch = batch.drop_columns([drop_name])
             at = batch.schema.get_field_index("text")
             text = pa.array(texts, pa.binary()).cast(batch.schema.field(at).type)
             yield batch.set_column(at, "text", text).append_column(

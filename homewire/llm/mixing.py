@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from homewire.llm.common import SPACE, read_table
+from homewire.llm.common import SPACE, read_table, spare_name
 from homewire.session import bounded_broadcast, materialize
 
 # Sources in code-point order get these weights in turn, and share this multiple of all words.
@@ -117,26 +117,37 @@ def sampling_plan(rows: DataFrame, **shares) -> DataFrame:
 
 def taken(rows: DataFrame, plan: DataFrame) -> DataFrame:
     """``rows`` of ``measured`` with source_size, target and taken, the words the mix takes."""
-    plan = plan.select(F.col("source").alias("_of"), *[F.col(c).alias(f"_{c}") for c in plan.columns if c != "source"])
+    plan = plan.select(F.struct("*").alias("_plan")).withColumn("_of", F.col("_plan.source"))
     part = (
-        F.when(F.col("mix_key") < F.col("_last_key"), F.col("mix_size"))
-        .when(F.col("mix_key") == F.col("_last_key"), F.round(F.col("mix_size") * F.col("_last_part")))
+        F.when(F.col("mix_key") < F.col("_plan.last_key"), F.col("mix_size"))
+        .when(F.col("mix_key") == F.col("_plan.last_key"), F.round(F.col("mix_size") * F.col("_plan.last_part")))
         .otherwise(0)
     )
     return rows.join(bounded_broadcast(plan), F.col("_of").eqNullSafe(F.col("source"))).select(
-        *rows.columns, F.col("_source_size").alias("source_size"), F.col("_target").alias("target"),
-        (F.col("_epochs") * F.col("mix_size") + part).cast("long").alias("taken"),
+        *rows.columns, F.col("_plan.source_size").alias("source_size"), F.col("_plan.target").alias("target"),
+        (F.col("_plan.epochs") * F.col("mix_size") + part).cast("long").alias("taken"),
     )
 
 
+# The columns that the mix adds.
+ADDED = ("mix_size", "mix_key", "source_size", "target", "taken")
+
+
 def mix(docs: DataFrame, seed: int = 11, **shares) -> DataFrame:
     """``docs`` (doc_id, text, source, and any others) with mix_size, mix_key, source_size, target
     and taken.
 
-    Null sources form one source, the last in order.  Empty texts have no words and take none.
+    Null sources form one source, the last in order.  Empty texts have no words and take none.  Columns
+    of ``docs`` that have one of these names keep their values; the new column then has underscores in front.
     """
-    rows = measured(docs, seed)
-    return taken(rows, sampling_plan(materialize(rows.select("source", "mix_size", "mix_key"), "mix_sizes"), **shares))
+    own = [spare_name(docs, f"own_{i}") for i in range(len(docs.columns))]
+    kept = docs.select("doc_id", "text", "source", F.struct(*[F.col(f"`{c}`").alias(o) for c, o in zip(docs.columns, own)]).alias("row"))
+    rows = materialize(measured(kept, seed).drop("doc_id", "text"), "mix_sizes")
+    mixed = taken(rows, sampling_plan(rows.select("source", "mix_size", "mix_key"), **shares))
+    return mixed.select(
+        *[F.col(f"row.{o}").alias(c) for c, o in zip(docs.columns, own)],
+        *[F.col(c).alias(spare_name(docs, c)) for c in ADDED],
+    )
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,8 +47,11 @@ def judge(addresses: DataFrame, rules: DataFrame, default: str = "allow") -> Dat
     ``rules`` has host, path and verdict.  A rule fits its host and all subdomains when the
     address's path starts with the rule's.  The longest rule (host and path together) wins; then
     the one with the longer host, then a block.  Without a fitting rule, ``rule`` is null and the
-    verdict is ``default``.  Each distinct address is judged once, and rows keep their number.
+    verdict is ``default``.  Each distinct address is judged once, and rows keep their number.  A column
+    rule or verdict of ``addresses`` is an error.
     """
+    if {"rule", "verdict"} & {c.lower() for c in addresses.columns}:
+        raise ValueError("the addresses already have a column 'rule' or 'verdict'")
     stated = rules.select("host", "path", "verdict").dropna().distinct()
     limits = stated.agg(
         F.max(F.size(F.split("host", r"\."))).alias("labels"), F.sort_array(F.collect_set(F.length("path"))).alias("n")

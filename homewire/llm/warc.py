@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homewire.llm.common import read_table
+from homewire.llm.common import pieces, read_table
 from homewire.session import new_output_dir
 
 # Frame types: the skippable frame that holds the dictionary, and an empty skippable frame.
@@ -30,6 +30,8 @@ SEPARATOR = struct.pack("<II", 0x184D2A50, 0).decode("latin-1")
 
 # Records with equal payloads of at least this many bytes are stored once.
 REVISIT_BYTES = 100
+# An archive ends before it grows beyond this size.  Only a single larger record may exceed it.
+ARCHIVE_BYTES = 128 << 20
 
 
 def page_record(page_id: int | None, url: str | None, payload: bytes, size: int, digest: str,
@@ -94,17 +96,20 @@ def stamped(pages: DataFrame) -> DataFrame:
 
 
 def write_archives(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00Z", samples: int = 400,
-                   sample_bytes: int = 1 << 16, level: int = 6) -> None:
-    """Archive ``pages`` (page_id, url, html) under ``path``, one file for each partition.
+                   sample_bytes: int = 1 << 16, level: int = 6, archive_bytes: int = ARCHIVE_BYTES) -> None:
+    """Archive ``pages`` (page_id, url, html) under ``path``, in files of up to ``archive_bytes``.
 
     The dictionary is trained on at most ``samples`` records of up to ``sample_bytes``, those with
-    the smallest hash of page_id.  An empty table gives archives without records.
+    the smallest hash of page_id, and starts every file.  An empty table gives no archives.
     """
     marked = stamped(pages).select("page_id", "url", "payload", "size", "digest", "refers_to")
     small = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).where(
         F.octet_length("html") <= sample_bytes
     )
-    rows = small.orderBy(F.xxhash64("page_id"), "page_id", "url", "html").limit(samples).collect()
+    # The hashes alone say which records to take, so no task sends more than those.
+    place = F.xxhash64("page_id", "url")
+    last = [r.place for r in small.select(place.alias("place")).orderBy("place").limit(samples).collect()][-1:]
+    rows = small.where(place <= F.lit(last[0])).orderBy(place, "html").limit(samples).collect() if last else []
     dictionary = train_dictionary([
         page_record(r.page_id, r.url, r.html.encode(), len(r.html), "0" * 64, None, date) for r in rows
     ])
@@ -112,18 +117,32 @@ def write_archives(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         compressor = zstandard.ZstdCompressor(level=level, dict_data=known)
-        first = [struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary] if dictionary else []
-        for batch in batches:
+        first = struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary if dictionary else b""
+        archive, size, n = 0, 0, 0
+        for batch in pieces(batches):
             columns = (batch.column(name) for name in ("page_id", "url", "payload", "size", "digest", "refers_to"))
-            packed = [
-                compressor.compress(page_record(*(value.as_py() for value in row), date)) for row in zip(*columns)
-            ]
-            if packed:
-                yield pa.record_batch({"frame": pa.array(first + packed, pa.binary())})
-                first = []
-
-    archived = marked.mapInArrow(frames, "frame binary").select(F.col("frame").cast("string").alias("value"))
-    archived.write.option("lineSep", SEPARATOR).text(path)
+            packed, archives = [], []
+            for row in zip(*columns):
+                frame = compressor.compress(page_record(*(value.as_py() for value in row), date))
+                if not size or size + len(frame) + len(SEPARATOR) > archive_bytes:
+                    archive, size = archive + 1, len(SEPARATOR)
+                    packed.append(first)
+                    archives.append(archive)
+                    size += len(first)
+                packed.append(frame)
+                archives.append(archive)
+                size += len(frame) + len(SEPARATOR)
+            yield pa.record_batch({
+                "archive": pa.array(archives, pa.int32()), "n": pa.array(range(n, n + len(packed)), pa.int64()),
+                "frame": pa.array(packed, pa.binary()),
+            })
+            n += len(packed)
+
+    # The writer needs each task's frames in the order of their archives, which they already have.
+    archived = marked.mapInArrow(frames, "archive int, n long, frame binary").sortWithinPartitions("archive", "n")
+    archived.select("archive", F.col("frame").cast("string").alias("value")).write.option("lineSep", SEPARATOR).partitionBy(
+        "archive"
+    ).text(path)
 
 
 def records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:

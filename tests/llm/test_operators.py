@@ -6,10 +6,13 @@ All texts, pages and labels here are made up for the tests.
 import hashlib
 import math
 import random
+import struct
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import zstandard
+from pyspark.sql import functions as F
 
 from homewire.llm import brown, decontamination, fingerprints, language, lines, mixing, quality, similarity, urls, warc
 
@@ -186,6 +189,24 @@ def test_archives_round_trip(spark, tmp_path):
         assert r.payload == (body if refers == i else None)
     assert not found
     warc.write_archives(pages.where("false"), str(tmp_path / "none"))
+    assert warc.read_archives(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_archives_end_at_their_size_limit(spark, tmp_path):
+    rng = random.Random(3)
+    table = [(i, f"http://a.example/{i}", f"<html><body class='page'>{prose(rng, 300)}</body></html>") for i in range(600)]
+    warc.write_archives(spark.createDataFrame(table, "page_id long, url string, html string").coalesce(1), str(tmp_path / "w"), archive_bytes=150_000)
+    files = [p.read_bytes() for p in (tmp_path / "w").rglob("*.txt")]
+    assert len(files) > 2 and all(len(f) <= 150_000 for f in files)
+    for data in files:
+        magic, size = struct.unpack_from("<II", data)
+        assert magic == warc.DICTIONARY_MAGIC and size > 0
+        # A single record can be read alone, with the dictionary.
+        known = zstandard.ZstdCompressionDict(data[8 : 8 + size])
+        start = 8 + size + len(warc.SEPARATOR)
+        assert zstandard.ZstdDecompressor(dict_data=known).decompressobj().decompress(data[start:]).startswith(b"WARC/1.1\r\n")
+    found = {r.page_id: r.payload.decode() for r in warc.read_archives(spark, str(tmp_path / "w")).collect()}
+    assert found == {i: html for i, _, html in table}
 
 
 def test_url_rules(spark):
@@ -215,18 +236,6 @@ def test_mix_meets_its_targets(docs, empty):
     assert mixing.mix(empty).count() == 0
 
 
-def test_next_documents_and_sketches(docs):
-    table = docs.selectExpr("doc_id", "coalesce(text, '') text", "cast(length(coalesce(text, '')) as long) n_chars")
-    rows = fingerprints.with_next(table).select("*", fingerprints.sketch("text").alias("own")).collect()
-    ids = sorted({r.doc_id for r in rows if r.doc_id is not None})
-    texts, following = {r.doc_id: r.text for r in rows}, dict(zip(ids, ids[1:] + ids[:1]))
-    same = defaultdict(set)
-    for r in rows:
-        same[r.text].add(tuple(r.own))
-        assert r.next_head == (texts[following[r.doc_id]][: r.n_chars // 4] if r.doc_id is not None else "")
-    assert len(rows) == docs.count() and all(len(s) == 1 for s in same.values())
-
-
 def test_class_model_scores(docs, empty):
     training = docs.where("doc_id < 150")
     counts = Counter(w for r in training.collect() for w in brown.tokens((r.text or "").encode()))
@@ -242,17 +251,6 @@ def test_class_model_scores(docs, empty):
     assert brown.with_scores(docs, empty).count() == docs.count()
 
 
-def test_equal_short_texts_have_equal_fingerprints(spark, tmp_path):
-    rng = random.Random(4)
-    texts = [t for n in range(1, 9) for t in [prose(rng, n)] * 12] + ["a", "to", "abc"] * 4
-    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
-    rows = fingerprints.document_fingerprints(spark, str(tmp_path)).collect()
-    assert len(rows) == len(texts) and all(r.fingerprint for r in rows)
-    for r in rows:
-        assert r.near_next == 1 or texts[r.doc_id] != texts[(r.doc_id + 1) % len(texts)]
-        assert r.near_edited == 1 or r.n_chars > 3
-
-
 def test_words_of_any_frequency_get_the_class_of_their_neighbours(spark):
     """Two kinds of rare words with the same ending stand between different frequent words."""
     rng = random.Random(8)
@@ -285,3 +283,61 @@ def test_languages_are_told_apart(spark):
     found = {r.doc_id: r.lang_pred for r in language.with_language(table, language.learn_profiles(table.where("doc_id < 20"))).collect()}
     assert found == {i: lang for i, _, lang in rows} | {90: "und", 91: "und"}
     assert language.with_language(table, language.learn_profiles(table.where("false"))).where("lang_pred <> 'und'").count() == 0
+
+
+def test_fingerprints_estimate_containment_and_merge(spark):
+    """A short text within texts up to a hundred times as long."""
+    rng = random.Random(12)
+    part = [f"p{rng.randrange(10**6)}" for _ in range(2000)]
+    rows = [(0, " ".join(part))]
+    for i, share in enumerate([0, 0.3, 0.8, 1], 1):
+        other = [f"o{rng.randrange(10**6)}" for _ in range(40_000 * i)]
+        rows.append((i, " ".join(other[:9000] + part[: int(share * 2000)] + other[9000:])))
+    table = spark.createDataFrame([*rows, (5, None), (6, " \n"), (7, "one two")], "doc_id long, text string")
+    table = table.select("*", fingerprints.sketch(F.col("text")).alias("sketch"))
+    of = table.where("doc_id = 0").select(F.col("sketch").alias("part"))
+    found = {r.doc_id: r.c for r in table.join(of).select("doc_id", fingerprints.containment(F.col("part"), F.col("sketch")).alias("c")).collect()}
+    own = shingle_set(rows[0][1])
+    for i, text in rows:
+        assert abs(found[i] - len(own & shingle_set(text)) / len(own)) < 0.1
+    alike = table.where("doc_id > 4").select(fingerprints.likeness(F.col("sketch"), F.col("sketch")).alias("n"))
+    assert [r.n for r in alike.collect()] == [1, 1, 1]
+
+    # Texts that overlap by four words have all shingles of the whole text.
+    words = rows[1][1].split()
+    parts = [("a", " ".join(words[i : i + 104])) for i in range(0, 3000, 100)] + [("b", "one two"), ("c", None)]
+    pieces = spark.createDataFrame(parts, "of string, text string").select("of", fingerprints.sketch(F.col("text")).alias("sketch"))
+    whole = spark.createDataFrame([("a", " ".join(words[:3004])), ("b", "one two")], "of string, text string")
+    expected = {r.of: r.s for r in whole.select("of", fingerprints.sketch(F.col("text")).alias("s")).collect()}
+    assert {r.of: r.sketch for r in fingerprints.merged(pieces, "of").collect()} == expected
+
+
+def test_columns_with_clashing_names(spark, docs):
+    wide = docs.where("doc_id > 90").withColumns({c: F.lit("own") for c in ("target", "taken", "mix_size", "_of", "_plan", "_drop", "row")})
+    mixed = mixing.mix(wide)
+    assert mixed.columns == [*wide.columns, "_mix_size", "mix_key", "source_size", "_target", "_taken"]
+    assert all(r.target == r.taken == r.mix_size == "own" and r["_taken"] <= 2 * r["_mix_size"] for r in mixed.collect())
+    kept = lines.drop_common_lines(wide, lines.build(wide)).collect()
+    assert len(kept) == wide.count() and all(r["_of"] == r["_drop"] == "own" for r in kept)
+    items = spark.createDataFrame([(1, "a b c")], "item_id long, text string")
+    assert decontamination.remove_contaminated(wide.withColumn("spans", F.lit(1)), items).columns == [*wide.columns, "spans"]
+    with pytest.raises(ValueError):
+        decontamination.find_phrases(wide.withColumn("spans", F.lit(1)), items)
+    with pytest.raises(ValueError):
+        urls.judge(wide.selectExpr("text host", "text path", "text rule"), spark.createDataFrame(urls.RULES, "host string, path string, verdict string"))
+
+
+def test_many_shards_and_blocks_change_nothing(spark, docs, monkeypatch):
+    items = docs.where("doc_id between 100 and 130").selectExpr("doc_id item_id", "substr(text, 1, 400) text")
+
+    def results():
+        found = decontamination.find_phrases(docs, items)
+        kept = lines.drop_common_lines(docs, lines.build(docs))
+        return [Counter(map(str, t.collect())) for t in (found, kept)]
+
+    before = results()
+    monkeypatch.setattr(decontamination, "SHARD_WORDS", 300)
+    monkeypatch.setattr(decontamination, "PHRASE_BYTES", 2000)
+    monkeypatch.setattr(lines, "SHARD_KEYS", 1)
+    monkeypatch.setattr(lines, "SHARDS", 1)
+    assert results() == before
