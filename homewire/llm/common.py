@@ -41,7 +41,13 @@ def utf8(batch: pa.RecordBatch, name: str) -> Iterator[bytes]:
 
 
 def pieces(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
-    """The same rows in smaller batches, so that what is made of a batch stays small."""
+    """The same rows in smaller batches, so that what is made of a batch stays small.
+
+    After each batch, memory that Arrow keeps for later goes back to the system: a worker process lives
+    on between tasks and would hold the most it ever used.
+    """
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+        del batch
+        pa.default_memory_pool().release_unused()

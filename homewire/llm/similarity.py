@@ -402,7 +402,8 @@ def similar_sets(docs: DataFrame, members: DataFrame, counts: np.ndarray) -> Dat
             break
         compared = _grouped(crowded, holders, docs)
         links.append(compared.where("linked and set_id <> centre").select(F.col("set_id").alias("a"), F.col("centre").alias("b")))
-        labels = components(reduce(DataFrame.unionByName, links))
+        # Two passes join each group's sets to its centre.  Longer chains may stay apart until the end.
+        labels = components(reduce(DataFrame.unionByName, links), passes=2)
         pairs.append(_pairs(_open(tokens.drop("component", "holders"), labels), compared))
         # Sets of a group meet again where they share a shingle outside its core.
         tokens = compared.select(
