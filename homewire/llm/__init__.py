@@ -1,8 +1,9 @@
 """Operators for preparing language-model training data: archives, language and quality models,
-near-duplicate detection, decontamination, URL rules, mixing and fingerprints.
+near-duplicate detection, decontamination, URL rules, mixing, fingerprints, shards, hard negatives and
+spelling variants.
 
-Each module holds one operator with a general interface and one report function of
-``(spark, data_dir)`` that applies it to the stored tables.
+Each module holds one operator with a general interface.  Most have a report function of
+``(spark, data_dir)`` too, which applies it to the stored tables.
 """
 
 import sys
