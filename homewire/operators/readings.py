@@ -75,6 +75,11 @@ def device_reading_stats(readings: DataFrame) -> DataFrame:
 def hourly_reading_rollup(readings: DataFrame) -> DataFrame:
     """Per device, field and UTC hour of publish time: n, min, max, avg and the value of the
     highest-seq reading.  A late reading counts in the hour of its own ts."""
+    return hourly_parts(readings).drop("last_seq")
+
+
+def hourly_parts(readings: DataFrame) -> DataFrame:
+    """The hourly rollup with last_seq, by which ``merged_hours`` can add later readings."""
     r = readings.where(F.col("ts").isNotNull())
     return r.groupBy("device", "field", F.date_trunc("hour", "ts").alias("hour")).agg(
         F.count("*").alias("n"),
@@ -82,6 +87,20 @@ def hourly_reading_rollup(readings: DataFrame) -> DataFrame:
         F.max("value").alias("max_value"),
         F.avg("value").alias("avg_value"),
         F.max_by("value", "seq").alias("last_value"),
+        F.max("seq").alias("last_seq"),
+    )
+
+
+def merged_hours(parts: DataFrame) -> DataFrame:
+    """One row per device, field and hour from the ``hourly_parts`` of separate sets of readings."""
+    mean = F.sum(F.col("avg_value") * F.col("n")) / F.sum("n")
+    return parts.groupBy("device", "field", "hour").agg(
+        F.sum("n").alias("n"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+        F.when(F.count("*") == 1, F.max("avg_value")).otherwise(mean).alias("avg_value"),
+        F.max_by("last_value", "last_seq").alias("last_value"),
+        F.max("last_seq").alias("last_seq"),
     )
 
 

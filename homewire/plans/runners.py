@@ -23,7 +23,7 @@ from homewire.operators import readings as R
 from homewire.operators import traffic as X
 from homewire.operators.dedup import one_per_seq
 from homewire.operators.routing import subscription_filter, subscription_match_counts as _match_counts, topic_fanout as _fanout
-from homewire.plans import jobs
+from homewire.plans import jobs, rollover
 from homewire.session import bounded_broadcast, configure, materialize, new_output_dir
 from homewire.sources import tables as S
 from homewire.streaming import jobs as stream
@@ -248,6 +248,14 @@ def daily_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def history_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves messages older than a week out of the log, keeping hourly readings and state changes;
+    one row for each day moved."""
+    return rollover.history_rollover(
+        spark, new_output_dir(spark, "history_rollover"), arrived=_messages(spark, data_dir)
+    )
+
+
 def registry_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reporting devices without a record, and records that never report."""
     return V.registry_reconciliation(S.records_in(spark, data_dir), decode_events(spark, data_dir))
@@ -547,6 +555,14 @@ def event_counts_watermarked_stream(spark: SparkSession, data_dir: str) -> DataF
     ).parquet(out)
 
 
+def offline_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams alerts for devices that stayed offline for an hour; returns those that stand."""
+    configure(spark)
+    out, ckpt = _stream_dirs(spark, "offline_alerts_stream")
+    stream.offline_alerts_stream(spark, S.table_path(data_dir, "mqtt_messages"), out, ckpt).awaitTermination()
+    return stream.read_offline_alerts(spark, out)
+
+
 # Learned reports.
 
 def offline_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ close windows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,6 +27,7 @@ from homewire.functions import topics as T
 from homewire.operators import commands as C
 from homewire.operators import decode as D
 from homewire.operators import devices as V
+from homewire.operators import history as H
 from homewire.operators.routing import subscription_filter
 from homewire.plans import store
 
@@ -114,9 +117,12 @@ def _base_root(root: str) -> str:
     return root.rstrip("/") + "_compacted"
 
 
-def read_updates(spark: SparkSession, root: str, schema: str, keys: list[str], order: str) -> DataFrame:
+def read_updates(
+    spark: SparkSession, root: str, schema: str, keys: list[str], order: str, before: int | None = None
+) -> DataFrame:
     """The newest row per key in an update log written by ``_update_log``: the one with the
-    largest ``order`` value (``batch`` orders by batch id).  Reads the newest compacted base,
+    largest ``order`` value (``batch`` orders by batch id).  ``before`` leaves out the batch of
+    that id and later ones.  Reads the newest compacted base,
     if any, plus only the batches after it (a partition filter on batch); a partial aggregate
     per key.  Empty when nothing was written."""
     full = f"{schema}, batch bigint"
@@ -128,7 +134,8 @@ def read_updates(spark: SparkSession, root: str, schema: str, keys: list[str], o
         upto = base_versions[-1]
         parts.append(spark.read.schema(full).parquet(store.version_path(base_root, upto)))
     if store.has_files(spark, root):
-        parts.append(spark.read.schema(full).parquet(root).where(F.col("batch") > F.lit(upto)))
+        newer = spark.read.schema(full).parquet(root).where(F.col("batch") > F.lit(upto))
+        parts.append(newer if before is None else newer.where(F.col("batch") < F.lit(before)))
     if not parts:
         return spark.createDataFrame([], full)
     u = parts[0]
@@ -215,6 +222,64 @@ def compact_event_counts(spark: SparkSession, updates: str) -> int | None:
     return compact_updates(spark, updates, COUNT_SCHEMA, COUNT_KEYS, "batch")
 
 
+MARKS = "device string, ts timestamp, is_online boolean, seq bigint"
+OUTAGES = "device string, offline_since timestamp, back_at timestamp, state string"
+OUTAGE_KEYS = ["device", "offline_since"]
+# Microseconds of ts in which one task follows a device's availability.
+WEEK = 7 * 24 * 3600 * 10**6
+
+
+def offline_alerts_stream(
+    spark: SparkSession, source: str, root: str, checkpoint: str, patience: dt.timedelta = dt.timedelta(hours=1),
+    available_now: bool = True, max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Raise an alert when a device has stayed offline for ``patience``, and withdraw it when a late
+    message shows that it had not.
+
+    ``root/outages`` is an update log: each micro-batch adds the outages whose ``state`` it changed.
+    These are 'waiting' until they last long enough, then 'alert', and 'withdrawn' once disproved.
+    Time passes with the newest ts of all messages, so that a device which says nothing more is
+    noticed too.  ``read_offline_alerts`` gives the alerts that stand.
+
+    ``root/marks`` keeps each device's availability, and a row without a device for the newest ts of
+    each batch.  Only devices with news are worked out again, from all of their marks.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        newest = batch.select("ts").agg(F.max("ts").alias("ts"))
+        news = H.availability_marks(D.availability_events(batch)).unionByName(newest, allowMissingColumns=True)
+        _update_log(f"{root}/marks")(news, batch_id)
+
+        marks = session.read.schema(f"{MARKS}, batch bigint").parquet(f"{root}/marks").where(F.col("batch") <= batch_id)
+        log_end = marks.where("device is null").agg(F.unix_micros(F.max("ts"))).first()[0]
+        touched = marks.where((F.col("batch") == batch_id) & F.col("device").isNotNull()).select("device").distinct()
+        own = marks.join(touched, "device", "left_semi").groupBy("device", "ts").agg(F.max_by("is_online", "seq").alias("is_online"))
+        before = read_updates(session, f"{root}/outages", OUTAGES, OUTAGE_KEYS, "batch", before=batch_id)
+        others = before.where("state <> 'withdrawn'").join(touched, "device", "left_anti")
+        now = H.outages(own, WEEK).unionByName(others.select(*OUTAGE_KEYS, "back_at"))
+        end = F.coalesce(F.unix_micros("back_at"), F.lit(log_end).cast("long"))
+        is_long = end - F.unix_micros("offline_since") >= F.lit(patience // dt.timedelta(microseconds=1))
+        now = now.withColumn("state", F.when(is_long, F.lit("alert")).otherwise(F.lit("waiting")))
+
+        new, old = (d.select(*OUTAGE_KEYS, F.struct("back_at", "state").alias(n)) for d, n in ((now, "new"), (before, "old")))
+        gone = F.struct(F.lit(None).cast("timestamp").alias("back_at"), F.lit("withdrawn").alias("state"))
+        both = new.join(old, OUTAGE_KEYS, "full").withColumn("new", F.coalesce("new", gone))
+        changed = both.where(~F.col("new").eqNullSafe(F.col("old")))
+        _update_log(f"{root}/outages")(changed.select(*OUTAGE_KEYS, "new.*"), batch_id)
+
+    msgs = _reader(spark, schemas.MESSAGES, source, max_files_per_trigger)
+    return _start(msgs.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint), available_now)
+
+
+def read_offline_alerts(spark: SparkSession, root: str, patience: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+    """The alerts that stand: device, offline_since, alert_at and back_at (NULL while it is offline).
+
+    ``patience`` is that of the stream."""
+    alerts = read_updates(spark, f"{root}/outages", OUTAGES, OUTAGE_KEYS, "batch").where("state = 'alert'")
+    return alerts.select("device", "offline_since", (F.col("offline_since") + F.lit(patience)).alias("alert_at"), "back_at")
+
+
 def event_counts_watermarked_stream(
     spark: SparkSession, source: str, out_dir: str, checkpoint: str, lateness: str = "10 minutes",
     available_now: bool = True, max_files_per_trigger: int | None = None,

@@ -1,6 +1,8 @@
 """Streaming jobs: restarts on one checkpoint lose nothing and repeat nothing, and the final
 output equals the batch result over the same rows."""
 
+import datetime as dt
+import json
 import os
 import random
 from collections import Counter
@@ -145,3 +147,61 @@ def test_compacted_counts_equal_uncompacted(spark, odd_dir, split_odd, tmp_path)
     want = events.groupBy("device", "kind", F.window("ts", "5 minutes").start.alias("window_start")).agg(
         F.count("*").alias("n_events"), F.count_if("is_on").alias("n_on"))
     assert before == _rows(want, cols)
+
+
+def _standing_alerts(messages, patience):
+    """Outages of at least ``patience``, by following each device's availability in time."""
+    rows = one_per_seq(D.availability_events(messages)).where("ts is not null").collect()
+    end = messages.agg(F.max("ts")).first()[0]
+    said = {}
+    for r in sorted(rows, key=lambda r: r.seq):
+        try:
+            word = json.loads(r.online)["state"]
+        except (ValueError, TypeError, KeyError):
+            word = r.online
+        if word in ("online", "offline"):
+            said.setdefault(r.device, {})[r.ts] = word
+    found = Counter()
+    for device, words in said.items():
+        since = None
+        for ts, word in [*sorted(words.items()), (end, None)]:
+            if word == "offline":
+                since = since or ts
+            elif since:
+                if ts - since >= patience:
+                    found[device, since, since + patience, ts if word else None] += 1
+                since = None
+    return found
+
+
+def test_offline_alerts_equal_a_plain_search(spark, odd_dir, split_odd, tmp_path):
+    _, parts = split_odd["mqtt_messages"]
+    expected = _standing_alerts(S.messages_in(spark, odd_dir), dt.timedelta(hours=1))
+    assert expected
+    for name, order in (("one", parts), ("two", parts[::-1])):
+        folder, root, ckpt = (str(tmp_path / f"{name}{kind}") for kind in ("in", "out", "ckpt"))
+        for upto in (1, 3, 3):
+            _arrive(folder, order, upto)
+            J.offline_alerts_stream(spark, folder, root, ckpt, max_files_per_trigger=1).awaitTermination()
+        assert Counter(tuple(r) for r in J.read_offline_alerts(spark, root).collect()) == expected
+
+
+def test_offline_alerts_rise_and_fall_while_files_arrive(spark, tmp_path):
+    """Availability messages made up for the test: a silent device, and a late message that clears an alert."""
+    src, root, ckpt = (str(tmp_path / n) for n in ("in", "out", "ckpt"))
+
+    def arrive(seq, minute, topic, text):
+        ts = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=minute)
+        _write(src, f"f{seq}.parquet", [dict(seq=seq, ts=ts, topic=f"zigbee2mqtt/{topic}", payload=text)] * 2)
+        J.offline_alerts_stream(spark, src, root, ckpt).awaitTermination()
+        return {(r.device, r.offline_since.minute, r.back_at and r.back_at.minute) for r in J.read_offline_alerts(spark, root).collect()}
+
+    assert arrive(1, 0, "a/availability", b"offline") == set()
+    assert arrive(2, 59, "b", b"{}") == set()
+    assert arrive(3, 60, "b", b"not json") == {("a", 0, None)}
+    assert arrive(4, 30, "a/availability", b'{"state":"online"}') == set()
+    assert arrive(5, 31, "a/availability", b"offline") == set()
+    assert arrive(6, 95, "a/availability", b"online") == {("a", 31, 35)}
+    log = spark.read.schema(f"{J.OUTAGES}, batch long").parquet(f"{root}/outages").orderBy("batch", "offline_since")
+    states = [(r.batch, r.offline_since.minute, r.state) for r in log.collect()]
+    assert states == [(0, 0, "waiting"), (2, 0, "alert"), (3, 0, "waiting"), (4, 31, "waiting"), (5, 31, "alert")]
