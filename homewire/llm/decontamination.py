@@ -4,30 +4,38 @@ A shard's words are indexed by a suffix array, from which the Burrows-Wheeler tr
 matrix for rank queries and every eighth text position are kept.  Test phrases are found by
 backward search, all at once; positions come from stepping back to a kept one.  Found phrases are
 merged into removal spans.
+
+``index_texts`` stores the indexes, which ``search_index`` can search for any number of test sets without
+reading the texts again.  ``find_phrases`` indexes and searches in one pass and stores nothing.
 """
 
 from __future__ import annotations
 
+import io
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from homewire.llm.common import read_table, spare_name, utf8
+from homewire.llm.common import pieces, read_table, spare_name, utf8
+from homewire.session import materialize
 
 WINDOW = 13
 # A text is contaminated when at least one word in this many lies in test phrases.
 WORDS_PER_HIT = 20
-# Words of one index, and bytes of test texts that are sent to the tasks at once.
+# Words of one index, and bytes of test texts that are sent to the tasks at once; as phrases, they
+# take about 80 times as much memory.
 SHARD_WORDS = 1 << 20
-PHRASE_BYTES = 32 << 20
+PHRASE_BYTES = 4 << 20
 
 # Letters, digits and all characters beyond ASCII form words; A-Z count as a-z.
 _TO_WORDS = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256)).lower()
@@ -94,48 +102,80 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
 
 
 class FMIndex:
-    """Counts and locates phrases in a text of numbers that ends with its only 0."""
+    """Counts and locates phrases in a text of numbers that ends with its only 0.
+
+    ``levels`` is the wavelet matrix of the transform, one row of bits for each bit of a symbol, highest
+    first.  ``sampled`` marks the places whose text ``positions`` are kept.
+    """
 
     SAMPLE = 8
 
-    def __init__(self, text: np.ndarray):
+    def __init__(self, counts: np.ndarray, levels: np.ndarray, sampled: np.ndarray, positions: np.ndarray):
+        self.counts, self.levels, self.sampled, self.positions = counts, levels, sampled, positions
+        self.before = np.concatenate([[0], np.cumsum(counts)])
+        self.size = len(sampled)
+        self.sample_rank = np.cumsum(sampled) - 1
+        # How many zeros stand before each place of each level.
+        self.zeros = np.zeros((len(levels), self.size + 1), np.int32)
+        np.cumsum(~levels, axis=1, out=self.zeros[:, 1:])
+
+    @classmethod
+    def of(cls, text: np.ndarray) -> FMIndex:
         order = suffix_array(text)
-        last = text[order - 1]
-        self.before = np.concatenate([[0], np.cumsum(np.bincount(text))])
-        self.last = last
-        self.sampled = order % self.SAMPLE == 0
-        self.positions = order[self.sampled]
-        self.sample_rank = np.cumsum(self.sampled) - 1
-        # The wavelet matrix: for each bit of a symbol, how many zeros stand before each place.
-        self.levels = []
-        for bit in reversed(range(max(1, int(text.max()).bit_length()))):
-            ones = (last >> bit) & 1 == 1
-            zeros = np.zeros(len(last) + 1, np.int32)
-            np.cumsum(~ones, out=zeros[1:])
-            self.levels.append((bit, zeros))
+        last, counts = text[order - 1], np.bincount(text)
+        levels = np.zeros((max(1, int(text.max()).bit_length()), len(text)), bool)
+        for level, ones in enumerate(levels):
+            ones[:] = (last >> (len(levels) - 1 - level)) & 1 == 1
             last = np.concatenate([last[~ones], last[ones]])
+        sampled = order % cls.SAMPLE == 0
+        return cls(counts, levels, sampled, order[sampled])
+
+    def stored(self) -> bytes:
+        """The index in a few bytes a word: one bit for each bit of the wavelet matrix."""
+        out = io.BytesIO()
+        np.savez(out, counts=self.counts.astype(np.int32), levels=np.packbits(self.levels, axis=1),
+                 sampled=np.packbits(self.sampled), positions=self.positions.astype(np.uint32))
+        return out.getvalue()
+
+    @classmethod
+    def read(cls, data: bytes) -> FMIndex:
+        kept = np.load(io.BytesIO(data))
+        size = int(kept["counts"].sum())
+        levels, sampled = (np.unpackbits(kept[n], axis=-1, count=size).astype(bool) for n in ("levels", "sampled"))
+        return cls(kept["counts"].astype(np.int64), levels, sampled, kept["positions"].astype(np.int64))
 
     def rank(self, symbols: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """How often each symbol occurs before each place of the transform."""
         starts = np.zeros_like(ends)
-        for bit, zeros in self.levels:
-            one = (symbols >> bit) & 1 == 1
+        for level, zeros in enumerate(self.zeros):
+            one = (symbols >> (len(self.zeros) - 1 - level)) & 1 == 1
             starts, ends = (np.where(one, zeros[-1] + at - zeros[at], zeros[at]) for at in (starts, ends))
         return ends - starts
 
-    def search(self, found: Phrases) -> tuple[np.ndarray, np.ndarray]:
-        """Phrase and start position of every occurrence."""
-        alive = np.flatnonzero(found.reversed_words[:, 0] < len(self.before) - 1)
-        low, high = np.zeros(len(alive), np.int64), np.full(len(alive), len(self.last), np.int64)
+    def symbols(self, places: np.ndarray) -> np.ndarray:
+        """The symbols at places of the transform."""
+        found, at = np.zeros_like(places), places
+        for ones, zeros in zip(self.levels, self.zeros):
+            one = ones[at]
+            found = 2 * found + one
+            at = np.where(one, zeros[-1] + at - zeros[at], zeros[at])
+        return found
+
+    def search(self, words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Phrase and start position of every occurrence.
+
+        Each row of ``words`` is a phrase, last word first; numbers beyond those of the text occur nowhere."""
+        alive = np.arange(len(words))
+        low, high = np.zeros(len(alive), np.int64), np.full(len(alive), self.size, np.int64)
         done = []
-        for step in range(found.reversed_words.shape[1] + 1):
-            ended = found.lengths[alive] == step
+        for step in range(words.shape[1] + 1):
+            ended = lengths[alive] == step
             done.append((alive[ended], low[ended], high[ended]))
             alive, low, high = alive[~ended], low[~ended], high[~ended]
             if not len(alive):
                 break
-            word = found.reversed_words[alive, step]
-            known = word < len(self.before) - 1
+            word = words[alive, step]
+            known = word < len(self.counts)
             alive, low, high, word = alive[known], low[known], high[known], word[known]
             low, high = (self.before[word] + self.rank(word, at) for at in (low, high))
             some = high > low
@@ -148,38 +188,66 @@ class FMIndex:
     def locate(self, rows: np.ndarray) -> np.ndarray:
         rows, steps, moving = rows.copy(), np.zeros(len(rows), np.int64), np.arange(len(rows))
         while len(moving := moving[~self.sampled[rows[moving]]]):
-            symbol = self.last[rows[moving]]
+            symbol = self.symbols(rows[moving])
             rows[moving] = self.before[symbol] + self.rank(symbol, rows[moving])
             steps[moving] += 1
         return self.positions[self.sample_rank[rows]] + steps
 
 
-def search_shard(texts: list[list[int]], found: Phrases) -> list[tuple[list[list[int]], list[str]]]:
-    """For each text (word numbers from 2 up): merged [start, end) word spans and item ids.
-
-    The index holds every word of the texts, with a 1 after each text.
-    """
-    starts = np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts])])
-    line = np.ones(starts[-1] + 1, np.int64)
-    for start, text in zip(starts, texts):
-        line[start : start + len(text)] = text
-    line[-1] = 0
-    out: list = [([], []) for _ in texts]
-    phrase, begin = FMIndex(line).search(found)
-    if not len(phrase):
+@dataclass(frozen=True)
+class Shard:
+    """Some texts and the index of all their words: the distinct words, numbered from 2 up, and how many
+    words each text has.  A 1 stands after each text."""
+
+    words: list[bytes]
+    sizes: list[int]
+    index: FMIndex
+
+    @classmethod
+    def of(cls, texts: list[list[int]], words: list[bytes]) -> Shard:
+        line = np.fromiter(chain.from_iterable(chain(text, (1,)) for text in texts), np.int64)
+        return cls(words, [len(t) for t in texts], FMIndex.of(np.append(line, 0)))
+
+    def search(self, found: Phrases) -> list[tuple[list[list[int]], list[str]]]:
+        """For each text: merged [start, end) word spans of the phrases in it, and their item ids."""
+        out: list = [([], []) for _ in self.sizes]
+        if not found.owners:
+            return out
+        nowhere = len(self.words) + 2
+        own = {word: number for number, word in enumerate(self.words, 2)}
+        numbers = np.array([0, 1, *(own.get(word, nowhere) for word in found.numbers)])
+        phrase, begin = self.index.search(numbers[found.reversed_words], found.lengths)
+        if not len(phrase):
+            return out
+        starts = np.concatenate([[0], np.cumsum(np.array(self.sizes) + 1)])
+        by = np.argsort(begin, kind="stable")
+        phrase, begin = phrase[by], begin[by]
+        end = np.maximum.accumulate(begin + found.lengths[phrase])
+        document = np.searchsorted(starts, begin, side="right") - 1
+        new = np.concatenate([[True], begin[1:] > end[:-1]])
+        heads = np.flatnonzero(new)
+        tails = np.concatenate([heads[1:], [len(new)]]) - 1
+        for d, b, e in zip(document[heads].tolist(), begin[heads].tolist(), end[tails].tolist()):
+            out[d][0].append([b - int(starts[d]), e - int(starts[d])])
+        for d, p in np.unique(np.stack([document, phrase], 1), axis=0).tolist():
+            out[d][1].extend(found.owners[p])
         return out
-    by = np.argsort(begin, kind="stable")
-    phrase, begin = phrase[by], begin[by]
-    end = np.maximum.accumulate(begin + found.lengths[phrase])
-    document = np.searchsorted(starts, begin, side="right") - 1
-    new = np.concatenate([[True], begin[1:] > end[:-1]])
-    heads = np.flatnonzero(new)
-    tails = np.concatenate([heads[1:], [len(new)]]) - 1
-    for d, b, e in zip(document[heads].tolist(), begin[heads].tolist(), end[tails].tolist()):
-        out[d][0].append([b - int(starts[d]), e - int(starts[d])])
-    for d, p in np.unique(np.stack([document, phrase], 1), axis=0).tolist():
-        out[d][1].extend(found.owners[p])
-    return out
+
+
+def shards(texts: Iterable[bytes], most: int) -> Iterator[Shard]:
+    """The texts in order, with a new index once one has ``most`` words; no text is cut."""
+    numbers: defaultdict = defaultdict()
+    held, size = [], 0
+    for text in texts:
+        numbers.default_factory = count(len(numbers) + 2).__next__
+        held.append([numbers[word] for word in words_of(text)])
+        size += len(held[-1])
+        if size >= most:
+            yield Shard.of(held, list(numbers))
+            numbers.clear()
+            held, size = [], 0
+    if held:
+        yield Shard.of(held, list(numbers))
 
 
 def merged(spans: list[list[int]]) -> list[list[int]]:
@@ -193,6 +261,16 @@ def merged(spans: list[list[int]]) -> list[list[int]]:
     return out
 
 
+def phrase_blocks(items: DataFrame) -> Iterator:
+    """The phrases of all test texts, sent to the tasks in blocks of bounded size; at least one block."""
+    items = items.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null")
+    blocks = max(math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / PHRASE_BYTES), 1)
+    for block in range(blocks):
+        chosen = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
+        stated = phrases([(r.item_id, r.text.encode()) for r in chosen.collect()])
+        yield items.sparkSession.sparkContext.broadcast(tuple(vars(stated).values()))
+
+
 def find_phrases(docs: DataFrame, items: DataFrame, n_words: str = "n_words", spans: str = "spans",
                  item_ids: str = "item_ids") -> DataFrame:
     """``docs`` with the number of words, the removal spans ([start, end) in words) and the sorted
@@ -205,9 +283,6 @@ def find_phrases(docs: DataFrame, items: DataFrame, n_words: str = "n_words", sp
     """
     if clash := {n_words.lower(), spans.lower(), item_ids.lower()} & {c.lower() for c in docs.columns}:
         raise ValueError(f"the documents already have a column {clash}: name the new ones")
-    items = items.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = math.ceil(size / PHRASE_BYTES)
     schema = StructType([
         *docs.schema.fields, StructField(n_words, LongType()), StructField(spans, ArrayType(ArrayType(LongType()))),
         StructField(item_ids, ArrayType(StringType())),
@@ -215,27 +290,15 @@ def find_phrases(docs: DataFrame, items: DataFrame, n_words: str = "n_words", sp
     out = docs.withColumns({
         n_words: F.lit(0).cast("long"), spans: F.array().cast("array<array<bigint>>"), item_ids: F.array().cast("array<string>"),
     })
-    for block in range(max(blocks, 1)):
-        chosen = items.where(F.pmod(F.xxhash64("text"), F.lit(max(blocks, 1))) == block)
-        stated = phrases([(r.item_id, r.text.encode()) for r in chosen.collect()])
-        found = docs.sparkSession.sparkContext.broadcast(tuple(vars(stated).values()))
+    for found in phrase_blocks(items):
 
         def searched(batches: Iterator[pa.RecordBatch], found=found) -> Iterator[pa.RecordBatch]:
             known = Phrases(*found.value)
             for batch in batches:
-                sizes, results, shard, held = [], [], [], 0
-                # Words of no phrase get the numbers that follow.
-                others: defaultdict = defaultdict(count(len(known.numbers) + 2).__next__)
-                for text in utf8(batch, "text"):
-                    words = words_of(text)
-                    sizes.append(len(words))
-                    shard.append([known.numbers.get(word) or others[word] for word in words])
-                    held += len(words)
-                    if held >= SHARD_WORDS:
-                        results += search_shard(shard, known) if known.owners else [([], [])] * len(shard)
-                        shard, held = [], 0
-                if shard:
-                    results += search_shard(shard, known) if known.owners else [([], [])] * len(shard)
+                sizes, results = [], []
+                for shard in shards(utf8(batch, "text"), SHARD_WORDS):
+                    sizes += shard.sizes
+                    results += shard.search(known)
                 before = batch.drop_columns([n_words, spans, item_ids])
                 old = zip(batch.column(spans).to_pylist(), batch.column(item_ids).to_pylist())
                 both = [(merged(a + c), sorted({*b, *d})) for (a, b), (c, d) in zip(old, results)]
@@ -247,6 +310,74 @@ def find_phrases(docs: DataFrame, items: DataFrame, n_words: str = "n_words", sp
     return out
 
 
+def index_texts(docs: DataFrame) -> DataFrame:
+    """A stored index of all words of ``docs`` (doc_id, text), one row a shard.
+
+    Null texts have no words.  Every row is indexed, also repeated ones and those without an id.
+    """
+
+    def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, ids = TaskContext.get().partitionId() << 32, []
+
+        def texts() -> Iterator[bytes]:
+            for batch in pieces(batches):
+                for doc_id, text in zip(batch.column("doc_id").to_pylist(), utf8(batch, "text")):
+                    ids.append(doc_id)
+                    yield text
+
+        for number, shard in enumerate(shards(texts(), SHARD_WORDS), number):
+            yield pa.record_batch({
+                "shard": pa.array([number], pa.int64()), "doc_ids": pa.array([ids], pa.list_(kind)),
+                "sizes": pa.array([shard.sizes], pa.list_(pa.int64())),
+                "words": pa.array([b" ".join(shard.words)], pa.binary()), "index": pa.array([shard.index.stored()], pa.binary()),
+            })
+            ids.clear()
+
+    kind = to_arrow_type(docs.schema["doc_id"].dataType)
+    schema = f"shard long, doc_ids array<{docs.schema['doc_id'].dataType.simpleString()}>, sizes array<long>, words binary, index binary"
+    return materialize(docs.select("doc_id", "text").mapInArrow(indexed, schema), "text_index")
+
+
+def search_index(index: DataFrame, items: DataFrame) -> DataFrame:
+    """doc_id, n_words, spans and item_ids of every text of an ``index_texts`` table, as ``find_phrases``
+    gives them for ``items`` (item_id, text)."""
+    schema = "shard long, place int, spans array<array<long>>, item_ids array<string>"
+    hits = None
+    for found in phrase_blocks(items):
+
+        def searched(batches: Iterator[pa.RecordBatch], found=found) -> Iterator[pa.RecordBatch]:
+            known = Phrases(*found.value)
+            for batch in pieces(batches, 1):
+                number, sizes, words, data = (batch.column(c)[0].as_py() for c in ("shard", "sizes", "words", "index"))
+                results = Shard(words.split(), sizes, FMIndex.read(data)).search(known)
+                places = [place for place, (spans, _) in enumerate(results) if spans]
+                yield pa.record_batch({
+                    "shard": pa.array([number] * len(places), pa.int64()), "place": pa.array(places, pa.int32()),
+                    "spans": pa.array([results[p][0] for p in places], pa.list_(pa.list_(pa.int64()))),
+                    "item_ids": pa.array([results[p][1] for p in places], pa.list_(pa.string())),
+                })
+
+        part = index.select("shard", "sizes", "words", "index").mapInArrow(searched, schema)
+        hits = part if hits is None else hits.unionByName(part)
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = [merged(own) for own in batch.column("spans").to_pylist()]
+            yield batch.set_column(2, "spans", pa.array(spans, pa.list_(pa.list_(pa.int64()))))
+
+    # A text has at most one row for each block of phrases.
+    hits = hits.groupBy("shard", "place").agg(
+        F.flatten(F.collect_list("spans")).alias("spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
+    ).mapInArrow(joined, schema)
+    texts = index.select("shard", F.posexplode(F.arrays_zip("doc_ids", "sizes")).alias("place", "text"))
+    return texts.join(hits, ["shard", "place"], "left").select(
+        F.col("text.doc_ids").alias("doc_id"), F.col("text.sizes").alias("n_words"),
+        F.coalesce("spans", F.array().cast("array<array<bigint>>")).alias("spans"),
+        F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
+    )
+
+
 def words_hit(spans: str) -> F.Column:
     """How many words the removal spans cover."""
     return F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s[1] - s[0])
@@ -266,7 +397,7 @@ def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document stands in the benchmark, and in which of its items."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    found = find_phrases(docs, read_table(spark, data_dir, "benchmark")).withColumn("n_hit", words_hit("spans"))
+    found = search_index(index_texts(docs), read_table(spark, data_dir, "benchmark")).withColumn("n_hit", words_hit("spans"))
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),

@@ -160,7 +160,11 @@ def test_phrases_match_a_plain_search(spark, docs, empty):
         words = decontamination.words_of((text or "").encode())
         for i in range(max(len(words) - 13, 0) + 1 if words else 0):
             windows[tuple(words[i : i + 13])].add(str(item))
-    for r in decontamination.find_phrases(docs, table).collect():
+    one_pass = decontamination.find_phrases(docs, table)
+    index = decontamination.index_texts(docs)
+    by_index = decontamination.search_index(index, table)
+    assert Counter(map(str, by_index.collect())) == Counter(map(str, one_pass.select(by_index.columns).collect()))
+    for r in one_pass.collect():
         words, hit, found = decontamination.words_of((r.text or "").encode()), set(), set()
         for phrase, owners in windows.items():
             for i in range(len(words) - len(phrase) + 1):
@@ -170,6 +174,8 @@ def test_phrases_match_a_plain_search(spark, docs, empty):
         assert r.n_words == len(words) and r.item_ids == sorted(found)
         assert {i for a, b in r.spans for i in range(a, b)} == hit
     assert decontamination.find_phrases(docs, table.where("false")).where("size(spans) > 0").count() == 0
+    assert decontamination.search_index(index, table.where("false")).where("size(spans) = 0").count() == docs.count()
+    assert decontamination.search_index(decontamination.index_texts(empty), table).count() == 0
     assert decontamination.remove_contaminated(empty, table).count() == 0
 
 
@@ -332,12 +338,15 @@ def test_many_shards_and_blocks_change_nothing(spark, docs, monkeypatch):
 
     def results():
         found = decontamination.find_phrases(docs, items)
+        index = decontamination.index_texts(docs.coalesce(1))
+        shards.append(index.count())
         kept = lines.drop_common_lines(docs, lines.build(docs))
-        return [Counter(map(str, t.collect())) for t in (found, kept)]
+        return [Counter(map(str, t.collect())) for t in (found, decontamination.search_index(index, items), kept)]
 
+    shards: list[int] = []
     before = results()
     monkeypatch.setattr(decontamination, "SHARD_WORDS", 300)
     monkeypatch.setattr(decontamination, "PHRASE_BYTES", 2000)
     monkeypatch.setattr(lines, "SHARD_KEYS", 1)
     monkeypatch.setattr(lines, "SHARDS", 1)
-    assert results() == before
+    assert results() == before and shards[0] == 1 and shards[1] > 5
