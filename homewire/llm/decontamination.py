@@ -16,6 +16,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain, count
 
 import numpy as np
@@ -114,18 +115,26 @@ class FMIndex:
         self.counts, self.levels, self.sampled, self.positions = counts, levels, sampled, positions
         self.before = np.concatenate([[0], np.cumsum(counts)])
         self.size = len(sampled)
-        self.sample_rank = np.cumsum(sampled) - 1
-        # How many zeros stand before each place of each level.
-        self.zeros = np.zeros((len(levels), self.size + 1), np.int32)
-        np.cumsum(~levels, axis=1, out=self.zeros[:, 1:])
+
+    @cached_property
+    def zeros(self) -> np.ndarray:
+        """How many zeros stand before each place of each level."""
+        zeros = np.zeros((len(self.levels), self.size + 1), np.int32)
+        for ones, row in zip(self.levels, zeros):
+            np.cumsum(~ones, out=row[1:])
+        return zeros
+
+    @cached_property
+    def sample_rank(self) -> np.ndarray:
+        return np.cumsum(self.sampled) - 1
 
     @classmethod
     def of(cls, text: np.ndarray) -> FMIndex:
         order = suffix_array(text)
-        last, counts = text[order - 1], np.bincount(text)
+        last, counts = text.astype(np.int32)[order - 1], np.bincount(text)
         levels = np.zeros((max(1, int(text.max()).bit_length()), len(text)), bool)
         for level, ones in enumerate(levels):
-            ones[:] = (last >> (len(levels) - 1 - level)) & 1 == 1
+            np.not_equal(last & (1 << (len(levels) - 1 - level)), 0, out=ones)
             last = np.concatenate([last[~ones], last[ones]])
         sampled = order % cls.SAMPLE == 0
         return cls(counts, levels, sampled, order[sampled])
