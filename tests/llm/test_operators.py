@@ -291,6 +291,45 @@ def test_languages_are_told_apart(spark):
     assert language.with_language(table, language.learn_profiles(table.where("false"))).where("lang_pred <> 'und'").count() == 0
 
 
+def test_language_distances_match_plain_rankings(spark):
+    """Texts of random letters, with two languages whose profiles overlap."""
+    rng = random.Random(4)
+    texts = ["".join(rng.choice(letters) for _ in range(300)) for letters in ("abcé ", "bcdß1 ", "abdé-", "ABcd ")]
+    table = spark.createDataFrame([(i, t, "xy"[i % 2]) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+
+    def ranking(*parts):
+        counts, none = Counter(), int(language.NONE)
+        for text in parts:
+            own = [0, *(ord(c) if c.isalpha() else 0 for c in text.lower()), 0]
+            counts.update((a, none, none) for a in own if a)
+            counts.update((a, b, none) for a, b in zip(own, own[1:]) if a or b)
+            counts.update(t for t in zip(own, own[1:], own[2:]) if t[1])
+        return {gram: rank for rank, gram in enumerate(sorted(counts, key=lambda g: (-counts[g], g))[: language.PROFILE])}
+
+    known = {"x": ranking(*texts[::2]), "y": ranking(*texts[1::2])}
+    for r in language.with_language(table, language.learn_profiles(table)).collect():
+        own = ranking(texts[r.doc_id])
+        apart = {k: sum(abs(p[g] - i) if g in p else language.PROFILE for g, i in own.items()) for k, p in known.items()}
+        assert r.lang_pred == min(apart, key=apart.get)
+        assert math.isclose(r.score, 1 - min(apart.values()) / (language.PROFILE * len(own)))
+
+
+def test_random_addresses_match_a_plain_search(spark):
+    rng = random.Random(6)
+
+    def address():
+        return ".".join(rng.choices(["a", "b", "c"], k=rng.randint(1, 4))), "/" + "".join(rng.choices("xy/", k=rng.randint(0, 4)))
+
+    stated = {address(): rng.choice(["allow", "block"]) for _ in range(25)}
+    pages = spark.createDataFrame([address() for _ in range(400)] + [("", "")], "host string, path string")
+    for r in urls.judge(pages, spark.createDataFrame([(*a, v) for a, v in stated.items()], "host string, path string, verdict string")).collect():
+        fits = [
+            (len(host + path), len(host), verdict, host + path) for (host, path), verdict in stated.items()
+            if ("." + r.host).endswith("." + host) and r.path.startswith(path)
+        ]
+        assert (r.verdict, r.rule) == (max(fits)[2:] if fits else ("allow", None))
+
+
 def test_fingerprints_estimate_containment_and_merge(spark):
     """A short text within texts up to a hundred times as long."""
     rng = random.Random(12)
