@@ -38,6 +38,9 @@ MIN_PARITY_BITS = 256
 # The counts are summed up in this many parts of 4 KB, so that a batch of parts from very many tasks
 # stays small.
 PARTS = 1024
+# Prefix shingles are searched for shared ones in so many steps, each with its share of the hashes.  All
+# prefixes together are the largest shuffle here, and each step frees its files before the next.
+MARK_STEPS = 2
 # Where more sets than this share a prefix shingle, they form a group with a core.  Where many of them
 # share other shingles too, these form groups again, at most so often; the rest is joined pair by pair.
 CROWD = 24
@@ -149,6 +152,15 @@ def _members(docs: DataFrame) -> DataFrame:
 
 def _shared_marks(docs: DataFrame, counts) -> np.ndarray:
     """A bit for every hash range with a prefix shingle that two different sets have, in words of 64."""
+    marks = np.zeros(1 << (MARK_BITS - 6), np.uint64)
+    for step in range(MARK_STEPS):
+        found = materialize(_marked_words(docs, counts, step), "shared_marks").toArrow()
+        marks[found["word"].to_numpy()] |= found["bits"].to_numpy().view(np.uint64)
+    return marks
+
+
+def _marked_words(docs: DataFrame, counts, step: int) -> DataFrame:
+    """The words of ``_shared_marks`` that are not 0, from the shingles whose hash leaves ``step``."""
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.frombuffer(counts.value, np.uint32)
@@ -157,7 +169,8 @@ def _shared_marks(docs: DataFrame, counts) -> np.ndarray:
             tokens, ids = [], []
             for text in utf8(batch, "text"):
                 if len(own := shingles(text)):
-                    tokens.append(prefix(own, known, usual)[0])
+                    first = prefix(own, known, usual)[0]
+                    tokens.append(first[first % np.uint64(MARK_STEPS) == step])
                     ids.append(np.full(len(tokens[-1]), set_id(own)))
             if tokens:
                 yield pa.record_batch({"token": np.concatenate(tokens).view(np.int64), "set_id": np.concatenate(ids)})
@@ -167,14 +180,10 @@ def _shared_marks(docs: DataFrame, counts) -> np.ndarray:
         .groupBy("token").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a <> b")
         .select(F.shiftrightunsigned("token", 64 - MARK_BITS).alias("cell"))
     )
-    words = (
+    return (
         shared.groupBy(F.shiftright("cell", 6).alias("word"))
         .agg(F.bit_or(F.expr("shiftleft(1L, cast(cell & 63 as int))")).alias("bits"))
     )
-    marks = np.zeros(1 << (MARK_BITS - 6), np.uint64)
-    found = words.toArrow()
-    marks[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
-    return marks
 
 
 def _prefix_shingles(docs: DataFrame, counts, marks) -> DataFrame:
