@@ -44,6 +44,15 @@ def test_replays_collapse_in_hash_aggregates(messages):
     assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
+def _keys_with_seq(df) -> list[str]:
+    return [line for line in _plan(df).split("\n") if "HashAggregate(keys=[seq" in line]
+
+
+def test_replays_collapse_before_readings_are_listed(spark, sf_small):
+    keys = _keys_with_seq(runners.state_readings(spark, sf_small))
+    assert keys and all("payload#" in k for k in keys)
+
+
 def test_ordered_windows_are_split_by_bucket(messages):
     counted = one_per_seq(D.counted_events(messages))
     plan = _plan(H.state_transitions(counted, O.buckets(messages, "seq", target_rows=100)))
