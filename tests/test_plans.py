@@ -58,6 +58,13 @@ def test_replays_collapse_before_quantiles(spark, sf_small):
     assert keys and all("payload#" in k for k in keys)
 
 
+def test_replays_collapse_before_outliers(spark, sf_small, monkeypatch):
+    # Keeps the readings as a plan instead of a written table.
+    monkeypatch.setattr(runners, "materialize", lambda df, name: df)
+    keys = _keys_with_seq(runners.reading_outliers(spark, sf_small))
+    assert keys and all("payload#" in k for k in keys)
+
+
 def test_ordered_windows_are_split_by_bucket(messages):
     counted = one_per_seq(D.counted_events(messages))
     plan = _plan(H.state_transitions(counted, O.buckets(messages, "seq", target_rows=100)))
