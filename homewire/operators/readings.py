@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from homewire.functions import payload as P
 from homewire.functions.columns import with_once
 from homewire.operators import ordered as O
-from homewire.operators.dedup import one_per_seq
 from homewire.session import bounded_broadcast, materialize
 
 
@@ -45,10 +44,22 @@ def channel_states(docs: DataFrame) -> DataFrame:
 
 
 def member_kinds(docs: DataFrame) -> DataFrame:
-    """seq, device, key and JSON kind of every top-level member of each state document, one
-    row per (seq, key): replays are collapsed on these narrow rows, not on documents."""
+    """seq, device, key and JSON kind of every top-level member of each state document.
+    ``docs`` holds each captured message once."""
     m = members(docs.select("seq", "device", "doc"))
-    return one_per_seq(m.select("seq", "device", "key", P.json_kind(F.col("value")).alias("value_type")))
+    return m.select("seq", "device", "key", P.json_kind(F.col("value")).alias("value_type"))
+
+
+def reported_members(docs: DataFrame) -> DataFrame:
+    """seq, ts, device, key, value_type (JSON kind) and value (DOUBLE, numbers only) of every
+    top-level member of each state document.  ``is_first`` is true in one row of each document; a
+    document without members has one row without key."""
+    cols = ["seq", "ts", "device"]
+    m = docs.select(*cols, F.posexplode_outer(P.object_members(F.col("doc"), P.WRAPPED)).alias("pos", "key", "_v"))
+    return m.select(
+        *cols, F.coalesce(F.col("pos") == 0, F.lit(True)).alias("is_first"), "key",
+        F.when(F.col("key").isNotNull(), P.json_kind(F.col("_v"))).alias("value_type"), P.number_value(F.col("_v")).alias("value"),
+    )
 
 
 def payload_key_catalog(kinds: DataFrame) -> DataFrame:

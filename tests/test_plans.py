@@ -48,6 +48,11 @@ def _keys_with_seq(df) -> list[str]:
     return [line for line in _plan(df).split("\n") if "HashAggregate(keys=[seq" in line]
 
 
+def test_replays_collapse_before_members_are_listed(spark, sf_small):
+    keys = _keys_with_seq(runners.payload_key_catalog(spark, sf_small))
+    assert keys and all("payload#" in k for k in keys)
+
+
 def test_replays_collapse_before_readings_are_listed(spark, sf_small):
     keys = _keys_with_seq(runners.state_readings(spark, sf_small))
     assert keys and all("payload#" in k for k in keys)
