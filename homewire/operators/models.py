@@ -57,38 +57,39 @@ def training_cutoff(days: DataFrame, share: float = 0.7) -> dt.date:
 
 # Offline risk.
 
-def daily_features(events: DataFrame, readings: DataFrame) -> DataFrame:
+def daily_features(docs: DataFrame) -> DataFrame:
     """One row per (device, UTC day) with traffic features and whether it reported offline.
 
-    ``events`` are decoded events (replays collapsed), ``readings`` the numeric readings."""
+    ``docs`` are decoded events with their documents, each captured message once.  The two readings
+    that count are taken from the documents, so that the log is decoded once."""
+    link, battery = (
+        P.number_value(F.try_variant_get("doc", f"{P.WRAPPED}.{field}", "variant")) for field in ("linkquality", "battery")
+    )
+    events = with_once(docs.select("ts", "device", "kind", "online", "doc"), link=link, battery=battery).drop("doc")
     e = events.where(F.col("ts").isNotNull()).withColumn("day", F.to_date("ts"))
     e = with_once(e, word=availability_word(F.col("online")))
     word = F.col("word")
-    per = e.groupBy("device", "day").agg(
+    return e.groupBy("device", "day").agg(
         F.count("*").alias("n_events"),
         F.count_if(F.col("kind") == "state").alias("n_state"),
         F.count_if(F.col("kind") == "availability").alias("n_avail"),
         F.count_if(word == "offline").alias("n_offline"),
         F.count_if((F.col("kind") == "availability") & (word != "online") & (word != "offline")).alias("n_odd_avail"),
+        F.avg("link").alias("avg_link"),
+        F.min("link").alias("min_link"),
+        F.min("battery").alias("min_battery"),
     )
-    r = readings.where(F.col("ts").isNotNull() & F.col("field").isin("linkquality", "battery"))
-    q = r.groupBy("device", F.to_date("ts").alias("day")).agg(
-        F.avg(F.when(F.col("field") == "linkquality", F.col("value"))).alias("avg_link"),
-        F.min(F.when(F.col("field") == "linkquality", F.col("value"))).alias("min_link"),
-        F.min(F.when(F.col("field") == "battery", F.col("value"))).alias("min_battery"),
-    )
-    return per.join(q, on=["device", "day"], how="left")
 
 
 FEATURES = ["n_events", "n_state", "n_avail", "n_offline", "n_odd_avail", "offline_today",
             "avg_link", "min_link", "min_battery", "has_link", "has_battery"]
 
 
-def offline_risk(events: DataFrame, readings: DataFrame, train_share: float = 0.7) -> DataFrame:
+def offline_risk(docs: DataFrame, train_share: float = 0.7) -> DataFrame:
     """Per (device, day) after the training period: probability that the device reports
     offline on the next day, the observed outcome (NULL for the last day) and the held-out
     area under the ROC curve of the model.  Empty when no day can be learned from."""
-    f = materialize(daily_features(events, readings))
+    f = materialize(daily_features(docs))
     nxt = f.select("device", F.date_sub("day", 1).alias("day"), (F.col("n_offline") > 0).alias("offline_next_day"))
     last_day = f.select(F.max("day")).scalar()
     data = (

@@ -8,7 +8,9 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from homewire.operators import decode as D
 from homewire.operators import models as M
+from homewire.operators import readings as R
 from homewire.plans import runners
 
 
@@ -75,3 +77,15 @@ def test_models_answer_short_and_empty_logs(spark, tmp_path):
         assert runners.offline_risk_model(spark, folder).collect() == []
         assert all(r.kind in M.KINDS for r in runners.device_kind_classifier(spark, folder).collect())
         assert runners.reading_anomaly_model(spark, folder).collect() == []
+
+
+def _decodes(monkeypatch) -> list:
+    calls, annotate = [], D.annotate
+    monkeypatch.setattr(D, "annotate", lambda *args, **named: calls.append(1) or annotate(*args, **named))
+    return calls
+
+
+def test_offline_risk_decodes_the_log_once(spark, sf_small, monkeypatch):
+    calls = _decodes(monkeypatch)
+    runners.offline_risk_model(spark, sf_small)
+    assert len(calls) == 1
