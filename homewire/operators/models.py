@@ -141,30 +141,21 @@ def kind_from_name(name: Column) -> Column:
     return out
 
 
-# A token every state report carries once, so token counts also give the report count.
-REPORT_TOKEN = "\u0000report"
-
-
-def key_profiles(docs: DataFrame, dims: int = 256) -> DataFrame:
+def key_profiles(members: DataFrame, dims: int = 256) -> DataFrame:
     """Per device: a dense vector of how often each hashed token (top-level key, and key with
     its JSON kind) appears per state report, plus the report count.
 
-    ``docs`` are state documents (seq, device, doc), replays included: tokens are collapsed
-    per (seq, token) and then counted with a partial aggregate per (device, token); the
-    per-device list that builds the vector holds one entry per distinct token of the device,
-    not per message.
+    ``members`` comes from ``readings.reported_members``.  Keys and kinds are counted with one
+    partial aggregate per device, and everything else is made from these few counts; the
+    per-device list that builds the vector holds one entry per slot, not per message.
     """
-    m = docs.select("seq", "device", F.explode_outer(P.object_members(F.col("doc"), P.WRAPPED)).alias("key", "value"))
-    member_tokens = F.when(
-        F.col("key").isNotNull(),
-        F.array(F.col("key"), F.concat(F.col("key"), F.lit(":"), P.json_kind(F.col("value")))),
-    ).otherwise(F.array().cast("array<string>"))
-    tokens = m.select(
-        "seq", "device", F.explode(F.array_union(F.array(F.lit(REPORT_TOKEN)), member_tokens)).alias("token")
-    ).distinct()
-    counts = tokens.groupBy("device", "token").agg(F.count("*").alias("c"))
-    n = counts.where(F.col("token") == REPORT_TOKEN).select("device", F.col("c").alias("n_reports"))
-    slots = counts.where(F.col("token") != REPORT_TOKEN).groupBy(
+    counts = materialize(
+        members.groupBy("device", "key", "value_type").agg(F.count("*").alias("c"), F.count_if("is_first").alias("n_first")),
+        "member_counts",
+    )
+    n = counts.groupBy("device").agg(F.sum("n_first").alias("n_reports"))
+    tokens = F.array(F.col("key"), F.concat("key", F.lit(":"), "value_type"))
+    slots = counts.where(F.col("key").isNotNull()).select("device", "c", F.explode(tokens).alias("token")).groupBy(
         "device", F.pmod(F.xxhash64("token"), F.lit(dims)).cast("int").alias("slot")
     ).agg(F.sum("c").alias("c"))
     per = slots.groupBy("device").agg(F.map_from_entries(F.collect_list(F.struct("slot", "c"))).alias("m"))
@@ -179,22 +170,22 @@ def key_profiles(docs: DataFrame, dims: int = 256) -> DataFrame:
     return dense.withColumn("features", array_to_vector("profile")).drop("profile")
 
 
-def device_kinds(docs: DataFrame, records: DataFrame, dims: int = 256, seed: int = 7) -> DataFrame:
+def device_kinds(members: DataFrame, records: DataFrame, dims: int = 256, seed: int = 7) -> DataFrame:
     """Predicted kind of every unregistered reporting device, with the model's confidence,
     its report count and the classifier's accuracy on held-out registered devices.
 
-    ``docs`` are state documents (seq, device, doc), replays included; ``records`` the
+    ``members`` comes from ``readings.reported_members``; ``records`` is the
     raw registry (any record, valid or not, tells whether a device is registered).  Empty when
     no registered device with a known kind reports.
     """
-    profiles = materialize(key_profiles(docs, dims))
+    profiles = materialize(key_profiles(members, dims))
     labels = records.select(F.col("id").alias("device"), kind_from_name(F.col("name")).alias("kind"))
     labelled = profiles.join(labels.where(F.col("kind").isNotNull()), on="device").withColumn(
         "label", F.array_position(F.array(*[F.lit(k) for k in KINDS]), F.col("kind")).cast("double") - 1
     )
     train, test = labelled.randomSplit([0.8, 0.2], seed=seed)
     if train.isEmpty():
-        return docs.sparkSession.createDataFrame(
+        return members.sparkSession.createDataFrame(
             [], "device string, kind string, confidence double, n_reports bigint, holdout_accuracy double"
         )
     model = LogisticRegression(family="multinomial", maxIter=100, regParam=0.01).fit(train)

@@ -89,3 +89,15 @@ def test_offline_risk_decodes_the_log_once(spark, sf_small, monkeypatch):
     calls = _decodes(monkeypatch)
     runners.offline_risk_model(spark, sf_small)
     assert len(calls) == 1
+
+
+def test_key_profiles_count_the_log_once(spark, tmp_path):
+    # Made-up messages for the test.
+    day = dt.datetime(2026, 3, 2, 12)
+    payloads = [b'{"state":"ON","power":1}', b'{"state":"ON"}', b"{}", b"[1]"]
+    folder = _log(spark, tmp_path / "log", [(i, day, "zigbee2mqtt/a", bytearray(p)) for i, p in enumerate(payloads)])
+    docs = D.state_documents(runners.S.messages_in(spark, folder))
+    profiles = M.key_profiles(R.reported_members(docs))
+    assert "mqtt_messages" not in profiles._jdf.queryExecution().executedPlan().toString()
+    row = profiles.first()
+    assert row.n_reports == 4 and sorted(x for x in row.features if x) == [0.25, 0.25, 0.5, 0.5]
