@@ -210,12 +210,13 @@ def reading_anomalies(
 ) -> DataFrame:
     """Score readings from ``cutoff`` on against their kind's normal range before it.
 
-    ``kinds`` maps device to kind (one row per device).  Per (kind, field), the training period gives the median
+    ``kinds`` maps device to kind (one row per device); it is broadcast when its size allows, so that
+    the readings of a busy device never meet in one join task.  Per (kind, field), the training period gives the median
     and a robust spread (interquartile range / 1.349, or the standard deviation when that is
     0).  A later reading scores |value - median| / spread and is an anomaly above
     ``threshold``.  Readings of devices without a kind use the kind 'unknown'.
     """
-    r = readings.where(F.col("ts").isNotNull()).join(kinds, on="device", how="left").withColumn(
+    r = readings.where(F.col("ts").isNotNull()).join(bounded_broadcast(kinds), on="device", how="left").withColumn(
         "kind", F.coalesce(F.col("kind"), F.lit("unknown"))
     )
     train = r.where(F.to_date("ts") < F.lit(cutoff))

@@ -91,6 +91,12 @@ def test_offline_risk_decodes_the_log_once(spark, sf_small, monkeypatch):
     assert len(calls) == 1
 
 
+def test_reading_anomalies_decode_the_log_once(spark, sf_small, monkeypatch):
+    calls = _decodes(monkeypatch)
+    runners.reading_anomaly_model(spark, sf_small)
+    assert len(calls) == 1
+
+
 def test_key_profiles_count_the_log_once(spark, tmp_path):
     # Made-up messages for the test.
     day = dt.datetime(2026, 3, 2, 12)
