@@ -41,9 +41,12 @@ PARTS = 1024
 # Prefix shingles are searched for shared ones in so many steps, each with its share of the hashes.  All
 # prefixes together are the largest shuffle here, and each step frees its files before the next.
 MARK_STEPS = 2
-# Where more sets than this share a prefix shingle, they form a group with a core.  Where many of them
+# Where a crowd of sets shares a prefix shingle, they form a group with a core.  Where many of them
 # share other shingles too, these form groups again, at most so often; the rest is joined pair by pair.
-CROWD = 24
+# A core costs a row for each shingle of each set, so long sets make a crowd only in larger numbers: more
+# than one for so many shingles of their mean size, within the two limits of CROWD.
+CROWD = 12, 96
+SHINGLES_PER_SET = 10
 ROUNDS = 4
 
 
@@ -309,24 +312,27 @@ def components(links: DataFrame, passes: int | None = None) -> DataFrame:
 
 
 def _open(tokens: DataFrame, labels: DataFrame | None) -> DataFrame:
-    """The prefix shingles that different components share, with the component of each set and the
-    number of sets (holders) that have the shingle."""
+    """The prefix shingles that different components share, with the component of each set and whether
+    the sets that have the shingle are a crowd."""
     if labels is None:
         rows = tokens.withColumn("component", F.col("set_id"))
     else:
         rows = tokens.join(bounded_broadcast(labels), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    few, many = map(F.lit, CROWD)
+    crowded = F.count("*") > F.greatest(few, F.least(many, F.avg("size") / SHINGLES_PER_SET))
     mixed = rows.groupBy("token").agg(
-        F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("holders")
+        F.min("component").alias("x"), F.max("component").alias("y"), crowded.alias("crowded")
     ).where("x <> y")
-    return materialize(rows.join(mixed.select("token", "holders"), "token"), "open_shingles")
+    return materialize(rows.join(mixed.select("token", "crowded"), "token"), "open_shingles")
 
 
-def _grouped(crowded: DataFrame, holders: DataFrame, docs: DataFrame) -> DataFrame:
+def _grouped(crowded: DataFrame, holders: DataFrame, docs: DataFrame, before: DataFrame | None = None) -> DataFrame:
     """set_id, group, size, common, centre, linked and extra of every set in ``crowded`` (token, set_id, size).
 
     Sets that share a crowded shingle form a group, named for the set with most crowded shingles for its
     size.  ``common`` counts the shingles a set has in the group's core and ``extra`` lists its others.
-    ``centre`` is the set nearest to the core.
+    ``centre`` is the set nearest to the core.  ``before`` has the larger groups that these are parts of.  Their
+    cores are kept, and only shingles outside them are counted.  ``shingles`` and ``core_size`` are for such a next step.
     """
     weight = crowded.groupBy("set_id").agg((F.count("*") / F.max("size")).alias("weight"))
     best = crowded.join(weight, "set_id").groupBy("token").agg(F.max(F.struct("weight", "set_id")).alias("best"))
@@ -334,17 +340,22 @@ def _grouped(crowded: DataFrame, holders: DataFrame, docs: DataFrame) -> DataFra
         crowded.select("token", "set_id").join(best, "token").groupBy("set_id").agg(F.max("best").alias("best"))
         .select("set_id", F.col("best.set_id").alias("group")), "grouped_sets",
     )
-    wanted = materialize(holders.select("set_id", "doc_id").join(chosen, "set_id", "left_semi"), "wanted_sets")
-    sets = materialize(_whole_sets(docs, wanted).join(bounded_broadcast(chosen), "set_id"), "grouped_shingles")
+    if before is None:
+        wanted = materialize(holders.select("set_id", "doc_id").join(chosen, "set_id", "left_semi"), "wanted_sets")
+        sets = _whole_sets(docs, wanted).withColumns({"extra": F.col("shingles"), "core_size": F.lit(0)})
+    else:
+        sets = before.select("set_id", "shingles", "extra", "core_size")
+    sets = materialize(sets.join(bounded_broadcast(chosen), "set_id"), "grouped_shingles")
     sizes = chosen.groupBy("group").agg(F.count("*").alias("n"))
     cores = (
-        sets.select("group", F.explode("shingles").alias("shingle")).groupBy("group", "shingle").agg(F.count("*").alias("held"))
+        sets.select("group", F.explode("extra").alias("shingle")).groupBy("group", "shingle").agg(F.count("*").alias("held"))
         .join(F.broadcast(sizes), "group").where("2 * held >= n").groupBy("group").agg(F.collect_list("shingle").alias("core"))
     )
     none = F.array().cast("array<bigint>")
     sets = sets.join(bounded_broadcast(materialize(cores, "group_cores")), "group", "left").withColumn("core", F.coalesce("core", none))
-    sets = sets.withColumn("extra", F.array_except("shingles", "core")).withColumn("common", F.size("shingles") - F.size("extra"))
-    nearness = F.struct(F.col("common") / (F.size("core") + F.size("extra")), "set_id")
+    sets = sets.withColumns({"extra": F.array_except("extra", "core"), "core_size": F.col("core_size") + F.size("core")})
+    sets = sets.withColumn("common", F.size("shingles") - F.size("extra"))
+    nearness = F.struct(F.col("common") / (F.col("core_size") + F.size("extra")), "set_id")
     centres = materialize(
         sets.groupBy("group").agg(F.max_by(F.struct("set_id", "shingles"), nearness).alias("centre")), "group_centres"
     )
@@ -352,7 +363,8 @@ def _grouped(crowded: DataFrame, holders: DataFrame, docs: DataFrame) -> DataFra
     linked = 100 * both >= PERCENT * (F.size("shingles") + F.size("centre.shingles") - both)
     return materialize(
         sets.join(bounded_broadcast(centres), "group").select(
-            "set_id", "group", F.size("shingles").alias("size"), "common", F.col("centre.set_id").alias("centre"), linked.alias("linked"), "extra"
+            "set_id", "group", F.size("shingles").alias("size"), "common", F.col("centre.set_id").alias("centre"), linked.alias("linked"),
+            "extra", "shingles", "core_size",
         ), "compared_sets",
     )
 
@@ -374,20 +386,20 @@ def _pairs(rows: DataFrame, compared: DataFrame | None = None) -> DataFrame:
         sets = compared.select("set_id", "group", most.alias("most"), "linked").join(F.broadcast(smallest), "group")
         sets = sets.select(*known, (F.col("linked") | (F.col("most") < F.col("smallest"))).alias("settled")).distinct()
         rows = rows.join(bounded_broadcast(materialize(sets, "settled_sets")), "set_id", "left")
-        usual = rows.where(F.col("holders") > CROWD).groupBy("token").agg(F.mode("group").alias("usual"))
+        usual = rows.where("crowded").groupBy("token").agg(F.mode("group").alias("usual"))
         rows = rows.join(usual, "token", "left").withColumn(
             "settled", F.coalesce(F.col("settled") & (F.col("group") == F.col("usual")), F.lit(False))
         )
     rows = materialize(rows, "candidate_shingles")
     columns = ("set_id", "matches", "size", "component", "group", "most", "settled")
-    a, b = (rows.select("token", "holders", *[F.col(c).alias(f"{x}_{c}") for c in columns]) for x in "ab")
+    a, b = (rows.select("token", "crowded", *[F.col(c).alias(f"{x}_{c}") for c in columns]) for x in "ab")
     same = F.coalesce(F.col("a_group") == F.col("b_group"), F.lit(False))
     small = (F.col("a_size") <= F.col("b_most")) & (F.col("b_size") <= F.col("a_most"))
     return (
-        a.where("not a_settled").join(b.drop("holders"), "token")
+        a.where("not a_settled").join(b.drop("crowded"), "token")
         .where("a_component <> b_component and (b_settled or a_set_id < b_set_id)")
         .where(100 * F.least("a_size", "b_size") >= PERCENT * F.greatest("a_size", "b_size"))
-        .where(~same | (F.col("holders") <= CROWD) | small)
+        .where(~same | ~F.col("crowded") | small)
         .groupBy(F.least("a_set_id", "b_set_id").alias("a"), F.greatest("a_set_id", "b_set_id").alias("b"))
         .agg(F.count("*").alias("n"), F.min(F.when(same, 1).otherwise(F.least("a_matches", "b_matches"))).alias("needed"))
         .where("n >= needed").select("a", "b")
@@ -403,17 +415,17 @@ def similar_sets(docs: DataFrame, members: DataFrame, counts: np.ndarray) -> Dat
         return None
     tokens = _prefix_shingles(docs, sent, context.broadcast(marks.tobytes()))
     holders = _holders(members, tokens)
-    links, labels, pairs = [], None, []
+    links, labels, pairs, compared = [], None, [], None
     for _ in range(ROUNDS):
         tokens = _open(tokens, labels)
-        crowded = tokens.where(F.col("holders") > CROWD)
+        crowded = tokens.where("crowded")
         if crowded.isEmpty():
             break
-        compared = _grouped(crowded, holders, docs)
+        compared = _grouped(crowded, holders, docs, compared)
         links.append(compared.where("linked and set_id <> centre").select(F.col("set_id").alias("a"), F.col("centre").alias("b")))
         # Two passes join each group's sets to its centre.  Longer chains may stay apart until the end.
         labels = components(reduce(DataFrame.unionByName, links), passes=2)
-        pairs.append(_pairs(_open(tokens.drop("component", "holders"), labels), compared))
+        pairs.append(_pairs(_open(tokens.drop("component", "crowded"), labels), compared))
         # Sets of a group meet again where they share a shingle outside its core.
         tokens = compared.select(
             "set_id", F.lit(1).alias("matches"), "size", F.explode("extra").alias("token"), "group"

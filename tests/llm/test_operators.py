@@ -101,6 +101,32 @@ def test_large_groups_of_near_copies_match_all_pairs(spark, monkeypatch):
     assert sum(compared) < len(texts) ** 2 / 8
 
 
+def test_few_long_texts_are_compared_without_a_core(spark, monkeypatch):
+    """Thirty texts of 400 words share 320 of them: fewer pairs than shingles, and too little to link."""
+    passage = [f"w{i}" for i in range(320)]
+    texts = [" ".join(passage + [f"t{n}w{i}" for i in range(80)]) for n in range(30)]
+    monkeypatch.setattr(similarity, "_grouped", lambda *args: pytest.fail("all shingles were listed"))
+    assert_groups_match_all_pairs(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+
+
+def test_groups_within_groups_list_only_what_is_outside_the_core(spark, monkeypatch):
+    """Each third of the texts also shares a passage of its own, so it forms a group within the group."""
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(100)]
+    texts = []
+    for n in range(120):
+        words = base[:80] + [f"v{n % 3}w{i}" for i in range(20)]
+        words[rng.randrange(100)] = f"x{n}"
+        texts.append(" ".join(words))
+    steps, read = [], []
+    grouped, whole = similarity._grouped, similarity._whole_sets
+    monkeypatch.setattr(similarity, "_grouped", lambda *args: steps.append(1) or grouped(*args))
+    monkeypatch.setattr(similarity, "_whole_sets", lambda *args: read.append(len(steps)) or whole(*args))
+    assert_groups_match_all_pairs(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    # The texts are read for the first groups and for the pairs that are left, not for the groups within.
+    assert len(steps) > 1 and read == [1, len(steps)]
+
+
 def kept_lines(rows):
     held = defaultdict(set)
     for i, text in rows:
